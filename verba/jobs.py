@@ -13,10 +13,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verba.plans import activity, analytics, reports, risk, rules
+from verba.plans import activity, analytics, clusters, custom, pipeline, reports, risk, rules
 from verba.plans.lake import Lake
+from verba.session import new_work_dir
 from verba.sources import feeds, payloads
-from verba.sources.landing import LANDING_TABLES
+from verba.sources.landing import LANDING_TABLES, landing_path
+from verba.streaming import expenses as expense_stream
 
 # --- bronze: validated, flattened landings -----------------------------------
 
@@ -102,7 +104,7 @@ def missing_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def expense_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Documents landed more than once with a different net amount."""
-    return analytics.expense_revisions(Lake(spark, landing_dir).bronze("ceap_pages"))
+    return analytics.expense_revisions(Lake(spark, landing_dir).bronze_files("ceap_pages"))
 
 
 # --- feeds: landed records as each source would answer a request -------------
@@ -482,3 +484,63 @@ def enrich_suppliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Company suppliers and whether the landed registry holds them."""
     lake = Lake(spark, landing_dir)
     return analytics.enrich_suppliers(lake.supplier_worklist, lake.silver_companies)
+
+
+# --- stored tables and full runs ---------------------------------------------------
+
+
+def build_silver(spark: SparkSession, landing_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Rebuilds the eight silver tables (in a fresh folder when none is given)."""
+    return pipeline.build_silver(spark, landing_dir, silver_dir or new_work_dir(spark, "silver"))
+
+
+def build_gold(spark: SparkSession, landing_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Rebuilds the star schema (in a fresh folder when none is given)."""
+    return pipeline.build_gold(spark, Lake(spark, landing_dir), gold_dir or new_work_dir(spark, "gold"))
+
+
+def investigate(spark: SparkSession, landing_dir: str, out_dir: str | None = None, ano: int | None = None) -> DataFrame:
+    """Full audit run; tables and report sections are written under ``out_dir``."""
+    return pipeline.investigate(spark, landing_dir, out_dir or new_work_dir(spark, "investigate"), ano)
+
+
+def merge_landings(spark: SparkSession, landing_dir: str, desde, lake_dir: str | None = None) -> DataFrame:
+    """Merges files landed since ``desde`` into stored silver tables."""
+    return pipeline.merge_landings(spark, landing_dir, lake_dir or new_work_dir(spark, "merge"), desde)
+
+
+def custom_rule(spark: SparkSession, landing_dir: str, extra=None) -> DataFrame:
+    """Summary lines of the six rules plus user rules (default: repeated invoices)."""
+    lake = Lake(spark, landing_dir)
+    _, details, _ = custom.audit_with_rules(lake, extra or [custom.repeated_invoices])
+    return details
+
+
+def spending_profile_clusters(spark: SparkSession, landing_dir: str, k: int = 4) -> DataFrame:
+    """Legislators clustered by category spending shares, unusual profiles flagged."""
+    return clusters.spending_profile_clusters(Lake(spark, landing_dir).silver_expenses, k)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def stream_expenses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the expense landing files into the cleaned expense table."""
+    out_dir = out_dir or new_work_dir(spark, "stream")
+    expense_stream.run_expense_stream(spark, landing_path(landing_dir, "ceap_pages"), out_dir)
+    return expense_stream.current_expenses(spark, out_dir)
+
+
+def stream_legislator_totals(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams expense landing files into monthly totals per legislator."""
+    out_dir = out_dir or new_work_dir(spark, "stream")
+    expense_stream.run_expense_stream(spark, landing_path(landing_dir, "ceap_pages"), out_dir)
+    return expense_stream.current_totals(spark, out_dir)
+
+
+def stream_supplier_worklist(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams expense and registry files into the registry work list."""
+    out_dir = out_dir or new_work_dir(spark, "stream")
+    expense_stream.run_expense_stream(spark, landing_path(landing_dir, "ceap_pages"), out_dir)
+    expense_stream.run_registry_stream(spark, landing_path(landing_dir, "company_files"), out_dir)
+    return expense_stream.current_worklist(spark, out_dir)

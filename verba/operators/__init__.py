@@ -3,6 +3,7 @@
 from verba.operators.dedup import first_by, last_by
 from verba.operators.keys import dense_key
 from verba.operators.sizing import broadcast_if_small
+from verba.operators.materialize import materialize
 from verba.operators.components import connected_components
 
-__all__ = ["first_by", "last_by", "dense_key", "broadcast_if_small", "connected_components"]
+__all__ = ["first_by", "last_by", "dense_key", "broadcast_if_small", "connected_components", "materialize"]

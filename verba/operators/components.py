@@ -3,8 +3,9 @@
 Nodes are linked through shared labels (for companies: partners of the same
 name). Each round takes, per label, the smallest component id among its nodes
 and gives it back to every node of the label; a pointer-jumping step then
-lets ids travel along chains in logarithmic rounds. Every round is
-checkpointed so the lineage stays short and a lost executor costs one round.
+lets ids travel along chains in logarithmic rounds. Every round is written
+to the checkpoint folder so the lineage stays short and a lost executor
+costs one round.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verba.session import ensure_checkpoint_dir
+from verba.operators.materialize import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -21,10 +22,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     ``nodes``: column ``node``. ``edges``: columns ``node, label``; nodes
     sharing a label are linked. Returns ``node, component``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.select("node", "label").distinct().checkpoint(eager=True)
+    edges = materialize(edges.select("node", "label").distinct(), "components-edges")
     comp = nodes.select("node").distinct().select("node", F.col("node").alias("component"))
-    comp = comp.checkpoint(eager=True)
+    comp = materialize(comp, "components")
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
@@ -45,7 +45,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
         parent = step.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
         jumped = step.join(parent, step["component"] == parent["_p"], "left").select(
             "node", F.least("component", F.coalesce("_pc", "component")).alias("component")
-        ).checkpoint(eager=True)
+        )
+        jumped = materialize(jumped, "components")
         changed = (
             jumped.alias("n").join(comp.alias("o"), "node")
             .where(F.col("n.component") != F.col("o.component"))

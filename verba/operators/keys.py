@@ -2,7 +2,7 @@
 
 The rows are range-partitioned and sorted once, tagged with their partition
 and position (``monotonically_increasing_id`` encodes both), and written to
-the checkpoint folder so that the sampled range bounds are fixed. Per-partition
+the checkpoint folder once, so the sampled range bounds are fixed. Per-partition
 counts (one row per partition) are turned into offsets and broadcast back.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verba.session import ensure_checkpoint_dir
+from verba.operators.materialize import materialize
 
 
 def _sort_cols(order: Sequence[str | Column], nulls_last: bool) -> list[Column]:
@@ -29,9 +29,8 @@ def dense_key(df: DataFrame, name: str, order: Sequence[str | Column], nulls_las
 
     The order must be total (unique) for the keys to be reproducible.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*_sort_cols(order, nulls_last)).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "dense-key")
     part = F.shiftright(F.col("_mid"), 33)
     tagged = tagged.withColumn("_part", part).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -15,17 +15,27 @@ from pyspark.sql import functions as F
 
 from verba.plans import activity, gold, rules, silver
 from verba.sources import payloads
-from verba.session import ensure_checkpoint_dir
+from verba.operators.materialize import materialize
 from verba.sources.landing import distinct_files, read_landing
 
 
 class Lake:
     """Landing folder -> bronze -> silver -> gold -> rules, each built once."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, ano: int | None = None):
+    def __init__(self, spark: SparkSession, landing_dir: str, ano: int | None = None, landed_before=None,
+                 landed_from=None, exclude_paths: DataFrame | None = None):
+        """``ano`` keeps one reference year of expenses before every later step.
+
+        ``landed_before`` / ``landed_from`` restrict the landed files by
+        ``landed_at``; ``exclude_paths`` (column ``path``) drops files
+        already processed.
+        """
         self.spark = spark
         self.landing_dir = landing_dir
         self.ano = ano
+        self.landed_before = landed_before
+        self.landed_from = landed_from
+        self.exclude_paths = exclude_paths
         self._tables: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
 
@@ -44,7 +54,17 @@ class Lake:
     # Landing and bronze -------------------------------------------------
 
     def landing(self, table: str) -> DataFrame:
-        return self._stored(f"landing:{table}", lambda: read_landing(self.spark, self.landing_dir, table))
+        return self._stored(f"landing:{table}", lambda: self._read_landing(table))
+
+    def _read_landing(self, table: str) -> DataFrame:
+        df = read_landing(self.spark, self.landing_dir, table)
+        if self.landed_before is not None:
+            df = df.where(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp"))
+        if self.landed_from is not None:
+            df = df.where(F.col("landed_at") >= F.lit(self.landed_from).cast("timestamp"))
+        if self.exclude_paths is not None:
+            df = df.join(self.exclude_paths.select("path").distinct(), "path", "left_anti")
+        return df
 
     def bronze(self, table: str) -> DataFrame:
         """Flattened records of every landed row; restart copies are not removed.
@@ -72,8 +92,7 @@ class Lake:
         """
         if "silver_expenses" in self._tables:
             return self._tables["silver_expenses"]
-        ensure_checkpoint_dir(self.spark)
-        return silver.silver_expenses(self.bronze("ceap_pages")).checkpoint(eager=True)
+        return materialize(silver.silver_expenses(self.bronze("ceap_pages")), "silver-expenses")
 
     @cached_property
     def silver_expenses(self) -> DataFrame:
