@@ -146,9 +146,9 @@ WITH ceap_files AS (
     SELECT *, CAST(sum(valor_fornecedor) OVER (PARTITION BY deputado_id) AS DECIMAL(18,2)) AS valor_total FROM share
 ), rule_concentration AS (
     SELECT deputado_id, 'SPD-001' AS code, 2 AS score,
-        'Fornecedor concentra ' || CAST(CAST(CASE WHEN valor_total <> 0 THEN CAST(round(CAST(valor_fornecedor AS DECIMAL(38,10)) * 100 / valor_total, 2) AS DECIMAL(20,2)) END AS DOUBLE) AS VARCHAR) || '% dos gastos do parlamentar' AS description,
+        'Fornecedor concentra ' || CAST(CAST(CAST(CASE WHEN valor_total <> 0 THEN CAST(sign(CAST(valor_fornecedor * 100 AS HUGEINT)) * sign(CAST(valor_total * 100 AS HUGEINT)) * ((2 * abs(CAST(valor_fornecedor * 100 AS HUGEINT)) * 10000 + abs(CAST(valor_total * 100 AS HUGEINT))) // (2 * abs(CAST(valor_total * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(20,2)) AS DOUBLE) AS VARCHAR) || '% dos gastos do parlamentar' AS description,
         nome_parlamentar, sigla_partido, cnpj_cpf_fornecedor, nome_fornecedor, valor_fornecedor, valor_total,
-        CASE WHEN valor_total <> 0 THEN CAST(round(CAST(valor_fornecedor AS DECIMAL(38,10)) * 100 / valor_total, 2) AS DECIMAL(20,2)) END AS percentual
+        CAST(CASE WHEN valor_total <> 0 THEN CAST(sign(CAST(valor_fornecedor * 100 AS HUGEINT)) * sign(CAST(valor_total * 100 AS HUGEINT)) * ((2 * abs(CAST(valor_fornecedor * 100 AS HUGEINT)) * 10000 + abs(CAST(valor_total * 100 AS HUGEINT))) // (2 * abs(CAST(valor_total * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(20,2)) AS percentual
     FROM share_total WHERE valor_total > 0 AND valor_fornecedor > valor_total * 0.40
 ), baseline AS (
     SELECT CAST(avg(valor_liquido) AS DOUBLE) AS media, stddev_samp(CAST(valor_liquido AS DOUBLE)) AS desvio_padrao,
@@ -174,9 +174,9 @@ WITH ceap_files AS (
     WHERE length(a.cnpj_cpf_fornecedor) >= 14 AND g.m < 12
 ), rule_capital_mismatch AS (
     SELECT a.deputado_id, 'SUP-002' AS code, 2 AS score,
-        'Fornecedor recebeu ' || CAST(CAST(CASE WHEN c.capital_social <> 0 THEN CAST(round(CAST(a.total_recebido AS DECIMAL(38,10)) * 100 / c.capital_social, 2) AS DECIMAL(20,2)) END AS DOUBLE) AS VARCHAR) || '% do seu capital social' AS description,
+        'Fornecedor recebeu ' || CAST(CAST(CAST(CASE WHEN c.capital_social <> 0 THEN CAST(sign(CAST(a.total_recebido * 100 AS HUGEINT)) * sign(CAST(c.capital_social * 100 AS HUGEINT)) * ((2 * abs(CAST(a.total_recebido * 100 AS HUGEINT)) * 10000 + abs(CAST(c.capital_social * 100 AS HUGEINT))) // (2 * abs(CAST(c.capital_social * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(20,2)) AS DOUBLE) AS VARCHAR) || '% do seu capital social' AS description,
         a.cnpj_cpf_fornecedor AS cnpj, s.nome_fornecedor, c.capital_social, a.total_recebido, a.qtd_notas,
-        CASE WHEN c.capital_social <> 0 THEN CAST(round(CAST(a.total_recebido AS DECIMAL(38,10)) * 100 / c.capital_social, 2) AS DECIMAL(20,2)) END AS percentual_do_capital
+        CAST(CASE WHEN c.capital_social <> 0 THEN CAST(sign(CAST(a.total_recebido * 100 AS HUGEINT)) * sign(CAST(c.capital_social * 100 AS HUGEINT)) * ((2 * abs(CAST(a.total_recebido * 100 AS HUGEINT)) * 10000 + abs(CAST(c.capital_social * 100 AS HUGEINT))) // (2 * abs(CAST(c.capital_social * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(20,2)) AS percentual_do_capital
     FROM activity a JOIN companies c ON a.cnpj_cpf_fornecedor = c.cnpj
     JOIN dim_supplier s ON s.cnpj_cpf_fornecedor = a.cnpj_cpf_fornecedor
     WHERE length(a.cnpj_cpf_fornecedor) >= 14 AND c.capital_social > 0 AND a.total_recebido > c.capital_social

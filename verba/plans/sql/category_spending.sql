@@ -64,6 +64,6 @@ WITH files AS (
     SELECT *, sum(valor_total) OVER (PARTITION BY deputado_id) AS leg_total FROM per_cat
 )
 SELECT deputado_id, tipo_despesa, valor_total, qtd_notas,
-    CASE WHEN leg_total <> 0 THEN CAST(round(CAST(valor_total AS DECIMAL(38,10)) * 100 / leg_total, 2) AS DECIMAL(20,2)) END
+    CAST(CASE WHEN leg_total <> 0 THEN CAST(sign(CAST(valor_total * 100 AS HUGEINT)) * sign(CAST(leg_total * 100 AS HUGEINT)) * ((2 * abs(CAST(valor_total * 100 AS HUGEINT)) * 10000 + abs(CAST(leg_total * 100 AS HUGEINT))) // (2 * abs(CAST(leg_total * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS DECIMAL(20,2))
         AS percentual
 FROM with_total
