@@ -48,6 +48,8 @@ EXPENSE_FIELDS = {
 }
 EXPENSE_NUMERIC = {"ano", "mes", "codDocumento", "codTipoDocumento", "valorDocumento",
                    "valorLiquido", "valorGlosa", "codLote", "parcela"}
+# Fields that carry floating-point numbers, whose spelling is taken from the raw payload.
+EXPENSE_FLOATS = ["valorDocumento", "valorLiquido", "valorGlosa"]
 EXPENSE_SCHEMA = StructType(
     [StructField(n, _TEXT) for n in EXPENSE_FIELDS] + [StructField("deputado_id", LongType())]
 )
@@ -131,12 +133,49 @@ def _field(rec: str, name: str, numeric: bool) -> Column:
     return json_number_text(c) if numeric else c
 
 
+# A JSON value token after a key: a number, a string, a literal, or the start of an object/array.
+_VALUE_TOKEN = r'(-?[0-9][0-9.eE+\-]*|"(?:[^"\\]|\\.)*"|null|true|false|\{|\[)'
+_NUMBER_TOKEN = r"^-?[0-9][0-9.eE+\-]*$"
+
+
+def raw_values(payload: Column, key: str) -> Column:
+    """Raw value tokens of every ``"key":`` in a payload, in document order.
+
+    Spark's JSON reader re-renders floating-point numbers (``690.40`` becomes
+    ``690.4``); the raw token keeps the number exactly as it was sent.
+    """
+    return F.regexp_extract_all(payload, F.lit(f'"{key}"\\s*:\\s*{_VALUE_TOKEN}'), F.lit(1))
+
+
+def _exact_number(parsed: Column, raw: Column) -> Column:
+    """The raw token when it is a number, else the parsed text."""
+    return F.when(raw.rlike(_NUMBER_TOKEN), raw).otherwise(json_number_text(parsed))
+
+
+def _with_raw(items: Column, payload: Column, keys: list[str]) -> Column:
+    """Pairs each element text with the raw tokens of ``keys`` at the same index.
+
+    The tokens are used only when every element produced exactly one token
+    per key, so that position i belongs to element i.
+    """
+    raws = {k: raw_values(payload, k) for k in keys}
+
+    def pair(e, i):
+        fields = [e.alias("_item")]
+        for k, r in raws.items():
+            aligned = F.when(F.size(r) == F.size(items), F.get(r, i))
+            fields.append(aligned.alias(f"_raw_{k}"))
+        return F.struct(*fields)
+
+    return F.transform(items, pair)
+
+
 def _is_object_text(c: Column) -> Column:
     return F.ltrim(c).startswith("{")
 
 
-def envelope_items(landed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Accepted envelope files exploded to ``(file columns, pos, _item)``.
+def envelope_items(landed: DataFrame, extra: list[str] | None = None, raw_keys: list[str] = ()) -> DataFrame:
+    """Accepted envelope files exploded to ``(file columns, pos, _item, _raw_*)``.
 
     A file is accepted when its payload is a JSON object whose ``dados`` is a
     list; every element of that list gives one row, in list order. The
@@ -146,22 +185,34 @@ def envelope_items(landed: DataFrame, extra: list[str] | None = None) -> DataFra
     """
     keep = FILE_COLS + (extra or [])
     items = F.from_json("payload", ENVELOPE_SCHEMA).getField("dados")
-    return landed.select(*keep, F.posexplode(items).alias("pos", "_item"))
+    return _explode(landed, keep, items, raw_keys)
+
+
+def _explode(landed: DataFrame, keep: list[str], items: Column, raw_keys) -> DataFrame:
+    if not raw_keys:
+        return landed.select(*keep, F.posexplode(items).alias("pos", "_item"))
+    exploded = landed.select(*keep, F.posexplode(_with_raw(items, F.col("payload"), list(raw_keys))).alias("pos", "_e"))
+    return exploded.select(*keep, "pos", "_e.*")
 
 
-def array_items(landed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def array_items(landed: DataFrame, extra: list[str] | None = None, raw_keys: list[str] = ()) -> DataFrame:
     """Accepted bare-array files exploded to their object elements with positions."""
     keep = FILE_COLS + (extra or [])
     items = F.from_json("payload", ARRAY_SCHEMA)
-    exploded = landed.select(*keep, F.posexplode(items).alias("pos", "_item"))
+    exploded = _explode(landed, keep, items, raw_keys)
     return exploded.where(_is_object_text(F.col("_item")))
 
 
 def flatten_expenses(landed: DataFrame) -> DataFrame:
     """One text row per expense record of every accepted expense page."""
-    items = envelope_items(landed, ["req_deputado_id"])
-    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", F.from_json("_item", EXPENSE_SCHEMA).alias("r"))
-    cols = [_field("r", src, src in EXPENSE_NUMERIC).alias(dst) for src, dst in EXPENSE_FIELDS.items()]
+    items = envelope_items(landed, ["req_deputado_id"], EXPENSE_FLOATS)
+    raws = [f"_raw_{k}" for k in EXPENSE_FLOATS]
+    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", *raws, F.from_json("_item", EXPENSE_SCHEMA).alias("r"))
+    cols = [
+        (_exact_number(F.col(f"r.{src}"), F.col(f"_raw_{src}")) if src in EXPENSE_FLOATS
+         else _field("r", src, src in EXPENSE_NUMERIC)).alias(dst)
+        for src, dst in EXPENSE_FIELDS.items()
+    ]
     return rec.select(
         *FILE_COLS,
         F.col("pos").cast("int").alias("pos"),
@@ -183,13 +234,20 @@ def flatten_companies(landed: DataFrame) -> DataFrame:
     keep = FILE_COLS + ["req_cnpj"]
     parsed = landed.select(
         *keep,
+        "payload",
         F.from_json("payload", COMPANY_SCHEMA).alias("r"),
         F.json_object_keys("payload").alias("_keys"),
     )
     accepted = parsed.where(F.array_contains(F.col("_keys"), "cnpj"))
     qsa = F.transform(F.col("r.qsa"), lambda e: F.from_json(e, PARTNER_SCHEMA))
     qsa = F.transform(qsa, lambda p: F.struct(*[p.getField(n).alias(n) for n in PARTNER_FIELDS]))
-    cols = [_field("r", n, n in COMPANY_NUMERIC).alias(n) for n in COMPANY_FIELDS]
+    capital_raw = F.when(F.size(raw_values(F.col("payload"), "capital_social")) == 1,
+                         F.get(raw_values(F.col("payload"), "capital_social"), 0))
+    cols = [
+        (_exact_number(F.col("r.capital_social"), capital_raw) if n == "capital_social"
+         else _field("r", n, n in COMPANY_NUMERIC)).alias(n)
+        for n in COMPANY_FIELDS
+    ]
     return accepted.select(*keep, *cols, qsa.cast(PARTNER_TYPE).alias("qsa"))
 
 
@@ -221,8 +279,9 @@ def flatten_sanctions(landed: DataFrame) -> DataFrame:
 
 def flatten_contracts(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted contract page."""
-    items = array_items(landed, ["req_codigo_orgao"])
-    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", F.from_json("_item", CONTRACT_SCHEMA).alias("r"))
+    items = array_items(landed, ["req_codigo_orgao"], ["valorInicialCompra"])
+    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", "_raw_valorInicialCompra",
+                       F.from_json("_item", CONTRACT_SCHEMA).alias("r"))
     return rec.select(
         *FILE_COLS,
         F.col("req_codigo_orgao").alias("codigo_orgao"),
@@ -233,7 +292,7 @@ def flatten_contracts(landed: DataFrame) -> DataFrame:
         F.col("r.dataAssinatura").alias("data_contrato"),
         F.col("r.fornecedor.nome").alias("fornecedor"),
         F.col("r.fornecedor.cnpjFormatado").alias("cnpj_fornecedor"),
-        json_number_text(F.col("r.valorInicialCompra")).alias("valor"),
+        _exact_number(F.col("r.valorInicialCompra"), F.col("_raw_valorInicialCompra")).alias("valor"),
     )
 
 
