@@ -152,22 +152,20 @@ def _exact_number(parsed: Column, raw: Column) -> Column:
     return F.when(raw.rlike(_NUMBER_TOKEN), raw).otherwise(json_number_text(parsed))
 
 
-def _with_raw(items: Column, payload: Column, keys: list[str]) -> Column:
-    """Pairs each element text with the raw tokens of ``keys`` at the same index.
+def raw_tokens(payload: Column, keys: list[str]) -> Column:
+    """``"key": token`` matches of any of ``keys``, in document order, in one scan."""
+    alternatives = "|".join(keys)
+    return F.regexp_extract_all(payload, F.lit(f'"(?:{alternatives})"\\s*:\\s*{_VALUE_TOKEN}'), F.lit(0))
 
-    The tokens are used only when every element produced exactly one token
-    per key, so that position i belongs to element i.
-    """
-    raws = {k: raw_values(payload, k) for k in keys}
 
-    def pair(e, i):
-        fields = [e.alias("_item")]
-        for k, r in raws.items():
-            aligned = F.when(F.size(r) == F.size(items), F.get(r, i))
-            fields.append(aligned.alias(f"_raw_{k}"))
-        return F.struct(*fields)
+def tokens_of(matches: Column, key: str) -> Column:
+    """The value tokens of one key among :func:`raw_tokens` matches."""
+    mine = F.filter(matches, lambda m: m.startswith(f'"{key}"'))
+    return F.transform(mine, lambda m: F.regexp_extract(m, f":\\s*{_VALUE_TOKEN}$", 1))
+
 
-    return F.transform(items, pair)
+def _raw_column(key: str) -> str:
+    return f"_raw_{key}"
 
 
 def _is_object_text(c: Column) -> Column:
@@ -189,9 +187,24 @@ def envelope_items(landed: DataFrame, extra: list[str] | None = None, raw_keys:
 
 
 def _explode(landed: DataFrame, keep: list[str], items: Column, raw_keys) -> DataFrame:
+    """Explodes the items with their positions.
+
+    For each key in ``raw_keys`` the raw value tokens are extracted once per
+    page and zipped with the items by index; they are used only when every
+    element produced exactly one token, so that position i belongs to
+    element i.
+    """
     if not raw_keys:
         return landed.select(*keep, F.posexplode(items).alias("pos", "_item"))
-    exploded = landed.select(*keep, F.posexplode(_with_raw(items, F.col("payload"), list(raw_keys))).alias("pos", "_e"))
+    staged = landed.select(*keep, items.alias("_items"), raw_tokens(F.col("payload"), list(raw_keys)).alias("_tok"))
+    staged = staged.select(*keep, "_items", *[tokens_of(F.col("_tok"), k).alias(_raw_column(k)) for k in raw_keys])
+    blanks = F.array_repeat(F.lit(None).cast("string"), F.size("_items"))
+    aligned = [
+        F.when(F.size(_raw_column(k)) == F.size("_items"), F.col(_raw_column(k))).otherwise(blanks).alias(_raw_column(k))
+        for k in raw_keys
+    ]
+    zipped = F.arrays_zip(F.col("_items").alias("_item"), *aligned)
+    exploded = staged.select(*keep, F.posexplode(zipped).alias("pos", "_e"))
     return exploded.select(*keep, "pos", "_e.*")
 
 

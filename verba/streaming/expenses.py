@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from verba.operators import first_by
 from verba.plans import silver
 from verba.sources import payloads, sinks
-from verba.sources.landing import RECORD_ORDER
+from verba.sources.landing import RECORD_ORDER, spread_few_files
 
 MONEY = "decimal(18,2)"
 _ARRIVAL = list(RECORD_ORDER)
@@ -59,6 +59,7 @@ def _deltas(rows: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
 def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
     """Folds one micro-batch of landed expense files into the logs."""
     spark = batch.sparkSession
+    batch = spread_few_files(batch)
     rejects = payloads.validation(batch, "ceap_pages").where(~F.col("valido")).select(
         "path", "batch_id", "landed_at", "motivo")
     rejects.write.mode("overwrite").parquet(_epoch_path(out_dir, "quarantine", epoch))
@@ -101,7 +102,7 @@ def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
 
 def process_registry_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
     """Records the normalised CNPJ of every accepted registry file of a batch."""
-    companies = silver.silver_companies(payloads.flatten_companies(batch)).select("cnpj").where(
+    companies = silver.silver_companies(payloads.flatten_companies(spread_few_files(batch))).select("cnpj").where(
         F.col("cnpj").isNotNull())
     companies.write.mode("overwrite").parquet(_epoch_path(out_dir, "registry", epoch))
 
