@@ -76,7 +76,8 @@ def outlier_baseline(fact: DataFrame, deviations: int = OUTLIER_DEVIATIONS, by:
     valued = fact.select(*by, "valor_liquido")
     stats = valued.groupBy(*by).agg(
         F.count("valor_liquido").alias("n"),
-        F.avg("valor_liquido").cast("double").alias("media"),
+        # Exact decimal sum over the count: avg() on decimals keeps only six places.
+        F.try_divide(F.sum("valor_liquido").cast("double"), F.count("valor_liquido")).alias("media"),
         F.stddev_samp(F.col("valor_liquido").cast("double")).alias("desvio_padrao"),
     )
     sd = F.when(F.col("n") >= 2, F.col("desvio_padrao"))
