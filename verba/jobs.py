@@ -256,7 +256,7 @@ def category_spending(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def supplier_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each supplier's share of a rostered legislator's spending."""
-    return activity.supplier_share(Lake(spark, landing_dir).expense_detail)
+    return activity.supplier_share(Lake(spark, landing_dir).detail)
 
 
 def supplier_worklist(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def rule_new_supplier(spark: SparkSession, landing_dir: str) -> DataFrame:
 def rule_new_supplier_elapsed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """SUP-001 alerts, whole elapsed months."""
     lake = Lake(spark, landing_dir)
-    return rules.rule_new_supplier(lake.supplier_activity, lake.silver_companies, lake.dim_supplier,
+    return rules.rule_new_supplier(lake.supplier_activity, lake.silver_companies, lake.supplier_names,
                                    method="elapsed")
 
 
@@ -325,10 +325,10 @@ def pooled_supplier_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
     pooled = activity.pooled_activity(lake.silver_expenses)
     args = dict(by=(), per_legislator=False)
     parts = [
-        rules.rule_new_supplier(pooled, lake.silver_companies, lake.dim_supplier, **args),
-        rules.rule_capital_mismatch(pooled, lake.silver_companies, lake.dim_supplier, **args),
-        rules.rule_sanctioned(pooled, lake.silver_sanctions, lake.dim_supplier, "CEIS", **args),
-        rules.rule_sanctioned(pooled, lake.silver_sanctions, lake.dim_supplier, "CNEP", **args),
+        rules.rule_new_supplier(pooled, lake.silver_companies, lake.supplier_names, **args),
+        rules.rule_capital_mismatch(pooled, lake.silver_companies, lake.supplier_names, **args),
+        rules.rule_sanctioned(pooled, lake.silver_sanctions, lake.supplier_names, "CEIS", **args),
+        rules.rule_sanctioned(pooled, lake.silver_sanctions, lake.supplier_names, "CNEP", **args),
     ]
     pooled_cols = pooled.select(F.col("cnpj_cpf_fornecedor").alias("cnpj"), "primeira_despesa", "total_recebido",
                                 "qtd_notas")
@@ -358,13 +358,13 @@ def risk_score(spark: SparkSession, landing_dir: str) -> DataFrame:
 def risk_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All legislators ranked by risk."""
     lake = Lake(spark, landing_dir)
-    return risk.risk_ranking(lake.risk_score, lake.dim_legislator)
+    return risk.risk_ranking(lake.risk_score, lake.silver_legislators)
 
 
 def party_risk_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Risk aggregated per party."""
     lake = Lake(spark, landing_dir)
-    return risk.party_risk_summary(lake.risk_score, lake.dim_legislator)
+    return risk.party_risk_summary(lake.risk_score, lake.silver_legislators)
 
 
 def risk_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -383,24 +383,24 @@ def legislator_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 def financial_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spending summary per rostered legislator."""
     lake = Lake(spark, landing_dir)
-    return reports.financial_summary(lake.dim_legislator, lake.expense_detail)
+    return reports.financial_summary(lake.silver_legislators, lake.detail)
 
 
 def top_suppliers(spark: SparkSession, landing_dir: str, k: int = 10) -> DataFrame:
     """Top suppliers per rostered legislator."""
-    return reports.top_suppliers(Lake(spark, landing_dir).expense_detail, k)
+    return reports.top_suppliers(Lake(spark, landing_dir).detail, k)
 
 
 def supplier_partners(spark: SparkSession, landing_dir: str, k: int = 20) -> DataFrame:
     """Partners of each legislator's company suppliers."""
     lake = Lake(spark, landing_dir)
-    return reports.supplier_partners(lake.expense_detail, lake.silver_partners, lake.silver_companies, k)
+    return reports.supplier_partners(lake.detail, lake.silver_partners, lake.silver_companies, k)
 
 
 def paid_amendments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paid amendments matched to rostered legislators by name."""
     lake = Lake(spark, landing_dir)
-    return reports.paid_amendments(lake.dim_legislator, lake.silver_amendments)
+    return reports.paid_amendments(lake.silver_legislators, lake.silver_amendments)
 
 
 def amendment_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -417,7 +417,7 @@ def partner_servant_candidates(spark: SparkSession, landing_dir: str) -> DataFra
 def young_supplier_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spending with companies under 12 months old at the expense date."""
     lake = Lake(spark, landing_dir)
-    return reports.young_supplier_spend(lake.expense_detail, lake.silver_companies)
+    return reports.young_supplier_spend(lake.detail, lake.silver_companies)
 
 
 def check_servants(spark: SparkSession, landing_dir: str, cpfs: Iterable[str] | None = None) -> DataFrame:
@@ -454,7 +454,7 @@ def resolve_legislator(spark: SparkSession, landing_dir: str, consultas: DataFra
 def supplier_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per supplier across legislators: payers, money, invoices, alerts."""
     lake = Lake(spark, landing_dir)
-    return analytics.supplier_exposure(lake.silver_expenses, lake.all_alerts, lake.dim_supplier)
+    return analytics.supplier_exposure(lake.silver_expenses, lake.all_alerts, lake.supplier_names)
 
 
 def contract_supplier_overlap(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -30,16 +30,21 @@ def dim_legislator(legislators: DataFrame) -> DataFrame:
     return dense_key(legislators.select(*cols), "parlamentar_key", ["deputado_id"])
 
 
-def dim_supplier(expenses: DataFrame) -> DataFrame:
-    """Supplier dimension: one row per tax id (null included), named by its earliest expense."""
-    named = first_by(
+def supplier_names(expenses: DataFrame) -> DataFrame:
+    """One row per tax id (null included), named by its earliest expense in
+    (year, month, document code) order."""
+    return first_by(
         expenses,
         ["cnpj_cpf_fornecedor"],
         ["ano_referencia", "mes_referencia", "cod_documento"],
         ["nome_fornecedor"],
         nulls_last=True,
     )
-    return dense_key(named, "fornecedor_key", ["cnpj_cpf_fornecedor"])
+
+
+def dim_supplier(expenses: DataFrame) -> DataFrame:
+    """Supplier dimension: one row per tax id (null included), named by its earliest expense."""
+    return dense_key(supplier_names(expenses), "fornecedor_key", ["cnpj_cpf_fornecedor"])
 
 
 def dim_category(expenses: DataFrame) -> DataFrame:
@@ -83,3 +88,13 @@ def expense_detail(fact: DataFrame, legislators: DataFrame, suppliers: DataFrame
     sup = suppliers.select("fornecedor_key", "cnpj_cpf_fornecedor", "nome_fornecedor")
     joined = fact.join(leg, "parlamentar_key").join(sup, "fornecedor_key").join(cat, "categoria_key")
     return joined.select(*DETAIL_COLUMNS)
+
+
+def detail_by_natural_keys(expenses: DataFrame, legislators: DataFrame, names: DataFrame) -> DataFrame:
+    """The star join on natural keys: rostered expenses with roster and supplier attributes."""
+    leg = broadcast_if_small(legislators.where(F.col("deputado_id").isNotNull()).select(
+        "deputado_id", "nome_parlamentar", "sigla_partido", "sigla_uf"))
+    sup = names.select(F.col("cnpj_cpf_fornecedor").alias("_sid"), "nome_fornecedor")
+    exp = expenses.drop("nome_fornecedor").withColumnRenamed("tipo_despesa", "categoria")
+    joined = exp.join(leg, "deputado_id").join(sup, exp["cnpj_cpf_fornecedor"].eqNullSafe(sup["_sid"]))
+    return joined.select(*[c for c in DETAIL_COLUMNS if c != "despesa_key"])

@@ -155,6 +155,24 @@ class Lake:
     def expense_detail(self) -> DataFrame:
         return gold.expense_detail(self.fact_expenses, self.dim_legislator, self.dim_supplier, self.dim_category)
 
+    # Key-free star join for the rules and reports --------------------------
+
+    @cached_property
+    def supplier_names(self) -> DataFrame:
+        """One name per supplier id (null included), from its earliest expense."""
+        if "dim_supplier" in self._tables:
+            return self._tables["dim_supplier"].select("cnpj_cpf_fornecedor", "nome_fornecedor")
+        return gold.supplier_names(self.silver_expenses)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        """Expenses of rostered legislators with their attributes, without surrogate keys.
+
+        Equal to ``expense_detail`` minus ``despesa_key``; the rules and reports
+        need no keys, so they skip the sorted key assignment.
+        """
+        return gold.detail_by_natural_keys(self.silver_expenses, self.silver_legislators, self.supplier_names)
+
     # Aggregates and rules -----------------------------------------------
 
     @cached_property
@@ -167,31 +185,32 @@ class Lake:
 
     @cached_property
     def outlier_baseline(self) -> DataFrame:
-        return rules.outlier_baseline(self.fact_expenses)
+        # Over every cleaned expense (the fact holds exactly those rows).
+        return rules.outlier_baseline(self.silver_expenses)
 
     @cached_property
     def rule_concentration(self) -> DataFrame:
-        return rules.rule_concentration(self.expense_detail)
+        return rules.rule_concentration(self.detail)
 
     @cached_property
     def rule_outlier_invoice(self) -> DataFrame:
-        return rules.rule_outlier_invoice(self.expense_detail, self.outlier_baseline)
+        return rules.rule_outlier_invoice(self.detail, self.outlier_baseline)
 
     @cached_property
     def rule_new_supplier(self) -> DataFrame:
-        return rules.rule_new_supplier(self.supplier_activity, self.silver_companies, self.dim_supplier)
+        return rules.rule_new_supplier(self.supplier_activity, self.silver_companies, self.supplier_names)
 
     @cached_property
     def rule_capital_mismatch(self) -> DataFrame:
-        return rules.rule_capital_mismatch(self.supplier_activity, self.silver_companies, self.dim_supplier)
+        return rules.rule_capital_mismatch(self.supplier_activity, self.silver_companies, self.supplier_names)
 
     @cached_property
     def rule_ceis(self) -> DataFrame:
-        return rules.rule_ceis(self.supplier_activity, self.silver_sanctions, self.dim_supplier)
+        return rules.rule_ceis(self.supplier_activity, self.silver_sanctions, self.supplier_names)
 
     @cached_property
     def rule_cnep(self) -> DataFrame:
-        return rules.rule_cnep(self.supplier_activity, self.silver_sanctions, self.dim_supplier)
+        return rules.rule_cnep(self.supplier_activity, self.silver_sanctions, self.supplier_names)
 
     @property
     def rules(self) -> list[DataFrame]:
@@ -204,4 +223,4 @@ class Lake:
 
     @cached_property
     def risk_score(self) -> DataFrame:
-        return rules.risk_score(self.all_alerts, self.dim_legislator)
+        return rules.risk_score(self.all_alerts, self.silver_legislators)
