@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verba.llm import licenses, quality, secrets
+from verba.llm import bpe, licenses, mixing, near_copies, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,18 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Places of credentials in every document."""
     return secrets.find_secrets(_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-copies that every document belongs to."""
+    return near_copies.components(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mix of the sources by weight takes."""
+    return mixing.mix(_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's tokens, and of the text they decode to."""
+    return bpe.encode_documents(_table(spark, folder, "documents")).drop("ids")

@@ -145,11 +145,6 @@ def written(spans: Column) -> Column:
     )
 
 
-def _with_linked(docs: DataFrame) -> DataFrame:
-    """The rows with the spans linked in their text (null where there are none)."""
-    return docs.join(linked_spans(docs), "text_key", "left")
-
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Each document's id with the counts and places of what was found in its text."""
     slim = docs.select(
