@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verba.llm import bpe, licenses, mixing, near_copies, quality, secrets
+from verba.llm import bpe, language, licenses, mixing, near_copies, quality, secrets, top_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's tokens, and of the text they decode to."""
     return bpe.encode_documents(_table(spark, folder, "documents")).drop("ids")
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model fitted on three quarters of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    found = language.identify(documents, language.fit(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return top_vectors.nearest(_table(spark, folder, "embeddings"))

@@ -23,6 +23,7 @@ nothing. Null ids count as ids; equal rows are copies of each other.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from verba.llm.batches import text_slices
 from verba.llm.expressions import whole_text
 from verba.operators.components import connected_components
 from verba.operators.materialize import materialize
@@ -42,8 +44,7 @@ SHINGLE_WORDS = 3
 
 #: Buckets in which shingle frequencies are counted; the order they give needs no exact counts.
 BUCKET_BITS = 18
-#: Bytes of text that are hashed at once, and shingles that one task joins.
-SLICE_BYTES = 4 << 20
+#: Shingles that one task joins.
 TASK_SHINGLES = 3_000_000
 #: Members of an index list that are skipped or probed together.
 BLOCK = 64
@@ -56,18 +57,6 @@ def linked(common: np.ndarray, size: np.ndarray | int, other: np.ndarray | int)
     return 19 * common >= 9 * (size + other)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < batch.num_rows:
-            done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
-            yield batch.slice(at, to - at)
-            at = to
-
-
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of the texts, and where each text's begin (with the end)."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
@@ -137,8 +126,9 @@ def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             prefixes = []
             for values in sets:
-                # Of n shingles, a set at similarity 0.9 shares at least 9n/10.
-                most = len(values) - -(-9 * len(values) // 10) + 1 if len(values) else 0
+                # Of n shingles, a set at similarity 0.9 shares at least 9n/10, so one of the first
+                # n/10 + 1; with n/20 more, it shares about n/20 of them.
+                most = len(values) - -(-9 * len(values) // 10) + max(1, len(values) // 20) if len(values) else 0
                 order = np.lexsort((values, often[(values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))
                 prefixes.append(values[order[:most]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -213,6 +203,58 @@ def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
     return found
 
 
+def index_lists(classes: DataFrame) -> DataFrame:
+    """The lists of sets that may link: ``token, band, low, high, set_key, pos``.
+
+    Lists hold sets of about one size. A set stays only if enough of its rarest
+    shingles are shared there, which chance alone rarely brings about.
+    """
+    entries = classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
+    shared = entries.groupBy("token").agg(F.count("*").alias("members")).where("members > 1").select("token")
+    # Sizes of linked sets differ by a tenth at most, so they meet in one of two bands.
+    band = F.floor(F.log("n_shingles") / math.log(1.12)).cast("int")
+    banded = materialize(
+        entries.join(shared, "token", "left_semi").withColumn("band", F.explode(F.array(band, band + 1))), "shared-shingles"
+    )
+    met = banded.groupBy("token", "band").agg(F.count("*").alias("members")).where("members > 1").drop("members")
+    banded = banded.join(met, ["token", "band"], "left_semi")
+    enough = F.greatest(F.lit(1), F.floor(9 * F.col("n_shingles") / 200))
+    promising = (
+        banded.groupBy("set_key", "n_shingles", "band").agg(F.count("*").alias("shared")).where(F.col("shared") >= enough)
+    )
+    banded = materialize(banded.join(promising, ["set_key", "band"], "left_semi"), "promising-sets")
+    lists = (
+        banded.groupBy("token", "band")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("n_shingles").alias("shingles"),
+            F.expr("bit_xor(xxhash64(set_key))").alias("who"),
+            F.expr("bit_xor(xxhash64(set_key, 7))").alias("who_else"),
+        )
+        .where("members > 1")
+        .groupBy("members", "shingles", "who", "who_else")
+        .agg(F.min(F.struct("token", "band")).alias("list"))
+        .select("list.*", F.ceil(2 * F.col("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
+    )
+    whole = F.col("parts") <= 2
+    part = F.when(whole, 0).otherwise(F.pmod(F.xxhash64("set_key"), "parts")).cast("int")
+    others = F.when(whole, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return materialize(
+        banded.join(lists, ["token", "band"])
+        .withColumn("part", part)
+        .withColumn("other", F.explode(others))
+        .select(
+            "token",
+            "band",
+            F.least("part", "other").alias("low"),
+            F.greatest("part", "other").alias("high"),
+            "set_key",
+            "pos",
+        ),
+        "index-lists",
+    )
+
+
 def _join_lists(members: DataFrame) -> DataFrame:
     """The groups of similar sets in each task's part of a list: ``node`` (a set), ``label``."""
 
@@ -221,11 +263,11 @@ def _join_lists(members: DataFrame) -> DataFrame:
         sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"].combine_chunks()]
         group = similar_groups(sets, table["pos"].to_numpy())
         linked_sets = np.flatnonzero(np.bincount(group, minlength=len(sets))[group] > 1)
-        task = f"{table['token'][0]}:{table['low'][0]}:{table['high'][0]}"
+        task = f"{table['token'][0]}:{table['band'][0]}:{table['low'][0]}:{table['high'][0]}"
         labels = pa.array([f"{task}:{g}" for g in group[linked_sets]], pa.string())
         return pa.table({"node": keys.take(pa.array(linked_sets)), "label": labels})
 
-    return members.groupBy("token", "low", "high").applyInArrow(join, "node binary, label string")
+    return members.groupBy("token", "band", "low", "high").applyInArrow(join, "node binary, label string")
 
 
 def components(docs: DataFrame) -> DataFrame:
@@ -246,30 +288,7 @@ def components(docs: DataFrame) -> DataFrame:
         ),
         "shingle-sets",
     )
-    entries = classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
-    lists = (
-        entries.groupBy("token")
-        .agg(
-            F.count("*").alias("members"),
-            F.sum("n_shingles").alias("shingles"),
-            F.expr("bit_xor(xxhash64(set_key))").alias("who"),
-            F.expr("bit_xor(xxhash64(set_key, 7))").alias("who_else"),
-        )
-        .where("members > 1")
-        .groupBy("members", "shingles", "who", "who_else")
-        .agg(F.min("token").alias("token"))
-        .select("token", F.ceil(2 * F.col("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
-    )
-    part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
-    meets = F.when(F.col("parts") <= 2, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    part = F.when(F.col("parts") <= 2, 0).otherwise(part)
-    places = materialize(
-        entries.join(lists, "token")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(meets))
-        .select("token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_key", "pos"),
-        "index-lists",
-    )
+    places = index_lists(classes)
     listed = places.select("set_key").distinct()
     sources = classes.join(listed, "set_key", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     chosen = docs.select("doc_id", "text").join(
