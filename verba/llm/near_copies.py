@@ -149,9 +149,10 @@ def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
 
 
 def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
-    """The component of each set among the members of one index list.
+    """The component of each set among the members of one task.
 
-    ``positions`` are the places of the list's shingle in the sets' order by rarity.
+    ``positions`` are the places of the list's shingle in the sets' order by rarity,
+    or 0 where the task joins several lists, which leaves the sizes to skip by.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.lexsort((positions, sizes))
@@ -203,56 +204,80 @@ def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
     return found
 
 
-def index_lists(classes: DataFrame) -> DataFrame:
-    """The lists of sets that may link: ``token, band, low, high, set_key, pos``.
+def shared_shingles(classes: DataFrame) -> DataFrame:
+    """The index lists' entries: ``set_key, n_shingles, pos, token, band``.
 
     Lists hold sets of about one size. A set stays only if enough of its rarest
     shingles are shared there, which chance alone rarely brings about.
     """
-    entries = classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("members")).where("members > 1").select("token")
     # Sizes of linked sets differ by a tenth at most, so they meet in one of two bands.
     band = F.floor(F.log("n_shingles") / math.log(1.12)).cast("int")
-    banded = materialize(
-        entries.join(shared, "token", "left_semi").withColumn("band", F.explode(F.array(band, band + 1))), "shared-shingles"
+    members = F.count("*").over(W.partitionBy("token", "band"))
+    entries = (
+        classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
+        .withColumn("members", F.count("*").over(W.partitionBy("token")))
+        .where("members > 1")
+        .withColumn("band", F.explode(F.array(band, band + 1)))
+        .withColumn("members", members)
+        .where("members > 1")
+        .drop("members")
     )
-    met = banded.groupBy("token", "band").agg(F.count("*").alias("members")).where("members > 1").drop("members")
-    banded = banded.join(met, ["token", "band"], "left_semi")
     enough = F.greatest(F.lit(1), F.floor(9 * F.col("n_shingles") / 200))
-    promising = (
-        banded.groupBy("set_key", "n_shingles", "band").agg(F.count("*").alias("shared")).where(F.col("shared") >= enough)
+    return materialize(
+        entries.withColumn("shared", F.count("*").over(W.partitionBy("set_key", "band")))
+        .where(F.col("shared") >= enough)
+        .drop("shared")
+        .withColumn("members", members)
+        .where("members > 1")
+        .drop("members"),
+        "index-entries",
     )
-    banded = materialize(banded.join(promising, ["set_key", "band"], "left_semi"), "promising-sets")
+
+
+def join_tasks(entries: DataFrame) -> DataFrame:
+    """Which sets each task joins: ``task, low, high, set_key, pos``.
+
+    Lists that hold each other's members are joined together, so that every set is
+    sent once. Where that is too much for one task, each list has tasks of its own.
+    """
+    edges = entries.select(F.col("set_key").alias("node"), F.xxhash64("token", "band").alias("label"))
+    group = connected_components(edges.select("node"), edges)
+    sizes = entries.select("set_key", "n_shingles").distinct().join(group, F.col("set_key") == F.col("node"))
+    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    grouped = materialize(sizes.drop("node").join(total, "component"), "list-groups")
+    small = F.col("total") <= TASK_SHINGLES
+    one = F.lit(0)
+    together = grouped.where(small).select(
+        F.hex("component").alias("task"), one.alias("low"), one.alias("high"), "set_key", one.alias("pos")
+    )
+    large = entries.join(grouped.where(~small).select("set_key"), "set_key", "left_semi")
     lists = (
-        banded.groupBy("token", "band")
+        large.groupBy("token", "band")
         .agg(
-            F.count("*").alias("members"),
             F.sum("n_shingles").alias("shingles"),
             F.expr("bit_xor(xxhash64(set_key))").alias("who"),
             F.expr("bit_xor(xxhash64(set_key, 7))").alias("who_else"),
         )
-        .where("members > 1")
-        .groupBy("members", "shingles", "who", "who_else")
+        .groupBy("shingles", "who", "who_else")
         .agg(F.min(F.struct("token", "band")).alias("list"))
         .select("list.*", F.ceil(2 * F.col("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
     )
     whole = F.col("parts") <= 2
     part = F.when(whole, 0).otherwise(F.pmod(F.xxhash64("set_key"), "parts")).cast("int")
-    others = F.when(whole, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    return materialize(
-        banded.join(lists, ["token", "band"])
+    others = F.when(whole, F.array(one)).otherwise(F.sequence(one, F.col("parts") - 1))
+    apart = (
+        large.join(lists, ["token", "band"])
         .withColumn("part", part)
         .withColumn("other", F.explode(others))
         .select(
-            "token",
-            "band",
+            F.concat_ws(":", "token", "band").alias("task"),
             F.least("part", "other").alias("low"),
             F.greatest("part", "other").alias("high"),
             "set_key",
             "pos",
-        ),
-        "index-lists",
+        )
     )
+    return materialize(together.unionByName(apart), "join-tasks")
 
 
 def _join_lists(members: DataFrame) -> DataFrame:
@@ -263,11 +288,11 @@ def _join_lists(members: DataFrame) -> DataFrame:
         sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"].combine_chunks()]
         group = similar_groups(sets, table["pos"].to_numpy())
         linked_sets = np.flatnonzero(np.bincount(group, minlength=len(sets))[group] > 1)
-        task = f"{table['token'][0]}:{table['band'][0]}:{table['low'][0]}:{table['high'][0]}"
+        task = f"{table['task'][0]}:{table['low'][0]}:{table['high'][0]}"
         labels = pa.array([f"{task}:{g}" for g in group[linked_sets]], pa.string())
         return pa.table({"node": keys.take(pa.array(linked_sets)), "label": labels})
 
-    return members.groupBy("token", "band", "low", "high").applyInArrow(join, "node binary, label string")
+    return members.groupBy("task", "low", "high").applyInArrow(join, "node binary, label string")
 
 
 def components(docs: DataFrame) -> DataFrame:
@@ -288,7 +313,7 @@ def components(docs: DataFrame) -> DataFrame:
         ),
         "shingle-sets",
     )
-    places = index_lists(classes)
+    places = join_tasks(shared_shingles(classes))
     listed = places.select("set_key").distinct()
     sources = classes.join(listed, "set_key", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     chosen = docs.select("doc_id", "text").join(
