@@ -240,19 +240,9 @@ def join_tasks(entries: DataFrame) -> DataFrame:
     Lists that hold each other's members are joined together, so that every set is
     sent once. Where that is too much for one task, each list has tasks of its own.
     """
-    edges = entries.select(F.col("set_key").alias("node"), F.xxhash64("token", "band").alias("label"))
-    group = connected_components(edges.select("node"), edges)
-    sizes = entries.select("set_key", "n_shingles").distinct().join(group, F.col("set_key") == F.col("node"))
-    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    grouped = materialize(sizes.drop("node").join(total, "component"), "list-groups")
-    small = F.col("total") <= TASK_SHINGLES
-    one = F.lit(0)
-    together = grouped.where(small).select(
-        F.hex("component").alias("task"), one.alias("low"), one.alias("high"), "set_key", one.alias("pos")
-    )
-    large = entries.join(grouped.where(~small).select("set_key"), "set_key", "left_semi")
+    # Most lists have the members of another one, such as the two copies of a text; one of these will do.
     lists = (
-        large.groupBy("token", "band")
+        entries.groupBy("token", "band")
         .agg(
             F.sum("n_shingles").alias("shingles"),
             F.expr("bit_xor(xxhash64(set_key))").alias("who"),
@@ -262,11 +252,22 @@ def join_tasks(entries: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("token", "band")).alias("list"))
         .select("list.*", F.ceil(2 * F.col("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
     )
+    entries = materialize(entries.join(lists, ["token", "band"]), "different-lists")
+    edges = entries.select(F.col("set_key").alias("node"), F.xxhash64("token", "band").alias("label"))
+    group = connected_components(edges.select("node"), edges)
+    sizes = entries.select("set_key", "n_shingles").distinct().join(group, F.col("set_key") == F.col("node"))
+    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    grouped = materialize(sizes.drop("node").join(total, "component"), "list-groups")
+    small = F.col("total") <= TASK_SHINGLES
+    one = F.lit(0)
+    together = grouped.where(small).select(
+        F.hex("component").alias("task"), one.alias("low"), one.alias("high"), "set_key", one.alias("pos")
+    )
     whole = F.col("parts") <= 2
     part = F.when(whole, 0).otherwise(F.pmod(F.xxhash64("set_key"), "parts")).cast("int")
     others = F.when(whole, F.array(one)).otherwise(F.sequence(one, F.col("parts") - 1))
     apart = (
-        large.join(lists, ["token", "band"])
+        entries.join(grouped.where(~small).select("set_key"), "set_key", "left_semi")
         .withColumn("part", part)
         .withColumn("other", F.explode(others))
         .select(
