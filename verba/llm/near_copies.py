@@ -93,6 +93,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
+def sure_shared(size: int) -> int:
+    """Of its rarest shingles, how many a set of this size shares with a linked one at least."""
+    return max(1, size // 20, min(8, size // 2))
+
+
 def set_key(values: np.ndarray) -> bytes:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
 
@@ -126,9 +131,9 @@ def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             prefixes = []
             for values in sets:
-                # Of n shingles, a set at similarity 0.9 shares at least 9n/10, so one of the first
-                # n/10 + 1; with n/20 more, it shares about n/20 of them.
-                most = len(values) - -(-9 * len(values) // 10) + max(1, len(values) // 20) if len(values) else 0
+                # Of n shingles, a set at similarity 0.9 shares at least 9n/10: one of any n/10 + 1, and
+                # k of any n/10 + k.
+                most = len(values) - -(-9 * len(values) // 10) + sure_shared(len(values)) if len(values) else 0
                 order = np.lexsort((values, often[(values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))
                 prefixes.append(values[order[:most]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -222,7 +227,8 @@ def shared_shingles(classes: DataFrame) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    enough = F.greatest(F.lit(1), F.floor(9 * F.col("n_shingles") / 200))
+    smallest = F.floor(9 * F.col("n_shingles") / 10)
+    enough = F.greatest(F.lit(1), F.floor(smallest / 20), F.least(F.lit(8), F.floor(smallest / 2)))
     return materialize(
         entries.withColumn("shared", F.count("*").over(W.partitionBy("set_key", "band")))
         .where(F.col("shared") >= enough)
