@@ -43,3 +43,16 @@ def test_merge_equals_full_rebuild(spark, sf001, workdir):
     assert result["silver_expenses"][0] > 0
     stored = spark.read.parquet(os.path.join(workdir, "silver", "silver_expenses"))
     assert stored.exceptAll(jobs.silver_expenses(spark, sf001)).count() == 0
+
+
+def test_merge_after_a_stop_adds_no_sanction_twice(spark, sf001, workdir, monkeypatch):
+    landed = spark.read.parquet(f"{sf001}/sanction_pages.parquet").select("landed_at").orderBy("landed_at").collect()
+    desde = landed[len(landed) // 2].landed_at
+    pipeline.merge_landings(spark, sf001, workdir, desde)
+    rebuilt = jobs.silver_sanctions(spark, sf001).count()
+    # As if the run had stopped before it recorded the merged files.
+    kept = spark.read.parquet(os.path.join(workdir, "_merged_files")).limit(0)
+    read = pipeline.sinks.read_table
+    monkeypatch.setattr(pipeline.sinks, "read_table", lambda s, path, *a: kept if path.endswith("_merged_files") else read(s, path, *a))
+    again = {r.table_name: r for r in pipeline.merge_landings(spark, sf001, workdir, "1900-01-01").collect()}
+    assert again["silver_sanctions"].total == rebuilt

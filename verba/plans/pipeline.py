@@ -213,7 +213,8 @@ def merge_landings(spark: SparkSession, landing_dir: str, lake_dir: str, desde)
     """
     silver_dir = sinks.table_path(lake_dir, "silver")
     state_path = sinks.table_path(lake_dir, "_merged_files")
-    if sinks.read_table(spark, state_path) is None:
+    merged = sinks.read_table(spark, state_path)
+    if merged is None:
         build_silver(spark, landing_dir, silver_dir, lake=Lake(spark, landing_dir, landed_before=desde))
         base = Lake(spark, landing_dir, landed_before=desde)
         seen = None
@@ -221,7 +222,7 @@ def merge_landings(spark: SparkSession, landing_dir: str, lake_dir: str, desde)
             p = distinct_files(base.landing(t)).select("path", F.lit(t).alias("tabela"))
             seen = p if seen is None else seen.unionByName(p)
         seen.write.mode("overwrite").parquet(state_path)
-    merged = spark.read.parquet(state_path)
+        merged = spark.read.parquet(state_path)
     new_lake = Lake(spark, landing_dir, landed_from=desde, exclude_paths=merged)
     for t in LANDING_TABLES:
         rejects = new_lake.validation(t).where(~F.col("valido")).select(
@@ -237,7 +238,8 @@ def merge_landings(spark: SparkSession, landing_dir: str, lake_dir: str, desde)
         elif name in SILVER_KEYS:
             added = _null_safe_anti(fresh, stored, SILVER_KEYS[name])
         elif name == "silver_sanctions":
-            added = fresh
+            # Entries are told apart by where they were landed, so a rerun adds none twice.
+            added = _null_safe_anti(fresh, stored, ["landed_at", "batch_id", "seq", "pos"])
         else:
             added = _null_safe_anti(fresh.distinct(), stored, list(fresh.columns))
         added = materialize(added, "merge")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verba.operators.sizing import broadcast_if_small
+
 # Landing table -> feed folder name used in its landing paths.
 FEEDS = {
     "roster_pages": "camara_deputados",
@@ -53,8 +55,15 @@ def spread_few_files(df: DataFrame) -> DataFrame:
 
 
 def distinct_files(landed: DataFrame) -> DataFrame:
-    """One row per landed file: copies appended by a restarted run share a path."""
-    return landed.dropDuplicates(["path"])
+    """One row per landed file: copies appended by a restarted run share a path.
+
+    Only paths are counted over all files; the payloads of the few repeated ones
+    alone are shuffled.
+    """
+    repeated = landed.groupBy("path").count().where("count > 1").select("path")
+    repeated = broadcast_if_small(repeated)
+    once = landed.join(repeated, "path", "left_anti")
+    return once.unionByName(landed.join(repeated, "path", "left_semi").dropDuplicates(["path"]))
 
 
 def arrival(*cols: str) -> F.Column:

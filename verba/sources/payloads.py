@@ -3,16 +3,16 @@
 Payloads are parsed with declared schemas. A page's item list is first read
 as ``array<string>`` so that one odd element cannot void the whole page; each
 element is then parsed with its record schema. Leaves are read as text, so
-numbers keep their JSON spelling (see :func:`json_number_text`).
+numbers keep their JSON spelling (see :func:`quoted_numbers`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-from verba.functions import json_number_text
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 _TEXT = StringType()
 
@@ -46,10 +46,7 @@ EXPENSE_FIELDS = {
     "codLote": "cod_lote",
     "parcela": "parcela",
 }
-EXPENSE_NUMERIC = {"ano", "mes", "codDocumento", "codTipoDocumento", "valorDocumento",
-                   "valorLiquido", "valorGlosa", "codLote", "parcela"}
 # Fields that carry floating-point numbers, whose spelling is taken from the raw payload.
-EXPENSE_FLOATS = ["valorDocumento", "valorLiquido", "valorGlosa"]
 EXPENSE_SCHEMA = StructType(
     [StructField(n, _TEXT) for n in EXPENSE_FIELDS] + [StructField("deputado_id", LongType())]
 )
@@ -66,13 +63,11 @@ ROSTER_FIELDS = {
     "uri": "uri",
     "uriPartido": "uri_partido",
 }
-ROSTER_NUMERIC = {"id", "idLegislatura"}
 
 COMPANY_FIELDS = [
     "cnpj", "razao_social", "nome_fantasia", "uf", "municipio", "data_inicio_atividade",
     "capital_social", "descricao_situacao_cadastral", "cnae_fiscal_descricao",
 ]
-COMPANY_NUMERIC = {"cnpj", "capital_social"}
 PARTNER_FIELDS = ["nome_socio", "qualificacao_socio", "data_entrada_sociedade"]
 COMPANY_SCHEMA = StructType([StructField(n, _TEXT) for n in COMPANY_FIELDS] + [StructField("qsa", ArrayType(_TEXT))])
 PARTNER_SCHEMA = _text_struct(PARTNER_FIELDS)
@@ -95,8 +90,6 @@ AMENDMENT_FIELDS = {
     "valorRestoCancelado": "valor_resto_cancelado",
     "valorRestoPago": "valor_resto_pago",
 }
-AMENDMENT_NUMERIC = {"codigoEmenda", "ano", "numeroEmenda", "valorEmpenhado", "valorLiquidado", "valorPago",
-                     "valorRestoInscrito", "valorRestoCancelado", "valorRestoPago"}
 
 SANCTION_SCHEMA = StructType([
     StructField("id", _TEXT),
@@ -128,104 +121,52 @@ SERVANT_FIELDS = {
 FILE_COLS = ["path", "batch_id", "seq", "landed_at"]
 
 
-def _field(rec: str, name: str, numeric: bool) -> Column:
-    c = F.col(f"{rec}.{name}")
-    return json_number_text(c) if numeric else c
-
-
-# A JSON value token after a key: a number, a string, a literal, or the start of an object/array.
-_VALUE_TOKEN = r'(-?[0-9][0-9.eE+\-]*|"(?:[^"\\]|\\.)*"|null|true|false|\{|\[)'
-_NUMBER_TOKEN = r"^-?[0-9][0-9.eE+\-]*$"
+def quoted_numbers(payload: Column, keys: Iterable[str]) -> Column:
+    """The payload with the numeric values of these keys put in quotes.
 
-
-def raw_values(payload: Column, key: str) -> Column:
-    """Raw value tokens of every ``"key":`` in a payload, in document order.
-
-    Spark's JSON reader re-renders floating-point numbers (``690.40`` becomes
-    ``690.4``); the raw token keeps the number exactly as it was sent.
+    Spark's JSON reader writes floating-point numbers anew (``690.40`` becomes
+    ``690.4``); as text, each value keeps the spelling it was sent with.
     """
-    return F.regexp_extract_all(payload, F.lit(f'"{key}"\\s*:\\s*{_VALUE_TOKEN}'), F.lit(1))
-
+    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)(-?[0-9][0-9.eE+\-]*)'
+    return F.regexp_replace(payload, pattern, '$1"$2"')
 
-def _exact_number(parsed: Column, raw: Column) -> Column:
-    """The raw token when it is a number, else the parsed text."""
-    return F.when(raw.rlike(_NUMBER_TOKEN), raw).otherwise(json_number_text(parsed))
 
+def parsed_whole(payload: Column, schema: DataType) -> Column:
+    """The parsed payload, null unless it is one JSON value and nothing else.
 
-def raw_tokens(payload: Column, keys: list[str]) -> Column:
-    """``"key": token`` matches of any of ``keys``, in document order, in one scan."""
-    alternatives = "|".join(keys)
-    return F.regexp_extract_all(payload, F.lit(f'"(?:{alternatives})"\\s*:\\s*{_VALUE_TOKEN}'), F.lit(0))
-
-
-def tokens_of(matches: Column, key: str) -> Column:
-    """The value tokens of one key among :func:`raw_tokens` matches."""
-    mine = F.filter(matches, lambda m: m.startswith(f'"{key}"'))
-    return F.transform(mine, lambda m: F.regexp_extract(m, f":\\s*{_VALUE_TOKEN}$", 1))
-
-
-def _raw_column(key: str) -> str:
-    return f"_raw_{key}"
+    The reader stops after the first value; inside brackets, text after it is an error.
+    """
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schema))
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))[0]
 
 
 def _is_object_text(c: Column) -> Column:
     return F.ltrim(c).startswith("{")
 
 
-def envelope_items(landed: DataFrame, extra: list[str] | None = None, raw_keys: list[str] = ()) -> DataFrame:
-    """Accepted envelope files exploded to ``(file columns, pos, _item, _raw_*)``.
+def envelope_items(landed: DataFrame, fields: Iterable[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Accepted envelope files exploded to ``(file columns, pos, _item)``.
 
     A file is accepted when its payload is a JSON object whose ``dados`` is a
-    list; every element of that list gives one row, in list order. The
-    generator reads the parsed payload directly, so each payload is parsed
-    once (a filter on a projected column would be pushed below the projection
-    and parse it again).
+    list; every element of that list gives one row, in list order. Numbers in
+    ``fields`` keep their spelling.
     """
-    keep = FILE_COLS + (extra or [])
-    items = F.from_json("payload", ENVELOPE_SCHEMA).getField("dados")
-    return _explode(landed, keep, items, raw_keys)
-
+    items = parsed_whole(quoted_numbers(F.col("payload"), fields), ENVELOPE_SCHEMA).getField("dados")
+    return landed.select(*FILE_COLS, *extra, F.posexplode(items).alias("pos", "_item"))
 
-def _explode(landed: DataFrame, keep: list[str], items: Column, raw_keys) -> DataFrame:
-    """Explodes the items with their positions.
 
-    For each key in ``raw_keys`` the raw value tokens are extracted once per
-    page and zipped with the items by index; they are used only when every
-    element produced exactly one token, so that position i belongs to
-    element i.
-    """
-    if not raw_keys:
-        return landed.select(*keep, F.posexplode(items).alias("pos", "_item"))
-    staged = landed.select(*keep, items.alias("_items"), raw_tokens(F.col("payload"), list(raw_keys)).alias("_tok"))
-    staged = staged.select(*keep, "_items", *[tokens_of(F.col("_tok"), k).alias(_raw_column(k)) for k in raw_keys])
-    blanks = F.array_repeat(F.lit(None).cast("string"), F.size("_items"))
-    aligned = [
-        F.when(F.size(_raw_column(k)) == F.size("_items"), F.col(_raw_column(k))).otherwise(blanks).alias(_raw_column(k))
-        for k in raw_keys
-    ]
-    zipped = F.arrays_zip(F.col("_items").alias("_item"), *aligned)
-    exploded = staged.select(*keep, F.posexplode(zipped).alias("pos", "_e"))
-    return exploded.select(*keep, "pos", "_e.*")
-
-
-def array_items(landed: DataFrame, extra: list[str] | None = None, raw_keys: list[str] = ()) -> DataFrame:
+def array_items(landed: DataFrame, fields: Iterable[str], extra: Sequence[str] = ()) -> DataFrame:
     """Accepted bare-array files exploded to their object elements with positions."""
-    keep = FILE_COLS + (extra or [])
-    items = F.from_json("payload", ARRAY_SCHEMA)
-    exploded = _explode(landed, keep, items, raw_keys)
+    items = parsed_whole(quoted_numbers(F.col("payload"), fields), ARRAY_SCHEMA)
+    exploded = landed.select(*FILE_COLS, *extra, F.posexplode(items).alias("pos", "_item"))
     return exploded.where(_is_object_text(F.col("_item")))
 
 
 def flatten_expenses(landed: DataFrame) -> DataFrame:
     """One text row per expense record of every accepted expense page."""
-    items = envelope_items(landed, ["req_deputado_id"], EXPENSE_FLOATS)
-    raws = [f"_raw_{k}" for k in EXPENSE_FLOATS]
-    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", *raws, F.from_json("_item", EXPENSE_SCHEMA).alias("r"))
-    cols = [
-        (_exact_number(F.col(f"r.{src}"), F.col(f"_raw_{src}")) if src in EXPENSE_FLOATS
-         else _field("r", src, src in EXPENSE_NUMERIC)).alias(dst)
-        for src, dst in EXPENSE_FIELDS.items()
-    ]
+    items = envelope_items(landed, EXPENSE_FIELDS, ["req_deputado_id"])
+    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", F.from_json("_item", EXPENSE_SCHEMA).alias("r"))
+    cols = [F.col(f"r.{src}").alias(dst) for src, dst in EXPENSE_FIELDS.items()]
     return rec.select(
         *FILE_COLS,
         F.col("pos").cast("int").alias("pos"),
@@ -236,9 +177,9 @@ def flatten_expenses(landed: DataFrame) -> DataFrame:
 
 def flatten_roster(landed: DataFrame) -> DataFrame:
     """One text row per roster record of every accepted roster page."""
-    items = envelope_items(landed)
+    items = envelope_items(landed, ROSTER_FIELDS)
     rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(ROSTER_FIELDS)).alias("r"))
-    cols = [_field("r", src, src in ROSTER_NUMERIC).alias(dst) for src, dst in ROSTER_FIELDS.items()]
+    cols = [F.col(f"r.{src}").alias(dst) for src, dst in ROSTER_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
 
 
@@ -248,39 +189,33 @@ def flatten_companies(landed: DataFrame) -> DataFrame:
     parsed = landed.select(
         *keep,
         "payload",
-        F.from_json("payload", COMPANY_SCHEMA).alias("r"),
+        parsed_whole(quoted_numbers(F.col("payload"), COMPANY_FIELDS), COMPANY_SCHEMA).alias("r"),
         F.json_object_keys("payload").alias("_keys"),
     )
-    accepted = parsed.where(F.array_contains(F.col("_keys"), "cnpj"))
+    accepted = parsed.where(F.array_contains(F.col("_keys"), "cnpj") & F.col("r").isNotNull())
     qsa = F.transform(F.col("r.qsa"), lambda e: F.from_json(e, PARTNER_SCHEMA))
     qsa = F.transform(qsa, lambda p: F.struct(*[p.getField(n).alias(n) for n in PARTNER_FIELDS]))
-    capital_raw = F.when(F.size(raw_values(F.col("payload"), "capital_social")) == 1,
-                         F.get(raw_values(F.col("payload"), "capital_social"), 0))
-    cols = [
-        (_exact_number(F.col("r.capital_social"), capital_raw) if n == "capital_social"
-         else _field("r", n, n in COMPANY_NUMERIC)).alias(n)
-        for n in COMPANY_FIELDS
-    ]
+    cols = [F.col(f"r.{n}").alias(n) for n in COMPANY_FIELDS]
     return accepted.select(*keep, *cols, qsa.cast(PARTNER_TYPE).alias("qsa"))
 
 
 def flatten_amendments(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted amendment page."""
-    items = array_items(landed)
+    items = array_items(landed, AMENDMENT_FIELDS)
     rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(AMENDMENT_FIELDS)).alias("r"))
-    cols = [_field("r", src, src in AMENDMENT_NUMERIC).alias(dst) for src, dst in AMENDMENT_FIELDS.items()]
+    cols = [F.col(f"r.{src}").alias(dst) for src, dst in AMENDMENT_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
 
 
 def flatten_sanctions(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted CEIS/CNEP page."""
-    items = array_items(landed, ["lista"])
+    items = array_items(landed, ["id"], ["lista"])
     rec = items.select(*FILE_COLS, "lista", "pos", F.from_json("_item", SANCTION_SCHEMA).alias("r"))
     return rec.select(
         *FILE_COLS,
         "lista",
         F.col("pos").cast("int").alias("pos"),
-        json_number_text(F.col("r.id")).alias("id"),
+        F.col("r.id").alias("id"),
         F.col("r.sancionado.nome").alias("nome"),
         F.col("r.sancionado.codigoFormatado").alias("codigo"),
         F.col("r.tipoSancao.descricaoResumida").alias("tipo_sancao"),
@@ -292,26 +227,25 @@ def flatten_sanctions(landed: DataFrame) -> DataFrame:
 
 def flatten_contracts(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted contract page."""
-    items = array_items(landed, ["req_codigo_orgao"], ["valorInicialCompra"])
-    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", "_raw_valorInicialCompra",
-                       F.from_json("_item", CONTRACT_SCHEMA).alias("r"))
+    items = array_items(landed, ["id", "numero", "valorInicialCompra"], ["req_codigo_orgao"])
+    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", F.from_json("_item", CONTRACT_SCHEMA).alias("r"))
     return rec.select(
         *FILE_COLS,
         F.col("req_codigo_orgao").alias("codigo_orgao"),
         F.col("pos").cast("int").alias("pos"),
-        json_number_text(F.col("r.id")).alias("id"),
-        json_number_text(F.col("r.numero")).alias("numero"),
+        F.col("r.id").alias("id"),
+        F.col("r.numero").alias("numero"),
         F.col("r.objeto").alias("objeto"),
         F.col("r.dataAssinatura").alias("data_contrato"),
         F.col("r.fornecedor.nome").alias("fornecedor"),
         F.col("r.fornecedor.cnpjFormatado").alias("cnpj_fornecedor"),
-        _exact_number(F.col("r.valorInicialCompra"), F.col("_raw_valorInicialCompra")).alias("valor"),
+        F.col("r.valorInicialCompra").alias("valor"),
     )
 
 
 def flatten_servants(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted civil-servant page."""
-    items = array_items(landed)
+    items = array_items(landed, SERVANT_FIELDS)
     rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(SERVANT_FIELDS)).alias("r"))
     cols = [F.col(f"r.{src}").alias(dst) for src, dst in SERVANT_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
@@ -350,10 +284,10 @@ def validation(landed: DataFrame, table: str) -> DataFrame:
     shape = SHAPES[table]
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
-    as_array = F.from_json(payload, ARRAY_SCHEMA)
-    is_json = keys.isNotNull() | as_array.isNotNull() | F.try_parse_json(payload).isNotNull()
+    as_array = parsed_whole(payload, ARRAY_SCHEMA)
+    is_json = parsed_whole(payload, _TEXT).isNotNull() | (F.trim(payload) == "null")
     if shape == "envelope":
-        dados = F.from_json(payload, ENVELOPE_SCHEMA).getField("dados")
+        dados = parsed_whole(payload, ENVELOPE_SCHEMA).getField("dados")
         motivo = (
             F.when(~is_json, "json_invalido")
             .when(~F.coalesce(F.array_contains(keys, "dados"), F.lit(False)), "sem_dados")
