@@ -8,6 +8,7 @@ a DataFrame; jobs that maintain stored tables take an output folder too
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,56 +17,79 @@ from pyspark.sql import functions as F
 from verba.plans import activity, analytics, clusters, custom, pipeline, reports, risk, rules
 from verba.plans.lake import Lake
 from verba.session import new_work_dir
-from verba.sources import feeds, payloads
+from verba.sources import feeds, payloads, sinks
 from verba.sources.landing import LANDING_TABLES, landing_path
 from verba.streaming import expenses as expense_stream
 
+log = logging.getLogger(__name__)
+
 # --- bronze: validated, flattened landings -----------------------------------
 
 
-def ingest_expenses(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, landing_dir: str, table: str, lake_dir: str | None) -> DataFrame:
+    """The bronze table after new files were added to it, and rejected ones to quarantine.
+
+    Without ``lake_dir``, a fresh folder is used.
+    """
+    lake_dir = lake_dir or new_work_dir(spark, "landed")
+    pipeline.land(spark, landing_dir, lake_dir, [table])
+    return spark.read.parquet(sinks.table_path(lake_dir, f"bronze/{table}"))
+
+
+def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None, order: Sequence[str] = ()) -> DataFrame:
+    """Replaces the table ``name`` under ``out_dir`` (a fresh folder when none is given) and reads it back."""
+    return sinks.store(table, sinks.table_path(out_dir or new_work_dir(spark, "tables"), name), order)
+
+
+def ingest_expenses(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flattened records of every accepted expense page, one per ``dados`` element."""
-    return Lake(spark, landing_dir).bronze_files("ceap_pages")
+    return _landed(spark, landing_dir, "ceap_pages", lake_dir)
 
 
-def ingest_legislators(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_legislators(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flattened records of every accepted roster page."""
-    return Lake(spark, landing_dir).bronze_files("roster_pages")
+    return _landed(spark, landing_dir, "roster_pages", lake_dir)
 
 
-def ingest_companies(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_companies(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One row per accepted registry file, partners kept nested."""
-    return Lake(spark, landing_dir).bronze_files("company_files")
+    return _landed(spark, landing_dir, "company_files", lake_dir)
 
 
-def ingest_amendments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_amendments(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Object elements of every accepted amendment page."""
-    return Lake(spark, landing_dir).bronze_files("amendment_pages")
+    return _landed(spark, landing_dir, "amendment_pages", lake_dir)
 
 
-def ingest_sanctions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_sanctions(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Entries of every accepted CEIS/CNEP page, nested fields flattened."""
-    return Lake(spark, landing_dir).bronze_files("sanction_pages")
+    return _landed(spark, landing_dir, "sanction_pages", lake_dir)
 
 
-def ingest_contracts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_contracts(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Contracts of every accepted contract page, supplier fields flattened."""
-    return Lake(spark, landing_dir).bronze_files("contract_pages")
+    return _landed(spark, landing_dir, "contract_pages", lake_dir)
 
 
-def ingest_servants(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_servants(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Records of every accepted civil-servant page."""
-    return Lake(spark, landing_dir).bronze_files("servant_pages")
+    return _landed(spark, landing_dir, "servant_pages", lake_dir)
+
 
+def validate_payloads(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shape check of every distinct landed file of the seven feeds, with a reason per reject.
 
-def validate_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Shape check of every distinct landed file of the seven feeds, with a reason per reject."""
+    The result is stored as ``validation`` and its rejected files as ``quarantine``.
+    """
     lake = Lake(spark, landing_dir)
     out = None
     for t in LANDING_TABLES:
         v = lake.validation(t).select("tabela", "path", "landed_at", "valido", "motivo", "n_registros")
         out = v if out is None else out.unionByName(v)
-    return out
+    out_dir = out_dir or new_work_dir(spark, "validation")
+    checked = _stored(spark, out, "validation", out_dir)
+    _stored(spark, checked.where(~F.col("valido")), "quarantine", out_dir)
+    return checked
 
 
 def landing_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -163,67 +187,67 @@ def feed_servants(spark: SparkSession, landing_dir: str, cpf: str | None = None,
 # --- silver -------------------------------------------------------------------
 
 
-def silver_expenses(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_expenses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed expenses, one per document code, first arrival wins."""
-    return Lake(spark, landing_dir).silver_expenses
+    return _stored(spark, Lake(spark, landing_dir).silver_expenses, "silver_expenses", out_dir, ["ano_referencia", "mes_referencia"])
 
 
-def silver_legislators(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_legislators(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legislators, one per id, first arrival wins."""
-    return Lake(spark, landing_dir).silver_legislators
+    return _stored(spark, Lake(spark, landing_dir).silver_legislators, "silver_legislators", out_dir)
 
 
-def silver_companies(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_companies(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Companies, one per CNPJ, oldest snapshot wins."""
-    return Lake(spark, landing_dir).silver_companies
+    return _stored(spark, Lake(spark, landing_dir).silver_companies, "silver_companies", out_dir)
 
 
-def silver_partners(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_partners(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct partners of every landed registry snapshot."""
-    return Lake(spark, landing_dir).silver_partners
+    return _stored(spark, Lake(spark, landing_dir).silver_partners, "silver_partners", out_dir)
 
 
-def silver_amendments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_amendments(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Amendments, one per code, Brazilian amounts parsed."""
-    return Lake(spark, landing_dir).silver_amendments
+    return _stored(spark, Lake(spark, landing_dir).silver_amendments, "silver_amendments", out_dir)
 
 
-def silver_sanctions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_sanctions(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every CEIS and CNEP entry with normalised ids and arrival order."""
-    return Lake(spark, landing_dir).silver_sanctions
+    return _stored(spark, Lake(spark, landing_dir).silver_sanctions, "silver_sanctions", out_dir)
 
 
-def silver_contracts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_contracts(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Contracts, one per agency and number, first arrival wins."""
-    return Lake(spark, landing_dir).silver_contracts
+    return _stored(spark, Lake(spark, landing_dir).silver_contracts, "silver_contracts", out_dir)
 
 
-def silver_servants(spark: SparkSession, landing_dir: str) -> DataFrame:
+def silver_servants(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct civil servants with normalised CPFs."""
-    return Lake(spark, landing_dir).silver_servants
+    return _stored(spark, Lake(spark, landing_dir).silver_servants, "silver_servants", out_dir)
 
 
 # --- gold ---------------------------------------------------------------------
 
 
-def dim_legislator(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_legislator(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legislator dimension with dense keys."""
-    return Lake(spark, landing_dir).dim_legislator
+    return _stored(spark, Lake(spark, landing_dir).dim_legislator, "dim_legislator", out_dir)
 
 
-def dim_supplier(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_supplier(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Supplier dimension: one row per tax id, named by its earliest expense."""
-    return Lake(spark, landing_dir).dim_supplier
+    return _stored(spark, Lake(spark, landing_dir).dim_supplier, "dim_supplier", out_dir)
 
 
-def dim_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dim_category(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expense-category dimension."""
-    return Lake(spark, landing_dir).dim_category
+    return _stored(spark, Lake(spark, landing_dir).dim_category, "dim_category", out_dir)
 
 
-def fact_expenses(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_expenses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expense fact with the three dimension keys and a dense expense key."""
-    return Lake(spark, landing_dir).fact_expenses
+    return _stored(spark, Lake(spark, landing_dir).fact_expenses, "fact_expenses", out_dir)
 
 
 def expense_detail(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -256,7 +280,7 @@ def category_spending(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def supplier_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each supplier's share of a rostered legislator's spending."""
-    return activity.supplier_share(Lake(spark, landing_dir).detail)
+    return activity.supplier_share(Lake(spark, landing_dir).rostered_expenses)
 
 
 def supplier_worklist(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -340,9 +364,9 @@ def pooled_supplier_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
         "code", "score", "cnpj", "nome_fornecedor", "primeira_despesa", "total_recebido", "qtd_notas")
 
 
-def all_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def all_alerts(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six rules' alerts in one table."""
-    return Lake(spark, landing_dir).all_alerts
+    return _stored(spark, Lake(spark, landing_dir).all_alerts, "all_alerts", out_dir)
 
 
 def alert_details(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -383,18 +407,19 @@ def legislator_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 def financial_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spending summary per rostered legislator."""
     lake = Lake(spark, landing_dir)
-    return reports.financial_summary(lake.silver_legislators, lake.detail)
+    return reports.financial_summary(lake.silver_legislators, lake.rostered_expenses)
 
 
 def top_suppliers(spark: SparkSession, landing_dir: str, k: int = 10) -> DataFrame:
     """Top suppliers per rostered legislator."""
-    return reports.top_suppliers(Lake(spark, landing_dir).detail, k)
+    lake = Lake(spark, landing_dir)
+    return reports.top_suppliers(lake.rostered_expenses, lake.supplier_names, k)
 
 
 def supplier_partners(spark: SparkSession, landing_dir: str, k: int = 20) -> DataFrame:
     """Partners of each legislator's company suppliers."""
     lake = Lake(spark, landing_dir)
-    return reports.supplier_partners(lake.detail, lake.silver_partners, lake.silver_companies, k)
+    return reports.supplier_partners(lake.rostered_expenses, lake.silver_partners, lake.silver_companies, k)
 
 
 def paid_amendments(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -417,7 +442,7 @@ def partner_servant_candidates(spark: SparkSession, landing_dir: str) -> DataFra
 def young_supplier_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Spending with companies under 12 months old at the expense date."""
     lake = Lake(spark, landing_dir)
-    return reports.young_supplier_spend(lake.detail, lake.silver_companies)
+    return reports.young_supplier_spend(lake.rostered_expenses, lake.silver_companies)
 
 
 def check_servants(spark: SparkSession, landing_dir: str, cpfs: Iterable[str] | None = None) -> DataFrame:
@@ -480,10 +505,17 @@ def partner_company_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.partner_company_groups(Lake(spark, landing_dir).silver_partners)
 
 
-def enrich_suppliers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Company suppliers and whether the landed registry holds them."""
+def enrich_suppliers(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Company suppliers and whether the landed registry holds them.
+
+    Those it lacks are stored as ``lookup_worklist``; the number of the others is logged.
+    """
     lake = Lake(spark, landing_dir)
-    return analytics.enrich_suppliers(lake.supplier_worklist, lake.silver_companies)
+    out_dir = out_dir or new_work_dir(spark, "enrichment")
+    matched = _stored(spark, analytics.enrich_suppliers(lake.supplier_worklist, lake.silver_companies), "matched", out_dir)
+    _stored(spark, matched.where(~F.col("enriched")).select("cnpj"), "lookup_worklist", out_dir)
+    log.info("suppliers found in the registry: %d", matched.where("enriched").count())
+    return matched
 
 
 # --- stored tables and full runs ---------------------------------------------------

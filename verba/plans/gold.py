@@ -90,11 +90,13 @@ def expense_detail(fact: DataFrame, legislators: DataFrame, suppliers: DataFrame
     return joined.select(*DETAIL_COLUMNS)
 
 
-def detail_by_natural_keys(expenses: DataFrame, legislators: DataFrame, names: DataFrame) -> DataFrame:
-    """The star join on natural keys: rostered expenses with roster and supplier attributes."""
+def rostered_expenses(expenses: DataFrame, legislators: DataFrame) -> DataFrame:
+    """Expenses of rostered legislators with the roster's attributes, but no supplier names.
+
+    A supplier's name belongs to its id, so reports join it to their few result rows.
+    """
     leg = broadcast_if_small(legislators.where(F.col("deputado_id").isNotNull()).select(
         "deputado_id", "nome_parlamentar", "sigla_partido", "sigla_uf"))
-    sup = names.select(F.col("cnpj_cpf_fornecedor").alias("_sid"), "nome_fornecedor")
     exp = expenses.drop("nome_fornecedor").withColumnRenamed("tipo_despesa", "categoria")
-    joined = exp.join(leg, "deputado_id").join(sup, exp["cnpj_cpf_fornecedor"].eqNullSafe(sup["_sid"]))
-    return joined.select(*[c for c in DETAIL_COLUMNS if c != "despesa_key"])
+    return exp.join(leg, "deputado_id").select(
+        *[c for c in DETAIL_COLUMNS if c not in ("despesa_key", "nome_fornecedor")])

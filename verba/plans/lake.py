@@ -155,7 +155,7 @@ class Lake:
     def expense_detail(self) -> DataFrame:
         return gold.expense_detail(self.fact_expenses, self.dim_legislator, self.dim_supplier, self.dim_category)
 
-    # Key-free star join for the rules and reports --------------------------
+    # Expenses on natural keys for the rules and reports --------------------
 
     @cached_property
     def supplier_names(self) -> DataFrame:
@@ -165,13 +165,9 @@ class Lake:
         return gold.supplier_names(self.silver_expenses)
 
     @cached_property
-    def detail(self) -> DataFrame:
-        """Expenses of rostered legislators with their attributes, without surrogate keys.
-
-        Equal to ``expense_detail`` minus ``despesa_key``; the rules and reports
-        need no keys, so they skip the sorted key assignment.
-        """
-        return gold.detail_by_natural_keys(self.silver_expenses, self.silver_legislators, self.supplier_names)
+    def rostered_expenses(self) -> DataFrame:
+        """Expenses of rostered legislators on natural keys, without supplier names."""
+        return gold.rostered_expenses(self.silver_expenses, self.silver_legislators)
 
     # Aggregates and rules -----------------------------------------------
 
@@ -190,11 +186,11 @@ class Lake:
 
     @cached_property
     def rule_concentration(self) -> DataFrame:
-        return rules.rule_concentration(self.detail)
+        return rules.rule_concentration(self.rostered_expenses, names=self.supplier_names)
 
     @cached_property
     def rule_outlier_invoice(self) -> DataFrame:
-        return rules.rule_outlier_invoice(self.detail, self.outlier_baseline)
+        return rules.rule_outlier_invoice(self.rostered_expenses, self.outlier_baseline, names=self.supplier_names)
 
     @cached_property
     def rule_new_supplier(self) -> DataFrame:

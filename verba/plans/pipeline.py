@@ -53,7 +53,7 @@ def land(spark: SparkSession, landing_dir: str, lake_dir: str, tables=LANDING_TA
         sinks.append_new(rejects, sinks.table_path(lake_dir, f"quarantine/{t}"))
         records = lake.bronze_files(t)
         added = sinks.append_new(records, sinks.table_path(lake_dir, f"bronze/{t}"))
-        rows.append((f"bronze_{t}", "written", added.count()))
+        rows.append((f"bronze_{t}", "written", added))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -138,11 +138,11 @@ INVESTIGATE_COLUMNS = [
 ]
 
 
-def audit_overview(lake: Lake) -> DataFrame:
+def audit_overview(lake: Lake, alerts: DataFrame) -> DataFrame:
     """Risk of every legislator with roster attributes and spending totals."""
     totals = activity.legislator_totals(lake.silver_expenses)
     names = lake.dim_legislator.select("deputado_id", "nome_parlamentar", "sigla_partido", "sigla_uf")
-    out = lake.risk_score.join(names, "deputado_id", "left").join(totals, "deputado_id", "left")
+    out = rules.risk_score(alerts, lake.silver_legislators).join(names, "deputado_id", "left").join(totals, "deputado_id", "left")
     return out.select(
         "deputado_id", "nome_parlamentar", "sigla_partido", "sigla_uf",
         F.coalesce("qtd_notas", F.lit(0)).cast("bigint").alias("qtd_notas"),
@@ -177,21 +177,22 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str, ano: int |
     build_silver(spark, landing_dir, silver_dir)
     lake = stored_lake(spark, landing_dir, silver_dir, ano=ano)
     build_gold(spark, lake, sinks.table_path(out_dir, "gold"))
-    alerts_path = sinks.table_path(out_dir, "alerts")
-    sinks.overwrite(lake.all_alerts, alerts_path)
+    # Each rule runs once; alerts, summaries and risk read its stored rows.
+    found = [materialize(rule, "rule") for rule in lake.rules]
+    alerts = sinks.store(rules.all_alerts(found), sinks.table_path(out_dir, "alerts"))
     sections = {
         "profile": reports.legislator_profile(lake.dim_legislator),
-        "summary": reports.financial_summary(lake.dim_legislator, lake.expense_detail),
-        "top_suppliers": reports.top_suppliers(lake.expense_detail),
-        "partners": reports.supplier_partners(lake.expense_detail, lake.silver_partners, lake.silver_companies),
+        "summary": reports.financial_summary(lake.dim_legislator, lake.rostered_expenses),
+        "top_suppliers": reports.top_suppliers(lake.rostered_expenses, lake.supplier_names),
+        "partners": reports.supplier_partners(lake.rostered_expenses, lake.silver_partners, lake.silver_companies),
         "paid_amendments": reports.paid_amendments(lake.dim_legislator, lake.silver_amendments),
-        "alert_details": rules.alert_details(lake.rules),
+        "alert_details": rules.alert_details(found),
         "rule_status": rule_status(spark, lake),
     }
     for name, df in sections.items():
         sinks.overwrite(df, sinks.table_path(out_dir, f"reports/{name}"))
     overview_path = sinks.table_path(out_dir, "reports/overview")
-    sinks.overwrite(audit_overview(lake), overview_path)
+    sinks.overwrite(audit_overview(lake, alerts), overview_path)
     return spark.read.parquet(overview_path)
 
 

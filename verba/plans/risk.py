@@ -40,13 +40,13 @@ def yearly_rules(lake) -> list[DataFrame]:
     """The six rules with every year audited on its own expenses, in one pass."""
     by = [YEAR]
     expenses = lake.silver_expenses.where(F.col(YEAR).isNotNull())
-    detail = lake.detail.where(F.col(YEAR).isNotNull())
+    detail = lake.rostered_expenses.where(F.col(YEAR).isNotNull())
     fact = expenses
     act = activity.supplier_activity(expenses, by)
     baseline = rules.outlier_baseline(fact, by=by)
     return [
-        rules.rule_concentration(detail, by=by),
-        rules.rule_outlier_invoice(detail, baseline, by=by),
+        rules.rule_concentration(detail, by=by, names=lake.supplier_names),
+        rules.rule_outlier_invoice(detail, baseline, by=by, names=lake.supplier_names),
         rules.rule_new_supplier(act, lake.silver_companies, lake.supplier_names, by=by),
         rules.rule_capital_mismatch(act, lake.silver_companies, lake.supplier_names, by=by),
         rules.rule_sanctioned(act, lake.silver_sanctions, lake.supplier_names, "CEIS", by=by),

@@ -41,15 +41,20 @@ def _with_supplier_name(df: DataFrame, id_col: str, suppliers: DataFrame) -> Dat
     return df.join(names, df[id_col].eqNullSafe(names["_sid"]), "left").drop("_sid")
 
 
-def rule_concentration(detail: DataFrame, limit: float = CONCENTRATION_LIMIT, by: Sequence[str] = ()) -> DataFrame:
+def rule_concentration(detail: DataFrame, limit: float = CONCENTRATION_LIMIT, by: Sequence[str] = (),
+                       names: DataFrame | None = None) -> DataFrame:
     """SPD-001: a supplier holds more than ``limit`` of a rostered legislator's spending.
 
     The test is exact on decimals, before rounding; the null supplier and
-    people count like companies.
+    people count like companies. With ``names``, supplier names are joined to
+    the alerts alone and ``detail`` needs none.
     """
-    share = supplier_share(detail, by, carry=["nome_parlamentar", "sigla_partido", "nome_fornecedor"])
+    named = ["nome_fornecedor"] if names is None else []
+    share = supplier_share(detail, by, carry=["nome_parlamentar", "sigla_partido", *named])
     limit_dec = F.lit(str(limit)).cast("decimal(10,6)")
     hit = share.where((F.col("valor_total") > 0) & (F.col("valor_fornecedor") > F.col("valor_total") * limit_dec))
+    if names is not None:
+        hit = _with_supplier_name(hit, "cnpj_cpf_fornecedor", names)
     return hit.select(
         *by,
         "deputado_id",
@@ -86,11 +91,13 @@ def outlier_baseline(fact: DataFrame, deviations: int = OUTLIER_DEVIATIONS, by:
     )
 
 
-def rule_outlier_invoice(detail: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def rule_outlier_invoice(detail: DataFrame, baseline: DataFrame, by: Sequence[str] = (),
+                         names: DataFrame | None = None) -> DataFrame:
     """SPD-002: invoices of rostered legislators above the global limit (upper tail only).
 
     With no ``by`` the one-row baseline enters as scalar subqueries, so no
-    join is planned; per partition it is a small broadcast equi-join.
+    join is planned; per partition it is a small broadcast equi-join. With
+    ``names``, supplier names are joined to the alerts alone.
     """
     if by:
         base = broadcast_if_small(baseline)
@@ -106,6 +113,8 @@ def rule_outlier_invoice(detail: DataFrame, baseline: DataFrame, by: Sequence[st
         F.col("desvio_padrao").isNotNull() & (F.col("desvio_padrao") != 0)
         & (F.col("valor_liquido").cast("double") > F.col("limite"))
     )
+    if names is not None:
+        hit = _with_supplier_name(hit, "cnpj_cpf_fornecedor", names)
     return hit.select(
         *by,
         "deputado_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 
 def table_path(base: str, name: str) -> str:
@@ -21,8 +21,11 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """A stored table, or None when it has never been written."""
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A write that was stopped leaves a folder without files, which has no schema.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", sort_within: Sequence[str] = ()) -> None:
@@ -32,9 +35,16 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", sort_within: Seque
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str] = ("path",), fmt: str = "parquet") -> DataFrame:
-    """Appends the rows whose ``keys`` are not stored yet; returns what was appended."""
+def store(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> DataFrame:
+    """Replaces a Parquet table and returns it as stored."""
+    overwrite(df, path, sort_within=sort_within)
+    return df.sparkSession.read.parquet(path)
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str] = ("path",), fmt: str = "parquet") -> int:
+    """Appends the rows whose ``keys`` are not stored yet; returns how many there were."""
     stored = read_table(df.sparkSession, path, fmt)
     new = df if stored is None else df.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    before = 0 if stored is None else stored.count()
     new.write.format(fmt).mode("append").save(path)
-    return new
+    return df.sparkSession.read.format(fmt).load(path).count() - before
