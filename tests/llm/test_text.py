@@ -147,3 +147,19 @@ def test_revisit(spark, tag, outcome):
     found = {r.record_id: r for r in revisits.resolve(records).collect()}
     assert found[2].outcome == outcome and found[3].outcome == revisits.NONE_EARLIER
     assert (found[2].response_id == 1) == (outcome == revisits.RESOLVED)
+
+
+def test_revisits_without_time_or_address(spark):
+    # A made-up archive: a response without a time, texts that are no addresses, a response of the hour before.
+    rows = [
+        (1, "response", "http://a.org/x", None, 200, None, "undated"),
+        (2, "response", "not an address", "2024-01-01 00:00:00", 200, None, "body"),
+        (3, "revisit", "http://a.org/x", "2024-01-03 00:00:00", 304, None, None),
+        (4, "revisit", "another", "2024-01-03 00:00:00", 304, None, None),
+        (5, "revisit", "not an address", "2024-01-01 01:00:00", 304, None, None),
+        (6, "revisit", "not an address", "2024-01-01 00:00:00", 304, None, None),
+    ]
+    names = "record_id long, record_type string, url string, at string, status int, http_headers string, payload string"
+    records = spark.createDataFrame(rows, names).selectExpr("*", "timestamp(at) captured_at")
+    assert {r.record_id: r.response_id for r in revisits.resolve(records).collect()} == {3: None, 4: None, 5: 2, 6: None}
+    assert revisits.resolve(records.limit(0)).count() == 0

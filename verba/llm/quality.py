@@ -50,8 +50,6 @@ def filled_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "")
 
 
-
-
 def repeated_words(words: Column) -> Column:
     """Words inside a three-word window that occurs at least twice in the text.
 
@@ -152,9 +150,16 @@ def default_rules(text: Column) -> list[Rule]:
     ]
 
 
-def ordered(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """The rules by rejections per second on at most ``sample_rows`` documents, the best first."""
-    sample = docs.select("text").sample(0.2, seed=1).limit(sample_rows)
+def ordered(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, longest: int = 20_000) -> list[Rule]:
+    """The rules by rejections per second on a sample, the best first.
+
+    The sample holds at most ``sample_rows`` documents of at most ``longest``
+    characters each, from the first partitions that have them, so its cost does
+    not grow with the corpus.
+    """
+    usual = docs.select("text").where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
+    rows = usual.sample(0.2, seed=1).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, usual.schema)
     sample = sample.select("text", counts(whole_text()).alias("_counts")).cache()
     try:
         rows = sample.count()

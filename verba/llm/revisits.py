@@ -9,7 +9,8 @@ headers are then updated by the ones a "not modified" answer may change.
 The as-of join works in slices of time: each slice looks back within itself and gets
 the last response of the slices before it, so the captures of one URL never need to
 meet in one task. Of equal times, none counts as earlier. Revisits without a URL or
-time stay unresolved; repeated rows give repeated results.
+time stay unresolved, and responses without one resolve nothing; text that is no URL
+stands for itself. Repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from verba.operators.materialize import materialize
+
 #: Headers that a "not modified" answer may bring up to date (RFC 9110, 15.4.5).
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "vary")
 
@@ -31,7 +34,8 @@ def canonical_url(url: Column) -> Column:
     site = F.regexp_replace(F.regexp_replace(site, r":(?:80|443)?$", ""), r"^www\d*\.", "")
     path = F.regexp_replace(F.regexp_extract(bare, r"^[A-Za-z]+://[^/?]*([^?]*)", 1), r"/+$", "")
     query = F.array_join(F.sort_array(F.split(F.regexp_extract(bare, r"\?(.*)$", 1), "&")), "&")
-    return F.concat(site, path, F.when(query == "", "").otherwise(F.concat(F.lit("?"), query)))
+    page = F.concat(site, path, F.when(query == "", "").otherwise(F.concat(F.lit("?"), query)))
+    return F.when(site != "", page).when(bare != "", bare)
 
 
 def header_fields(block: Column) -> Column:
@@ -64,13 +68,18 @@ def _merged(response: Column, revisit: Column) -> Column:
     return F.concat(F.filter(response, lambda f: ~F.array_contains(names, f["name"])), fresh)
 
 
-def resolve(records: DataFrame, slice_by: str = "day") -> DataFrame:
+def resolve(records: DataFrame, slice_by: str = "hour") -> DataFrame:
     """One row per revisit: ``record_id, url, response_id, outcome, headers, payload_sha256, payload_chars``.
 
     ``records`` has ``record_id, record_type, url, captured_at, status, http_headers, payload``.
     Only responses of status 200 with a payload are full ones. Unresolved revisits keep their own headers.
     """
-    full = (F.col("record_type") == "response") & (F.col("status") == 200) & F.col("payload").isNotNull()
+    full = (
+        (F.col("record_type") == "response")
+        & (F.col("status") == 200)
+        & F.col("payload").isNotNull()
+        & F.col("captured_at").isNotNull()
+    )
     revisit = (F.col("record_type") == "revisit") & (F.col("status") == 304)
     response = F.struct(
         F.col("captured_at").alias("at"),
@@ -89,6 +98,8 @@ def resolve(records: DataFrame, slice_by: str = "day") -> DataFrame:
         header_fields(F.col("http_headers")).alias("fields"),
         F.when(full, response).alias("response"),
     )
+    # Both looks back need the captures; payloads are read and hashed once.
+    events = materialize(events, "captures")
     # Revisits sort before responses of the same time, so these don't count as earlier.
     inside = W.partitionBy("page", "slice").orderBy("captured_at", F.col("response").isNotNull(), "response.id")
     looked = events.withColumn(
