@@ -66,3 +66,12 @@ def test_components_of_isolated_nodes(spark):
     got = connected_components(spark.createDataFrame([("x",), ("y",)], "node string"),
                                spark.createDataFrame([], "node string, label string"))
     assert sorted((r.node, r.component) for r in got.collect()) == [("x", "x"), ("y", "y")]
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    order = list(range(600))
+    random.Random(4).shuffle(order)
+    links = [(n, k) for k in range(599) for n in order[k:k + 2]]
+    edges = spark.createDataFrame(links, "node long, label long")
+    found = connected_components(edges.select("node"), edges, max_rounds=9)
+    assert found.count() == 600 and found.where("component <> 0").isEmpty()

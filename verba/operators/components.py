@@ -2,8 +2,9 @@
 
 Nodes are linked through shared labels (for companies: partners of the same
 name). Each round takes, per label, the smallest component id among its nodes
-and gives it back to every node of the label; a pointer-jumping step then
-lets ids travel along chains in logarithmic rounds. Every round is written
+and gives it back to every node of the label. A node that hears of a smaller
+id passes it on to the node its old id belongs to, which joins both components
+at once, and a pointer-jumping step follows; so long chains take few rounds. Every round is written
 to the checkpoint folder so the lineage stays short and a lost executor
 costs one round.
 """
@@ -38,8 +39,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             .groupBy("node")
             .agg(F.min("label_min").alias("offer"))
         )
-        step = comp.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")
+        least = F.least("component", F.coalesce("offer", "component")).alias("component")
+        heard = F.array(F.struct("node", least), F.struct(F.col("component").alias("node"), least))
+        step = (
+            comp.join(offered, "node", "left")
+            .select(F.inline(heard))
+            .groupBy("node")
+            .agg(F.min("component").alias("component"))
         )
         # Pointer jumping: adopt the component id of the current component id.
         parent = step.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
