@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from verba.functions import (
     calendar_month_gap,
     elapsed_month_gap,
-    json_number_text,
     money_text,
     parse_amount,
     parse_brl_amount,
@@ -56,11 +55,6 @@ def test_tax_ids(spark):
     assert _one(spark, ["***.456.789-**"], strip_cpf_punctuation) == ["***456789**"]
 
 
-def test_json_number_spelling(spark):
-    got = _one(spark, ["1.2345678E7", "1.0E7", "5.0E-4", "409.47", "x1.0E7", "0.0"], json_number_text)
-    assert got == ["12345678.0", "10000000.0", "0.0005", "409.47", "x1.0E7", "0.0"]
-
-
 def test_short_decimal_and_money_text(spark):
     decimals = [Decimal(x) for x in ["45.50", "100.00", "41.27", "126.00"]]
     assert _one(spark, decimals, short_decimal_text, "v decimal(20,2)") == ["45.5", "100.0", "41.27", "126.0"]

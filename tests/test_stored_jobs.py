@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from verba import jobs
+from verba.operators.materialize import materialize, remove_materialized
 
 
 def test_ingest_stores_records_and_rejects_once(spark, sf001, workdir):
@@ -37,3 +40,34 @@ def test_audit_overview_equals_the_risk_job(spark, sf001, workdir):
     top = spark.read.parquet(f"{workdir}/reports/top_suppliers")
     alone = jobs.top_suppliers(spark, sf001)
     assert top.exceptAll(alone.select(top.columns)).isEmpty() and top.count() == alone.count()
+
+
+def test_audit_without_a_feed(spark, sf001, workdir):
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    for table in ("roster_pages", "ceap_pages", "company_files", "amendment_pages"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{landing}/{table}.parquet")
+    overview = jobs.investigate(spark, landing, f"{workdir}/audit")
+    assert overview.count() == jobs.risk_score(spark, sf001).count()
+    status = {r.code: r.status for r in spark.read.parquet(f"{workdir}/audit/reports/rule_status").collect()}
+    assert status["SUP-001"] == "checked" and status["SUP-003"] == "not checked"
+
+
+def test_custom_rules_count_towards_the_risk(spark, sf001, workdir):
+    def every_legislator(lake):
+        return lake.dim_legislator.selectExpr("deputado_id", "'USR-009' code", "1 score", "'on the roster' description")
+
+    details = jobs.custom_rule(spark, sf001, [every_legislator], workdir)
+    own = details.where("code = 'USR-009'").count()
+    scored = spark.read.parquet(f"{workdir}/risk").selectExpr("sum(qtd_alertas)").first()[0]
+    plain = jobs.risk_score(spark, sf001).selectExpr("sum(qtd_alertas)").first()[0]
+    assert own > 0 and scored == plain + own
+    assert spark.read.parquet(f"{workdir}/alerts").where("code = 'USR-009'").count() == own
+
+
+def test_intermediate_tables_are_removed(spark):
+    table = materialize(spark.range(3))
+    path = table.inputFiles()[0].removeprefix("file:").replace("//", "/")
+    assert os.path.exists(path)
+    remove_materialized(spark)
+    assert not os.path.exists(path)

@@ -50,4 +50,4 @@ def test_worklist_stream_equals_unenriched_suppliers(spark, sf001, workdir):
     out = os.path.join(workdir, "stream")
     got = jobs.stream_supplier_worklist(spark, sf001, out)
     want = jobs.enrich_suppliers(spark, sf001).where("not enriched").select("cnpj")
-    assert _rows(got) == _rows(want)
+    assert _rows(got) == _rows(want) == _rows(spark.read.parquet(f"{out}/worklist"))

@@ -8,7 +8,6 @@ from verba.functions.text import (
     blank_to_null,
     blank_strings_to_null,
     dash_if_null,
-    json_number_text,
     money_text,
     short_decimal_text,
     strip_cpf_punctuation,
@@ -28,7 +27,6 @@ __all__ = [
     "blank_to_null",
     "blank_strings_to_null",
     "dash_if_null",
-    "json_number_text",
     "money_text",
     "short_decimal_text",
     "strip_cpf_punctuation",

@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Jackson renders a JSON double of 1e7 or more (or below 1e-3) as "1.2345678E7".
-_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,20 +27,6 @@ def blank_strings_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def json_number_text(c: Column | str) -> Column:
-    """Restores the plain decimal spelling of a JSON number read as text.
-
-    Spark's JSON reader turns a number into text through Java's
-    ``Double.toString``, which switches to scientific notation from 1e7 on.
-    A plain decimal is written back (``1.2345678E7`` -> ``12345678.0``),
-    keeping at least one decimal place, as a JSON float is spelled.
-    """
-    c = _col(c)
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(c.rlike(_SCIENTIFIC) & plain.isNotNull(), plain).otherwise(c)
-
-
 def strip_tax_punctuation(c: Column | str) -> Column:
     """Removes every '.', '/' and '-' from a CNPJ or CPF."""
     return F.translate(_col(c), "./-", "")

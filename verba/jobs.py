@@ -541,11 +541,17 @@ def merge_landings(spark: SparkSession, landing_dir: str, desde, lake_dir: str |
     return pipeline.merge_landings(spark, landing_dir, lake_dir or new_work_dir(spark, "merge"), desde)
 
 
-def custom_rule(spark: SparkSession, landing_dir: str, extra=None) -> DataFrame:
-    """Summary lines of the six rules plus user rules (default: repeated invoices)."""
+def custom_rule(spark: SparkSession, landing_dir: str, extra=None, out_dir: str | None = None) -> DataFrame:
+    """Summary lines of the six rules plus user rules (default: repeated invoices).
+
+    The merged ``alerts`` and each legislator's ``risk`` under all rules are stored beside them.
+    """
     lake = Lake(spark, landing_dir)
-    _, details, _ = custom.audit_with_rules(lake, extra or [custom.repeated_invoices])
-    return details
+    out_dir = out_dir or new_work_dir(spark, "custom-audit")
+    alerts, details, risk = custom.audit_with_rules(lake, extra or [custom.repeated_invoices])
+    _stored(spark, alerts, "alerts", out_dir)
+    _stored(spark, risk, "risk", out_dir)
+    return _stored(spark, details, "alert_details", out_dir)
 
 
 def spending_profile_clusters(spark: SparkSession, landing_dir: str, k: int = 4) -> DataFrame:
@@ -571,8 +577,8 @@ def stream_legislator_totals(spark: SparkSession, landing_dir: str, out_dir: str
 
 
 def stream_supplier_worklist(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Streams expense and registry files into the registry work list."""
+    """Streams expense and registry files into the registry work list, published after every batch."""
     out_dir = out_dir or new_work_dir(spark, "stream")
-    expense_stream.run_expense_stream(spark, landing_path(landing_dir, "ceap_pages"), out_dir)
-    expense_stream.run_registry_stream(spark, landing_path(landing_dir, "company_files"), out_dir)
+    expense_stream.run_expense_stream(spark, landing_path(landing_dir, "ceap_pages"), out_dir, publish=True)
+    expense_stream.run_registry_stream(spark, landing_path(landing_dir, "company_files"), out_dir, publish=True)
     return expense_stream.current_worklist(spark, out_dir)

@@ -4,18 +4,30 @@ Writing Parquet computes the plan once (an eager ``Dataset.checkpoint``
 computes it twice unless persisted), stores it columnar and compressed, and
 lets later reads prune columns and push filters. The folder is the one the
 cluster names in ``spark.checkpoint.dir``, so the table survives the loss of
-any executor.
+any executor. Once the results that read them are stored, ``remove_materialized``
+deletes the tables that this process wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from verba.session import new_work_dir
 
+_written: list[str] = []
+
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Writes ``df`` under the checkpoint folder and returns it read back."""
     path = new_work_dir(df.sparkSession, label)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_materialized(spark: SparkSession) -> None:
+    """Deletes every table this process has materialised; DataFrames that still read one fail afterwards."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while _written:
+        path = hadoop.Path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verba.operators.materialize import materialize
 from verba.plans import rules
 
 BASE_COLUMNS = {"deputado_id", "code", "score", "description", "cnpj_cpf_fornecedor", "cnpj", "nome_fornecedor",
@@ -50,10 +51,11 @@ def _generic_details(rule: DataFrame) -> DataFrame:
 
 
 def audit_with_rules(lake, extra: Sequence[Callable]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Alerts, summary lines and risk of the built-in rules plus ``extra`` rules."""
-    custom = [fn(lake) for fn in extra]
-    alerts = rules.all_alerts([*lake.rules, *[_as_rule(c) for c in custom]])
-    details = rules.alert_details(lake.rules)
+    """Alerts, summary lines and risk of the built-in rules plus ``extra`` rules, each of which runs once."""
+    built_in = [materialize(rule, "rule") for rule in lake.rules]
+    custom = [materialize(fn(lake), "rule") for fn in extra]
+    alerts = rules.all_alerts([*built_in, *[_as_rule(c) for c in custom]])
+    details = rules.alert_details(built_in)
     for c in custom:
         details = details.unionByName(_generic_details(c))
     risk = rules.risk_score(alerts, lake.dim_legislator)

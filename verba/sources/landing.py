@@ -7,10 +7,15 @@ file twice; such copies share ``path`` and are identical.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verba.operators.sizing import broadcast_if_small
+from verba.sources.sinks import read_table
+
+log = logging.getLogger(__name__)
 
 # Landing table -> feed folder name used in its landing paths.
 FEEDS = {
@@ -25,6 +30,17 @@ FEEDS = {
 
 LANDING_TABLES = tuple(FEEDS)
 
+# Request values that each landing table keeps beside the columns common to all.
+REQUESTS = {
+    "roster_pages": "req_legislatura int, req_pagina int",
+    "ceap_pages": "req_deputado_id long, req_ano int, req_pagina int",
+    "company_files": "req_cnpj string",
+    "amendment_pages": "req_nome_autor string, req_ano int, req_pagina int",
+    "sanction_pages": "lista string, req_pagina int",
+    "contract_pages": "req_codigo_orgao string, req_pagina int",
+    "servant_pages": "req_orgao string, req_pagina int",
+}
+
 # Arrival order of a landed file; records add their position in the file.
 FILE_ORDER = ("landed_at", "batch_id", "seq")
 RECORD_ORDER = ("landed_at", "batch_id", "seq", "pos")
@@ -35,10 +51,18 @@ def landing_path(landing_dir: str, table: str) -> str:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Reads one landing table from a folder holding ``<table>.parquet``."""
+    """Reads one landing table from a folder holding ``<table>.parquet``.
+
+    A feed that has never landed is an empty table, so an audit runs without it.
+    """
     if table not in FEEDS:
         raise ValueError(f"unknown landing table {table!r}")
-    return spread_few_files(spark.read.parquet(landing_path(landing_dir, table)))
+    landed = read_table(spark, landing_path(landing_dir, table))
+    if landed is None:
+        log.warning("%s holds no %s; the feed counts as empty", landing_dir, table)
+        common = "path string, batch_id string, seq int, landed_at timestamp"
+        return spark.createDataFrame([], f"{common}, {REQUESTS[table]}, payload string")
+    return spread_few_files(landed)
 
 
 def spread_few_files(df: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
 
     typed = silver.typed_expenses(payloads.flatten_expenses(batch))
     keep = [c for c in [*_ARRIVAL, *silver.EXPENSE_COLUMNS] if c != "cod_documento"]
-    candidates = first_by(typed, ["cod_documento"], _ARRIVAL, keep)
+    # Payloads are parsed once more here, and the stored log is read once.
+    candidates = first_by(typed, ["cod_documento"], _ARRIVAL, keep).persist()
+    held = [candidates]
 
     stored = _log(spark, out_dir, "changes", before_epoch=epoch)
     if stored is None:
@@ -81,7 +83,8 @@ def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
             *[F.col(c).alias(f"_c_{c}") for c in silver.EXPENSE_COLUMNS if c != "cod_documento"])
         joined = candidates.join(cur, candidates["cod_documento"].eqNullSafe(cur["_c_cod"]), "left")
         better = F.col("_c_arr").isNull() | (F.struct(*_ARRIVAL) < F.col("_c_arr"))
-        joined = joined.where(better)
+        joined = joined.where(better).persist()
+        held.append(joined)
         winners = joined.select(*candidates.columns)
         displaced = joined.where(F.col("_c_arr").isNotNull()).select(
             *[F.col(f"_c_{c}").alias(c) for c in silver.EXPENSE_COLUMNS if c != "cod_documento"])
@@ -98,6 +101,8 @@ def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
     ).write.mode("overwrite").parquet(_epoch_path(out_dir, "totals", epoch))
     plus_s.groupBy("cnpj").agg(F.sum("d_n").alias("d_n")).write.mode("overwrite").parquet(
         _epoch_path(out_dir, "suppliers", epoch))
+    for df in held:
+        df.unpersist()
 
 
 def process_registry_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
@@ -107,6 +112,20 @@ def process_registry_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
     companies.write.mode("overwrite").parquet(_epoch_path(out_dir, "registry", epoch))
 
 
+def publish_worklist(spark: SparkSession, out_dir: str) -> None:
+    """Replaces the ``worklist`` table under the job folder by the current work list."""
+    sinks.overwrite(current_worklist(spark, out_dir), sinks.table_path(out_dir, "worklist"))
+
+
+def _handler(process, out_dir: str, publish: bool):
+    def handle(batch: DataFrame, epoch: int) -> None:
+        process(batch, epoch, out_dir)
+        if publish:
+            publish_worklist(batch.sparkSession, out_dir)
+
+    return handle
+
+
 def _stream(spark: SparkSession, source: str, schema, checkpoint: str, handler, max_files: int | None):
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -128,21 +147,27 @@ def _stream(spark: SparkSession, source: str, schema, checkpoint: str, handler,
     return query
 
 
-def run_expense_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None):
+def run_expense_stream(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None, publish: bool = False
+):
     """Processes every expense landing file not yet committed, then stops.
 
+    With ``publish``, the registry work list is stored after every batch.
+
     ``source`` is the landing folder (or file pattern) of expense pages.
     """
     schema = spark.read.parquet(source).schema
     return _stream(spark, source, schema, os.path.join(out_dir, "_checkpoints", "expenses"),
-                   lambda df, epoch: process_expense_batch(df, epoch, out_dir), max_files_per_batch)
+                   _handler(process_expense_batch, out_dir, publish), max_files_per_batch)
 
 
-def run_registry_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None):
+def run_registry_stream(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None, publish: bool = False
+):
     """Processes every registry landing file not yet committed, then stops."""
     schema = spark.read.parquet(source).schema
     return _stream(spark, source, schema, os.path.join(out_dir, "_checkpoints", "registry"),
-                   lambda df, epoch: process_registry_batch(df, epoch, out_dir), max_files_per_batch)
+                   _handler(process_registry_batch, out_dir, publish), max_files_per_batch)
 
 
 def current_expenses(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -165,6 +190,8 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_worklist(spark: SparkSession, out_dir: str) -> DataFrame:
     """Company suppliers seen so far that no accepted registry file covers yet."""
     sups = _log(spark, out_dir, "suppliers")
+    if sups is None:
+        return spark.createDataFrame([], "cnpj string")
     active = sups.groupBy("cnpj").agg(F.sum("d_n").alias("n")).where(F.col("n") > 0).select("cnpj")
     registry = _log(spark, out_dir, "registry")
     if registry is None:
