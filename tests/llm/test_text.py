@@ -78,6 +78,15 @@ def test_licenses(spark):
     assert (last.base_labels, last.n_base, last.first_word, last.last_word) == ("cc-by,mit", 2, 0, 4)
 
 
+def test_reworded_notice_is_found_wherever_it_starts(spark):
+    words = licenses.NOTICES["gpl"].split()
+    reworded = ["other" if w in ("GNU", "General", "terms", "published") else w for w in words]
+    notice = " ".join(reworded[:20] + [f"inserted{i}" for i in range(10)] + reworded[20:])
+    texts = [" ".join([f"before{i}" for i in range(n)] + [notice, "after " * 90]) for n in range(2 * len(words) + 1)]
+    rows = licenses.scan(documents(spark, texts)).collect()
+    assert {(r.labels, r.score) for r in rows} == {("gpl", 28 / 32)} and len(rows) == len(texts)
+
+
 def test_tokens_equal_the_library(spark, monkeypatch):
     monkeypatch.setattr(bpe, "PIECE", 700)
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

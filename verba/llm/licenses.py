@@ -1,14 +1,16 @@
 """License notices in documents: short phrases, and notices that were reworded.
 
 Phrases are looked up word by word. Longer notices are found by an exact
-set-similarity join of templates and text blocks: a block matches when it holds
-at least ``CONTAINMENT`` of the template's different words. Blocks are windows of
-twice the template's size that overlap by half, over the whole text.
+set-similarity join of templates and text windows: a window matches when it holds
+at least ``CONTAINMENT`` of the template's different words. Windows start at every
+word and are twice as long as the template, so as many words may be inserted as it
+has. They are counted only inside blocks that hold enough of the template's words;
+blocks overlap so far that every window lies wholly in one.
 
 The template's words are ordered by how many documents hold them, the rarest
 first. A match must then hold one of the first few (prefix filter), leave enough
 words after the first one it holds (positional filter) and hold enough of them in
-all (length filter). No matching block is lost; the rest are never formed.
+all (length filter). No matching window is lost; the rest are never formed.
 
 A null text is an empty one without words. Repeated rows give equal rows.
 """
@@ -63,8 +65,8 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), "")
 
 
-def _word_set(notice: str) -> list[str]:
-    return list(dict.fromkeys(w for w in re.split(GAP, notice.lower()) if w))
+def _notice_words(notice: str) -> list[str]:
+    return [w for w in re.split(GAP, notice.lower()) if w]
 
 
 def rarest_first(docs: DataFrame, notices: dict[str, str]) -> dict[str, list[str]]:
@@ -72,24 +74,34 @@ def rarest_first(docs: DataFrame, notices: dict[str, str]) -> dict[str, list[str
 
     Only counts of the notices' own words come back, however large the corpus.
     """
-    vocabulary = sorted({w for notice in notices.values() for w in _word_set(notice)})
+    vocabulary = sorted({w for notice in notices.values() for w in _notice_words(notice)})
     held = F.array_intersect(words_of(whole_text()), F.array(*map(F.lit, vocabulary)))
     rows = docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()
     seen = {row["word"]: row["count"] for row in rows}
     return {
-        label: sorted(_word_set(notice), key=lambda w: (seen.get(w, 0), w)) for label, notice in notices.items()
+        label: sorted(set(_notice_words(notice)), key=lambda w: (seen.get(w, 0), w))
+        for label, notice in notices.items()
     }
 
 
-def _containment(words: Column, notice: list[str]) -> Column:
-    """The largest share of the notice's words that one block holds; 0 below the threshold."""
+def _containment(words: Column, notice: list[str], window: int) -> Column:
+    """The largest share of the notice's words that one window holds; 0 below the threshold."""
     size = len(notice)
     need = math.ceil(CONTAINMENT * size)
     wanted = F.array(*map(F.lit, notice))
-    blocks = F.sequence(F.lit(0), F.floor((F.size(words) - 1) / size).cast("int"))
+
+    def held_from(start: Column, length: int) -> Column:
+        return F.size(F.array_intersect(F.slice(words, start + 1, F.lit(length)), wanted))
+
+    # A block holds the windows that start at its first ``window`` words.
+    blocks = F.filter(
+        F.sequence(F.lit(0), F.floor((F.size(words) - 1) / window).cast("int")),
+        lambda k: held_from(k * window, 2 * window - 1) >= need,
+    )
+    in_block = F.sequence(F.lit(0), F.lit(window - 1))
     best = F.array_max(
         F.transform(
-            blocks, lambda k: F.size(F.array_intersect(F.slice(words, k * size + 1, F.lit(2 * size)), wanted))
+            blocks, lambda k: F.array_max(F.transform(in_block, lambda i: held_from(k * window + i, window)))
         )
     )
 
@@ -138,9 +150,11 @@ def _phrase_places(words: Column) -> Column:
 def scan(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """Each document's id with the licenses its text names or quotes.
 
-    ``score`` is 1 for a phrase, else the best share of a notice found in one block.
+    ``score`` is 1 for a phrase, else the best share of a notice found in one window.
     """
-    order = rarest_first(docs, NOTICES if notices is None else notices)
+    notices = NOTICES if notices is None else notices
+    order = rarest_first(docs, notices)
+    windows = {label: 2 * len(_notice_words(notice)) for label, notice in notices.items()}
     prefix = sorted({w for ws in order.values() for w in ws[: len(ws) - math.ceil(CONTAINMENT * len(ws)) + 1]})
     no_places = "struct<n:bigint,first:bigint,last:bigint,labels:array<string>>"
     none = F.struct(F.lit(0), F.lit(None), F.lit(None), F.array()).cast(no_places)
@@ -148,7 +162,10 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
 
     def matches(words: Column) -> Column:
         each = F.array(
-            *(F.struct(_containment(words, ws).alias("share"), F.lit(label).alias("label")) for label, ws in order.items())
+            *(
+                F.struct(_containment(words, ws, windows[label]).alias("share"), F.lit(label).alias("label"))
+                for label, ws in order.items()
+            )
         )
         return F.filter(each, lambda m: m["share"] > 0)
 
