@@ -19,8 +19,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies."""
-    return near_copies.one_of_each(docs)
+    """One document of each group of near-copies, which share four fifths of their five-word shingles."""
+    return near_copies.one_of_each(docs, near_copies.Likeness(words=5, percent=80))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from verba.llm import bpe, chat, language, licenses, mixing, near_copies, quality, revisits, secrets, top_vectors
 
 TEXT = "doc_id long, text string, source string, lang string"
@@ -32,7 +33,8 @@ def test_quality_counts(spark):
     assert rows[0].n_words == 0 and len(rows) == len(ODD) + 1
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
+def test_near_copies_equal_brute_force(spark, length, percent):
     random = np.random.default_rng(3)
     base = [f"w{i}" for i in random.integers(0, 500, 200)]
     texts = list(ODD)
@@ -44,18 +46,26 @@ def test_near_copies_equal_brute_force(spark):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set())
     label = list(range(len(texts)))
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
-            if x and y and 100 * len(x & y) >= 90 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if k == old else k for k in label]
-    got = near_copies.components(documents(spark, texts)).collect()
+    alike = near_copies.Likeness(length, percent)
+    got = near_copies.components(documents(spark, texts), alike).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
         i: (len(s), label[i]) for i, s in enumerate(sets)
     }
-    assert near_copies.one_of_each(documents(spark, texts)).count() == len(set(label))
+    assert near_copies.one_of_each(documents(spark, texts), alike).count() == len(set(label))
+
+
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    words = [f"w{i}" for i in range(500)]
+    changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), "another text"])
+    assert corpus_pipeline.drop_copies(spark, docs, "").count() == 2
 
 
 def test_secrets_and_links(spark):

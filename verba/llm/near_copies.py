@@ -1,8 +1,10 @@
 """Near-copies by an exact Jaccard join of the documents' word shingles.
 
-A document's set holds its different three-word shingles (lower-cased A-Z).
-Two documents link when their sets' Jaccard similarity is at least 0.9, and
-linked documents, directly or through others, form a component.
+A document's set holds its different shingles of a few words (lower-cased A-Z).
+Two documents link when their sets' Jaccard similarity reaches a threshold, and
+linked documents, directly or through others, form a component. ``Likeness`` holds
+the shingles' length and the threshold: three words and 0.9 unless the caller
+chooses others.
 
 Equal sets are joined once. Two similar sets share one of their rarest shingles
 (prefix filter), so the sets meet in index lists, one for each such shingle. Two
@@ -25,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -40,8 +43,6 @@ from verba.operators.components import connected_components
 from verba.operators.materialize import materialize
 from verba.operators.sizing import broadcast_if_small
 
-SHINGLE_WORDS = 3
-
 #: Buckets in which shingle frequencies are counted; the order they give needs no exact counts.
 BUCKET_BITS = 18
 #: Shingles that one task joins.
@@ -49,16 +50,41 @@ TASK_SHINGLES = 3_000_000
 #: Members of an index list that are skipped or probed together.
 BLOCK = 64
 
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """When two documents link: words in a shingle, and the least Jaccard similarity in hundredths."""
+
+    words: int = 3
+    percent: int = 90
+
+    def __post_init__(self) -> None:
+        if self.words < 1 or not 1 <= self.percent <= 100:
+            raise ValueError(f"shingles need a word and a similarity of 1 to 100 hundredths: {self}")
+
+    def linked(self, common: np.ndarray, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
+        """Whether the similarity is reached, in whole numbers."""
+        return (100 + self.percent) * common >= self.percent * (size + other)
 
+    def least_common(self, size: int) -> int:
+        """How many shingles a set of this size shares with a linked one at least."""
+        return -(-self.percent * size // 100)
 
-def linked(common: np.ndarray, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
-    """Whether the Jaccard similarity is at least 0.9, in whole numbers."""
-    return 19 * common >= 9 * (size + other)
+    def sure_shared(self, size: int) -> int:
+        """Of its rarest shingles, how many a set of this size shares with a linked one at least."""
+        return min(self.least_common(size), max(1, (100 - self.percent) * size // 200, min(8, size // 2)))
 
+    def prefix(self, size: int) -> int:
+        """How many of its rarest shingles hold those that are surely shared."""
+        # A set of n shingles lacks at most n - least_common(n) of them in a linked set: it shares one of any
+        # that many + 1, and k of any that many + k.
+        return size - self.least_common(size) + self.sure_shared(size)
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of the texts, and where each text's begin (with the end)."""
+
+def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of ``length`` words, and where each text's begin (with the end)."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     coded = lists.flatten().dictionary_encode()
     filled = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -69,46 +95,41 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, owner = known[codes][real], owner[real]
     counts = np.bincount(owner, minlength=len(texts))
     starts = np.concatenate([[0], np.cumsum(counts)])
-    # A text of one or two words has one shingle, which starts at its first word.
-    begins = np.ones(len(words), bool)
-    begins[-2:] = False
-    begins[:-2] = owner[:-2] == owner[2:]
-    short = starts[:-1][(counts > 0) & (counts < SHINGLE_WORDS)]
+    # A text with fewer words than a shingle has one shingle, which starts at its first word.
+    begins = np.zeros(len(words), bool)
+    full = max(0, len(words) - length + 1)
+    begins[:full] = owner[:full] == owner[length - 1 :]
+    short = starts[:-1][(counts > 0) & (counts < length)]
     begins[short] = True
     at = np.flatnonzero(begins)
     found = np.zeros(len(at), np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    for k in range(length):
         there = np.minimum(at + k, len(words) - 1)
         inside = (at + k < len(words)) & (owner[there] == owner[at])
-        found += np.where(inside, words[there] + np.uint64(1), np.uint64(0)) * factor
+        found = found * _FACTORS[0] + np.where(inside, words[there] + np.uint64(1), np.uint64(0))
     found ^= found >> np.uint64(29)
     found *= _FACTORS[1]
     found ^= found >> np.uint64(32)
     return found, np.concatenate([[0], np.cumsum(np.bincount(owner[at], minlength=len(texts)))])
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     """Each text's different shingle hashes in ascending order."""
-    found, starts = shingles(texts)
+    found, starts = shingles(texts, length)
     return [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
-def sure_shared(size: int) -> int:
-    """Of its rarest shingles, how many a set of this size shares with a linked one at least."""
-    return max(1, size // 20, min(8, size // 2))
-
-
 def set_key(values: np.ndarray) -> bytes:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
 
 
-def shingle_frequencies(docs: DataFrame) -> np.ndarray:
+def shingle_frequencies(docs: DataFrame, length: int) -> np.ndarray:
     """How often the corpus has shingles of each bucket; of one size for any corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in text_slices(batches):
-            found, _ = shingles(batch["text"])
+            found, _ = shingles(batch["text"], length)
             total += np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
@@ -120,22 +141,19 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
+def signatures(docs: DataFrame, frequency: np.ndarray, alike: Likeness) -> DataFrame:
     """Per document its set's size, key and rarest shingles, of which similar sets share one."""
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = shared.value
         for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"])
+            sets = shingle_sets(batch["text"], alike.words)
             sizes = np.array([len(s) for s in sets], np.int64)
             prefixes = []
             for values in sets:
-                # Of n shingles, a set at similarity 0.9 shares at least 9n/10: one of any n/10 + 1, and
-                # k of any n/10 + k.
-                most = len(values) - -(-9 * len(values) // 10) + sure_shared(len(values)) if len(values) else 0
                 order = np.lexsort((values, often[(values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))
-                prefixes.append(values[order[:most]].view(np.int64))
+                prefixes.append(values[order[: alike.prefix(len(values))]].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -153,7 +171,7 @@ def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     )
 
 
-def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
+def similar_groups(sets: list[np.ndarray], positions: np.ndarray, alike: Likeness) -> np.ndarray:
     """The component of each set among the members of one task.
 
     ``positions`` are the places of the list's shingle in the sets' order by rarity,
@@ -188,7 +206,7 @@ def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
         upto = x // BLOCK + 1
         before = np.minimum(last[:upto], positions[x])
         after = np.minimum(largest[:upto] - first[:upto], sizes[x] - positions[x])
-        open_blocks = np.flatnonzero(linked(before + after, sizes[x], sizes[edges[:upto]]))
+        open_blocks = np.flatnonzero(alike.linked(before + after, sizes[x], sizes[edges[:upto]]))
         near = np.concatenate([np.arange(edges[b], min(edges[b] + BLOCK, x)) for b in open_blocks] or [[]]).astype(int)
         near = near[group[near] != group[x]]
         if not len(near):
@@ -200,7 +218,7 @@ def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
         else:
             common = held(tokens[x])
             base, overlaps = x, common
-        links = near[linked(common[near], sizes[x], sizes[near])]
+        links = near[alike.linked(common[near], sizes[x], sizes[near])]
         if len(links):
             joined = np.isin(group, group[links])
             group[joined] = group[x]
@@ -209,14 +227,14 @@ def similar_groups(sets: list[np.ndarray], positions: np.ndarray) -> np.ndarray:
     return found
 
 
-def shared_shingles(classes: DataFrame) -> DataFrame:
+def shared_shingles(classes: DataFrame, alike: Likeness) -> DataFrame:
     """The index lists' entries: ``set_key, n_shingles, pos, token, band``.
 
     Lists hold sets of about one size. A set stays only if enough of its rarest
     shingles are shared there, which chance alone rarely brings about.
     """
-    # Sizes of linked sets differ by a tenth at most, so they meet in one of two bands.
-    band = F.floor(F.log("n_shingles") / math.log(1.12)).cast("int")
+    # A band spans a little more than the sizes of two linked sets can differ by, so they meet in one of two.
+    band = F.floor(F.log("n_shingles") / math.log(100.8 / alike.percent)).cast("int")
     members = F.count("*").over(W.partitionBy("token", "band"))
     entries = (
         classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
@@ -227,8 +245,14 @@ def shared_shingles(classes: DataFrame) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    smallest = F.floor(9 * F.col("n_shingles") / 10)
-    enough = F.greatest(F.lit(1), F.floor(smallest / 20), F.least(F.lit(8), F.floor(smallest / 2)))
+    # What the smallest set that may link surely shares; ``Likeness.sure_shared`` as a column.
+    smallest = F.floor(alike.percent * F.col("n_shingles") / 100)
+    enough = F.least(
+        F.ceil(alike.percent * smallest / 100),
+        F.greatest(
+            F.lit(1), F.floor((100 - alike.percent) * smallest / 200), F.least(F.lit(8), F.floor(smallest / 2))
+        ),
+    )
     return materialize(
         entries.withColumn("shared", F.count("*").over(W.partitionBy("set_key", "band")))
         .where(F.col("shared") >= enough)
@@ -287,13 +311,13 @@ def join_tasks(entries: DataFrame) -> DataFrame:
     return materialize(together.unionByName(apart), "join-tasks")
 
 
-def _join_lists(members: DataFrame) -> DataFrame:
+def _join_lists(members: DataFrame, alike: Likeness) -> DataFrame:
     """The groups of similar sets in each task's part of a list: ``node`` (a set), ``label``."""
 
     def join(table: pa.Table) -> pa.Table:
         keys = table["set_key"].combine_chunks()
         sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"].combine_chunks()]
-        group = similar_groups(sets, table["pos"].to_numpy())
+        group = similar_groups(sets, table["pos"].to_numpy(), alike)
         linked_sets = np.flatnonzero(np.bincount(group, minlength=len(sets))[group] > 1)
         task = f"{table['task'][0]}:{table['low'][0]}:{table['high'][0]}"
         labels = pa.array([f"{task}:{g}" for g in group[linked_sets]], pa.string())
@@ -302,13 +326,13 @@ def _join_lists(members: DataFrame) -> DataFrame:
     return members.groupBy("task", "low", "high").applyInArrow(join, "node binary, label string")
 
 
-def components(docs: DataFrame) -> DataFrame:
+def components(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, text_key, representative``.
 
     ``component_id`` is the smallest id in the document's component; ``representative``
     marks one text of each component (all rows with that id and text).
     """
-    signed = materialize(signatures(docs, shingle_frequencies(docs)), "signatures")
+    signed = materialize(signatures(docs, shingle_frequencies(docs, alike.words), alike), "signatures")
     classes = materialize(
         signed.where("n_shingles > 0")
         .groupBy("set_key")
@@ -320,7 +344,7 @@ def components(docs: DataFrame) -> DataFrame:
         ),
         "shingle-sets",
     )
-    places = join_tasks(shared_shingles(classes))
+    places = join_tasks(shared_shingles(classes, alike))
     listed = places.select("set_key").distinct()
     sources = classes.join(listed, "set_key", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
     chosen = docs.select("doc_id", "text").join(
@@ -329,14 +353,14 @@ def components(docs: DataFrame) -> DataFrame:
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = [s for s in shingle_sets(batch["text"]) if len(s)]
+            sets = [s for s in shingle_sets(batch["text"], alike.words) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["set_key", "shingles"],
             )
 
     sets = chosen.select("text").mapInArrow(whole_sets, "set_key binary, shingles binary")
-    links = materialize(_join_lists(places.join(sets, "set_key")), "similar-sets")
+    links = materialize(_join_lists(places.join(sets, "set_key"), alike), "similar-sets")
     grouped = connected_components(links.select("node"), links)
     found = classes.join(grouped, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", "first", F.coalesce("component", "set_key").alias("component")
@@ -354,10 +378,10 @@ def components(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     """One document of each component, with all its columns."""
     kept = (
-        components(docs)
+        components(docs, alike)
         .where("representative")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.count("*").alias("_rows"))
