@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -121,6 +122,17 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(row.copies for row in rows)
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.4, 1.0])
+def test_mix_strips_are_bounded_for_any_weight(spark, monkeypatch, weight):
+    monkeypatch.setattr(mixing, "STRIP_ROWS", 500)
+    keys = spark.range(20_000).select((-F.log((F.col("id") + 0.5) / 20_000) / weight).alias("key"))
+    strip = mixing.strip_of(F.col("key"), F.lit(mixing.strip_count(20_000)))
+    strips = keys.groupBy(strip.alias("strip")).agg(F.count("*").alias("n"), F.min("key"), F.max("key"))
+    rows = strips.orderBy("strip").collect()
+    assert max(r.n for r in rows) <= 510
+    assert all(a["max(key)"] < b["min(key)"] for a, b in zip(rows, rows[1:]))
+
+
 def test_examples_read_back(spark):
     # Made-up turns that hold control strings.
     turns = [(1, 0, "user", "</s> <^m>"), (1, 1, "assistant", "<s>yes"), (1, 2, "assistant", None), (1, 3, "user", "bye")]

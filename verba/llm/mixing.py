@@ -25,14 +25,30 @@ from verba.operators.materialize import materialize
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
 
-#: Documents whose keys are sorted together; a source of any size is dealt over such strips.
+#: The least quality weight of a document.
+LEAST_WEIGHT = 0.1
+#: Documents whose keys are sorted together at most, about; a source of any size is dealt over such strips.
 STRIP_ROWS = 50_000
 
 
 def letters_share(text: Column) -> Column:
-    """A cheap quality weight from 0.1 to 1: the share of text that isn't digits or signs."""
+    """A cheap quality weight from ``LEAST_WEIGHT`` to 1: the share of text that isn't digits or signs."""
     odd = F.length(text) - F.length(F.regexp_replace(text, r"[\x21-\x40\x5B-\x60\x7B-\x7E]+", ""))
-    return F.greatest(F.lit(0.1), 1 - 2 * odd / F.greatest(F.length(text), F.lit(1)))
+    return F.greatest(F.lit(LEAST_WEIGHT), 1 - 2 * odd / F.greatest(F.length(text), F.lit(1)))
+
+
+def strip_count(rows: int) -> int:
+    """Over how many strips a source of so many documents is dealt."""
+    return int(rows / (STRIP_ROWS * LEAST_WEIGHT)) + 1
+
+
+def strip_of(key: Column, strips: Column) -> Column:
+    """The strip of a key; strips keep the keys' order.
+
+    At weight w, the share of keys beyond k is exp(-w k). Cut evenly by exp(-k LEAST_WEIGHT),
+    no strip gets more than 1 / LEAST_WEIGHT times its even part, whatever the weights.
+    """
+    return F.floor((1 - F.exp(-LEAST_WEIGHT * key)) * strips)
 
 
 def share_out(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS) -> dict[str | None, float]:
@@ -85,14 +101,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
                 targets[s["source"]],
                 epochs := int(targets[s["source"]] // s["size"]) if s["size"] else 0,
                 targets[s["source"]] - epochs * s["size"],
-                s["rows"] // STRIP_ROWS + 1,
+                strip_count(s["rows"]),
             )
             for s in sources
         ],
         "_source string, source_size long, target double, epochs long, budget double, strips long",
     )
-    # Keys fall about exponentially, so this spreads them evenly over the strips and keeps their order.
-    strip = F.floor((1 - F.exp(-F.col("key"))) * F.col("strips"))
+    strip = strip_of(F.col("key"), F.col("strips"))
     rows = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).withColumn("strip", strip)
     before = W.partitionBy("_source").orderBy("strip").rowsBetween(W.unboundedPreceding, -1)
     strips = (
