@@ -4,9 +4,9 @@ Nodes are linked through shared labels (for companies: partners of the same
 name). Each round takes, per label, the smallest component id among its nodes
 and gives it back to every node of the label. A node that hears of a smaller
 id passes it on to the node its old id belongs to, which joins both components
-at once, and a pointer-jumping step follows; so long chains take few rounds. Every round is written
-to the checkpoint folder so the lineage stays short and a lost executor
-costs one round.
+at once, and a pointer-jumping step follows; so long chains take few rounds. Every
+round is written to the checkpoint folder, so the lineage stays short and a lost
+executor costs one round; the round before is then deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verba.operators.materialize import materialize
+from verba.operators.materialize import discard, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -59,7 +59,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             .limit(1)
             .count()
         )
+        discard(comp)
         comp = jumped
         if changed == 0:
+            discard(edges)
             return comp
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
