@@ -34,8 +34,9 @@ def test_quality_counts(spark):
     assert rows[0].n_words == 0 and len(rows) == len(ODD) + 1
 
 
-@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
-def test_near_copies_equal_brute_force(spark, length, percent):
+@pytest.mark.parametrize(("length", "percent", "task"), [(3, 90, 2_000_000), (5, 80, 2_000_000), (3, 90, 5000)])
+def test_near_copies_equal_brute_force(spark, monkeypatch, length, percent, task):
+    monkeypatch.setattr(near_copies, "TASK_SHINGLES", task)
     random = np.random.default_rng(3)
     base = [f"w{i}" for i in random.integers(0, 500, 200)]
     texts = list(ODD)
@@ -48,20 +49,31 @@ def test_near_copies_equal_brute_force(spark, length, percent):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set())
-    label = list(range(len(texts)))
+    label, links = list(range(len(texts))), Counter()
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
             if x and y and 100 * len(x & y) >= percent * len(x | y):
+                links.update([i, j])
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if k == old else k for k in label]
     alike = near_copies.Likeness(length, percent)
     got = near_copies.components(documents(spark, texts), alike).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
-        i: (len(s), label[i]) for i, s in enumerate(sets)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == {
+        i: (len(s), label[i], links[i]) for i, s in enumerate(sets)
     }
     assert near_copies.one_of_each(documents(spark, texts), alike).count() == len(set(label))
 
 
+def test_near_copies_keep_clashing_columns(spark):
+    names = ["_id", "_key", "text_key", "set_key", "rows", "doc"]
+    docs = documents(spark, ["one two three four", "one two three four", None]).withColumns(
+        {name: F.lit(name) for name in names}
+    )
+    kept = near_copies.one_of_each(docs.unionByName(docs))
+    assert kept.columns == docs.columns and kept.count() == 2
+    assert near_copies.one_of_each(docs.where("false")).count() == 0
+
+
 def test_pipeline_drops_copies_with_scattered_changes(spark):
     words = [f"w{i}" for i in range(500)]
     changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]

@@ -6,26 +6,32 @@ linked documents, directly or through others, form a component. ``Likeness`` hol
 the shingles' length and the threshold: three words and 0.9 unless the caller
 chooses others.
 
-Equal sets are joined once. Two similar sets share one of their rarest shingles
-(prefix filter), so the sets meet in index lists, one for each such shingle. Two
-relations between sets keep the lists cheap:
+**Who may link.** Hashes deal a set's shingles into segments, more than two linked
+sets can have differences. So they agree in at least one whole segment, and sets
+that agree in none are never compared. A segment holds several shingles: texts that
+share a phrase or a passage rarely agree in one, however large the corpus.
 
-* Lists with the same members are joined once, and inside a list whole blocks
-  are skipped where sizes and positions rule a link out.
+**Who links.** Sets that may link, directly or through others, are joined in one
+task, from their texts. Two relations between sets keep that cheap:
+
+* Each shingle has an index list of the sets that hold it, by its position in their
+  order of rarity. The block of a list whose positions leave too few shingles to
+  share is skipped.
 * A set's overlaps with all others are derived from those of a similar set that
   is already done, by the few shingles in which the two differ.
 
-A list reports its links as groups, not as pairs. A list too large for one task
-is cut into parts, and each two parts meet in a task of their own.
+Where that is too much for one task, the sets are dealt into parts, and each two
+parts meet in a task of their own. Links are counted, not listed.
 
 Shingles are compared by 64-bit hashes. Documents without words are linked with
-nothing. Null ids count as ids; equal rows are copies of each other.
+nothing. Null ids count as ids; equal rows are copies of each other. Without
+documents the result is empty. Further columns, whatever their names, are kept by
+``one_of_each`` and otherwise ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,22 +39,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from verba.llm.batches import text_slices
-from verba.llm.expressions import whole_text
 from verba.operators.components import connected_components
-from verba.operators.materialize import materialize
+from verba.operators.materialize import discard, materialize
 from verba.operators.sizing import broadcast_if_small
 
-#: Buckets in which shingle frequencies are counted; the order they give needs no exact counts.
-BUCKET_BITS = 18
-#: Shingles that one task joins.
-TASK_SHINGLES = 3_000_000
-#: Members of an index list that are skipped or probed together.
-BLOCK = 64
+#: Shingles that one task joins; each set counts for a hundred more.
+TASK_SHINGLES = 2_000_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -64,23 +65,13 @@ class Likeness:
         if self.words < 1 or not 1 <= self.percent <= 100:
             raise ValueError(f"shingles need a word and a similarity of 1 to 100 hundredths: {self}")
 
-    def linked(self, common: np.ndarray, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
+    def linked(self, common: np.ndarray, size: int, other: np.ndarray) -> np.ndarray:
         """Whether the similarity is reached, in whole numbers."""
         return (100 + self.percent) * common >= self.percent * (size + other)
 
-    def least_common(self, size: int) -> int:
-        """How many shingles a set of this size shares with a linked one at least."""
-        return -(-self.percent * size // 100)
-
-    def sure_shared(self, size: int) -> int:
-        """Of its rarest shingles, how many a set of this size shares with a linked one at least."""
-        return min(self.least_common(size), max(1, (100 - self.percent) * size // 200, min(8, size // 2)))
-
-    def prefix(self, size: int) -> int:
-        """How many of its rarest shingles hold those that are surely shared."""
-        # A set of n shingles lacks at most n - least_common(n) of them in a linked set: it shares one of any
-        # that many + 1, and k of any that many + k.
-        return size - self.least_common(size) + self.sure_shared(size)
+    def differences(self, sizes: np.ndarray | int) -> np.ndarray | int:
+        """How many shingles are in only one of two linked sets at most, by the sum of their sizes."""
+        return (100 - self.percent) * sizes // (100 + self.percent)
 
 
 def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +98,7 @@ def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
         there = np.minimum(at + k, len(words) - 1)
         inside = (at + k < len(words)) & (owner[there] == owner[at])
         found = found * _FACTORS[0] + np.where(inside, words[there] + np.uint64(1), np.uint64(0))
-    found ^= found >> np.uint64(29)
-    found *= _FACTORS[1]
-    found ^= found >> np.uint64(32)
-    return found, np.concatenate([[0], np.cumsum(np.bincount(owner[at], minlength=len(texts)))])
+    return _mixed(found), np.concatenate([[0], np.cumsum(np.bincount(owner[at], minlength=len(texts)))])
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -119,260 +107,299 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
-def set_key(values: np.ndarray) -> bytes:
-    return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(29))) * _FACTORS[1]
+    return values ^ (values >> np.uint64(32))
 
-def shingle_frequencies(docs: DataFrame, length: int) -> np.ndarray:
-    """How often the corpus has shingles of each bucket; of one size for any corpus."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in text_slices(batches):
-            found, _ = shingles(batch["text"], length)
-            total += np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+def set_key(values: np.ndarray) -> bytes:
+    return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
-    table = np.zeros(1 << BUCKET_BITS, np.int64)
-    table[found["bucket"]] = found["n"]
-    return table
 
+def segments(sets: list[np.ndarray], alike: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of whole segments of the sets, and the set that each belongs to.
 
-def signatures(docs: DataFrame, frequency: np.ndarray, alike: Likeness) -> DataFrame:
-    """Per document its set's size, key and rarest shingles, of which similar sets share one."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequency)
+    Two linked sets have one in common. Sizes fall into bands, each from a power of two
+    to the next, with a number of segments of its own. A set also takes part in the next
+    band if it may link with a set there.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    band = np.frexp(sizes)[1].astype(np.int64)
+    largest = 100 * sizes // alike.percent
+    keys, owners = [], []
+    for up in (0, 1):
+        top = 1 << (band + up)
+        joins = (sizes > 0) & (largest >= top >> 1)
+        wanted = alike.differences(sizes + np.minimum(largest, top - 1)) + 1
+        parts = alike.differences(2 * top) * 11 // 10 + 2
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        taken = joins[owner]
+        owner, held = owner[taken], values[taken]
+        if not len(held):
+            continue
+        # The values ascend, so each segment is a run of them.
+        part = ((held >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        begins = np.flatnonzero(np.diff(part, prepend=part[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
+        label = part + (top[owner].astype(np.uint64) << np.uint64(24))
+        whole = _mixed(np.add.reduceat(_mixed(held), begins) + label[begins] * _FACTORS[0])
+        filled = np.bincount(owner[begins], minlength=len(sets))
+        place = np.arange(len(begins)) - (np.cumsum(filled) - filled)[owner[begins]]
+        first = place < wanted[owner[begins]]
+        keys.append(whole[first])
+        owners.append(owner[begins][first])
+        # Sets with too few filled segments could agree in empty ones alone. Then both have too few, and they
+        # share one of their smallest shingles.
+        place = np.arange(len(held)) - np.searchsorted(owner, owner)
+        single = (filled < wanted)[owner] & (place < wanted[owner])
+        keys.append(_mixed(held[single] + (top[owner[single]].astype(np.uint64)) * _FACTORS[0]))
+        owners.append(owner[single])
+    none = np.zeros(0, np.int64)
+    return np.concatenate([*keys, none.astype(np.uint64)]).view(np.int64), np.concatenate([*owners, none])
+
+
+def _lists(owners: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
+    """One list of values for each of n owners."""
+    order = np.argsort(owners, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=n))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order], pa.int64()))
+
+
+def signatures(docs: DataFrame, alike: Likeness) -> DataFrame:
+    """Per document its set's size and key, and what shows which other sets it may link with.
+
+    ``set_id`` is a short form of the key. Where texts read together agree in a segment,
+    only the first keeps it in ``segments``; the others name that one in ``near``. So a
+    segment that very many texts share is sent on few times.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = shared.value
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], alike.words)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            prefixes = []
-            for values in sets:
-                order = np.lexsort((values, often[(values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))
-                prefixes.append(values[order[: alike.prefix(len(values))]].view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+            n = len(sets)
+            keys = [set_key(s) if len(s) else None for s in sets]
+            ids = np.array([int.from_bytes((k or b"")[:8], "little", signed=True) for k in keys], np.int64)
+            found, owner = segments(sets, alike)
+            _, first, same = np.unique(found, return_index=True, return_inverse=True)
+            kept = first[same] == np.arange(len(found))
+            pairs = np.unique(np.stack([owner[~kept], ids[owner[first[same]]][~kept]], axis=1), axis=0)
+            pairs = pairs[pairs[:, 1] != ids[pairs[:, 0]]]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     batch["text_key"],
-                    pa.array(sizes),
-                    pa.array([set_key(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(keys, pa.binary()),
+                    pa.array(ids),
+                    _lists(owner[kept], found[kept], n),
+                    _lists(pairs[:, 0], pairs[:, 1], n),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_key", "prefix"],
+                ["doc_id", "text_key", "n_shingles", "set_key", "set_id", "segments", "near"],
             )
 
-    return docs.select("doc_id", "text", F.md5(whole_text()).alias("text_key")).mapInArrow(
-        sign, "doc_id long, text_key string, n_shingles long, set_key binary, prefix array<long>"
+    return docs.select("doc_id", "text", _text_key("text").alias("text_key")).mapInArrow(
+        sign,
+        "doc_id long, text_key string, n_shingles long, set_key binary, set_id long,"
+        " segments array<long>, near array<long>",
     )
 
 
-def similar_groups(sets: list[np.ndarray], positions: np.ndarray, alike: Likeness) -> np.ndarray:
-    """The component of each set among the members of one task.
+def _text_key(text: str) -> Column:
+    return F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
-    ``positions`` are the places of the list's shingle in the sets' order by rarity,
-    or 0 where the task joins several lists, which leaves the sizes to skip by.
+
+def linkable_groups(signed: DataFrame) -> DataFrame:
+    """Sets that may link, directly or through others: ``node`` (a set's id), ``component``."""
+    same = W.partitionBy("segment")
+    apart = (
+        signed.select("set_id", F.explode("segments").alias("segment"))
+        .select("set_id", F.min("set_id").over(same).alias("label"), F.max("set_id").over(same).alias("last"))
+        .where("label != last")
+        .select(F.col("set_id").alias("node"), "label")
+    )
+    together = signed.select("set_id", F.explode("near").alias("label")).select(
+        F.explode(F.array("set_id", "label")).alias("node"), "label"
+    )
+    edges = materialize(apart.unionByName(together).distinct(), "linkable-sets")
+    groups = connected_components(edges.select("node"), edges)
+    discard(edges)
+    return groups
+
+
+def similar_sets(
+    sets: list[np.ndarray], copies: np.ndarray, part: np.ndarray, across: bool, alike: Likeness
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's component among these sets, and the number of its links, each as often as the other set occurs.
+
+    ``across`` compares only sets of different parts.
     """
-    sizes = np.array([len(s) for s in sets])
-    order = np.lexsort((positions, sizes))
-    sets, sizes, positions = [sets[i] for i in order], sizes[order], positions[order]
     m = len(sets)
-    values = np.concatenate(sets)
-    different, local = np.unique(values, return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes, copies, part = sizes[order], copies[order], part[order]
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    tokens = [local[a:b] for a, b in zip(starts[:-1], starts[1:])]
-    by_token = np.argsort(local, kind="stable")
-    members = np.repeat(np.arange(m), sizes)[by_token]
-    lists = np.concatenate([[0], np.cumsum(np.bincount(local, minlength=len(different)))])
+    owner = np.repeat(np.arange(m), sizes)
+    _, shingle, often = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(often), np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+    # Sets list their shingles from the rarest on; a shingle's index list has its holders by position.
+    shingle = rarity[shingle]
+    shingle = shingle[np.lexsort((shingle, owner))]
+    position = np.arange(len(shingle)) - starts[owner]
+    listed = np.lexsort((position, shingle))
+    members = owner[listed]
+    width = int(sizes[-1]) + 1
+    places = shingle[listed] * width + position[listed]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(shingle, minlength=len(often)))])
+
+    def holders(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        lengths = ends - begins
+        return members[np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)]
 
     def held(wanted: np.ndarray) -> np.ndarray:
-        """How many of the wanted shingles each member holds."""
-        lengths = lists[wanted + 1] - lists[wanted]
-        skips = np.repeat(lists[wanted] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        return np.bincount(members[skips + np.arange(len(skips))], minlength=m)
-
-    edges = np.arange(0, m, BLOCK)
-    first, last = np.minimum.reduceat(positions, edges), np.maximum.reduceat(positions, edges)
-    largest = np.maximum.reduceat(sizes, edges)
-    group = np.arange(m)
-    base, overlaps = -1, np.zeros(m, np.int64)
-    for x in range(m):
-        # Blocks of smaller or equal sets that may still link: large enough, and the shared shingle's
-        # places leave enough shingles before and after it.
-        upto = x // BLOCK + 1
-        before = np.minimum(last[:upto], positions[x])
-        after = np.minimum(largest[:upto] - first[:upto], sizes[x] - positions[x])
-        open_blocks = np.flatnonzero(alike.linked(before + after, sizes[x], sizes[edges[:upto]]))
-        near = np.concatenate([np.arange(edges[b], min(edges[b] + BLOCK, x)) for b in open_blocks] or [[]]).astype(int)
-        near = near[group[near] != group[x]]
+        """How many of the wanted shingles each set holds."""
+        return np.bincount(holders(lists[wanted], lists[wanted + 1]), minlength=m)
+
+    group, links = np.arange(m), np.zeros(m, np.int64)
+    base, overlaps = None, np.zeros(m, np.int64)
+    for x in range(1, m):
+        mine, size = shingle[starts[x] : starts[x + 1]], sizes[x]
+        # The first shared shingle comes early in both sets, or too few are left to share.
+        early = mine[: size - -(-alike.percent * size // 100) + 1]
+        latest = size - -(-2 * alike.percent * size // (100 + alike.percent))
+        reached = np.searchsorted(places, early * width + latest, "right")
+        seen = np.zeros(m, bool)
+        seen[holders(lists[early], np.maximum(reached, lists[early]))] = True
+        near = np.flatnonzero(seen[:x])
+        near = near[100 * sizes[near] >= alike.percent * size]
+        if across:
+            near = near[part[near] != part[x]]
         if not len(near):
             continue
-        if base >= 0 and 4 * overlaps[x] >= 3 * max(sizes[x], sizes[base]):
-            lost = np.setdiff1d(tokens[base], tokens[x], assume_unique=True)
-            new = np.setdiff1d(tokens[x], tokens[base], assume_unique=True)
+        if base is not None and 4 * overlaps[x] >= 3 * max(size, len(base)):
+            lost, new = np.setdiff1d(base, mine, assume_unique=True), np.setdiff1d(mine, base, assume_unique=True)
             common = overlaps - held(lost) + held(new)
         else:
-            common = held(tokens[x])
-            base, overlaps = x, common
-        links = near[alike.linked(common[near], sizes[x], sizes[near])]
-        if len(links):
-            joined = np.isin(group, group[links])
-            group[joined] = group[x]
-    found = np.empty(m, np.int64)
-    found[order] = group
-    return found
-
-
-def shared_shingles(classes: DataFrame, alike: Likeness) -> DataFrame:
-    """The index lists' entries: ``set_key, n_shingles, pos, token, band``.
-
-    Lists hold sets of about one size. A set stays only if enough of its rarest
-    shingles are shared there, which chance alone rarely brings about.
-    """
-    # A band spans a little more than the sizes of two linked sets can differ by, so they meet in one of two.
-    band = F.floor(F.log("n_shingles") / math.log(100.8 / alike.percent)).cast("int")
-    members = F.count("*").over(W.partitionBy("token", "band"))
-    entries = (
-        classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("pos", "token"))
-        .withColumn("members", F.count("*").over(W.partitionBy("token")))
-        .where("members > 1")
-        .withColumn("band", F.explode(F.array(band, band + 1)))
-        .withColumn("members", members)
-        .where("members > 1")
-        .drop("members")
-    )
-    # What the smallest set that may link surely shares; ``Likeness.sure_shared`` as a column.
-    smallest = F.floor(alike.percent * F.col("n_shingles") / 100)
-    enough = F.least(
-        F.ceil(alike.percent * smallest / 100),
-        F.greatest(
-            F.lit(1), F.floor((100 - alike.percent) * smallest / 200), F.least(F.lit(8), F.floor(smallest / 2))
-        ),
-    )
-    return materialize(
-        entries.withColumn("shared", F.count("*").over(W.partitionBy("set_key", "band")))
-        .where(F.col("shared") >= enough)
-        .drop("shared")
-        .withColumn("members", members)
-        .where("members > 1")
-        .drop("members"),
-        "index-entries",
-    )
-
-
-def join_tasks(entries: DataFrame) -> DataFrame:
-    """Which sets each task joins: ``task, low, high, set_key, pos``.
-
-    Lists that hold each other's members are joined together, so that every set is
-    sent once. Where that is too much for one task, each list has tasks of its own.
-    """
-    # Most lists have the members of another one, such as the two copies of a text; one of these will do.
-    lists = (
-        entries.groupBy("token", "band")
-        .agg(
-            F.sum("n_shingles").alias("shingles"),
-            F.expr("bit_xor(xxhash64(set_key))").alias("who"),
-            F.expr("bit_xor(xxhash64(set_key, 7))").alias("who_else"),
-        )
-        .groupBy("shingles", "who", "who_else")
-        .agg(F.min(F.struct("token", "band")).alias("list"))
-        .select("list.*", F.ceil(2 * F.col("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
-    )
-    entries = materialize(entries.join(lists, ["token", "band"]), "different-lists")
-    edges = entries.select(F.col("set_key").alias("node"), F.xxhash64("token", "band").alias("label"))
-    group = connected_components(edges.select("node"), edges)
-    sizes = entries.select("set_key", "n_shingles").distinct().join(group, F.col("set_key") == F.col("node"))
-    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    grouped = materialize(sizes.drop("node").join(total, "component"), "list-groups")
-    small = F.col("total") <= TASK_SHINGLES
-    one = F.lit(0)
-    together = grouped.where(small).select(
-        F.hex("component").alias("task"), one.alias("low"), one.alias("high"), "set_key", one.alias("pos")
-    )
-    whole = F.col("parts") <= 2
-    part = F.when(whole, 0).otherwise(F.pmod(F.xxhash64("set_key"), "parts")).cast("int")
-    others = F.when(whole, F.array(one)).otherwise(F.sequence(one, F.col("parts") - 1))
-    apart = (
-        entries.join(grouped.where(~small).select("set_key"), "set_key", "left_semi")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
-        .select(
-            F.concat_ws(":", "token", "band").alias("task"),
-            F.least("part", "other").alias("low"),
-            F.greatest("part", "other").alias("high"),
-            "set_key",
-            "pos",
-        )
-    )
-    return materialize(together.unionByName(apart), "join-tasks")
+            common = held(mine)
+            base, overlaps = mine, common
+        linked = near[alike.linked(common[near], size, sizes[near])]
+        if len(linked):
+            links[x] += copies[linked].sum()
+            links[linked] += copies[x]
+            group[np.isin(group, group[linked])] = group[x]
+    found, counts = np.empty(m, np.int64), np.empty(m, np.int64)
+    found[order], counts[order] = group, links
+    return found, counts
 
 
-def _join_lists(members: DataFrame, alike: Likeness) -> DataFrame:
-    """The groups of similar sets in each task's part of a list: ``node`` (a set), ``label``."""
+def _joined(members: DataFrame, alike: Likeness) -> DataFrame:
+    """Linked sets of each task: ``set_key, label`` (a set of its component), ``links, split``."""
 
     def join(table: pa.Table) -> pa.Table:
-        keys = table["set_key"].combine_chunks()
-        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"].combine_chunks()]
-        group = similar_groups(sets, table["pos"].to_numpy(), alike)
-        linked_sets = np.flatnonzero(np.bincount(group, minlength=len(sets))[group] > 1)
-        task = f"{table['task'][0]}:{table['low'][0]}:{table['high'][0]}"
-        labels = pa.array([f"{task}:{g}" for g in group[linked_sets]], pa.string())
-        return pa.table({"node": keys.take(pa.array(linked_sets)), "label": labels})
-
-    return members.groupBy("task", "low", "high").applyInArrow(join, "node binary, label string")
+        keys = np.array(table["set_key"].to_pylist(), object)
+        component, copies, part = (table[c].to_numpy() for c in ("component", "copies", "part"))
+        split, across = table["split"][0].as_py(), table["across"][0].as_py()
+        sets = [s for b in text_slices(table.select(["text"]).to_batches()) for s in shingle_sets(b["text"], alike.words)]
+        order = np.lexsort((keys, component))
+        # Equal rows of a document are one set.
+        again = (keys[order][1:] == keys[order][:-1]) & (component[order][1:] == component[order][:-1])
+        order = order[np.concatenate([[True], ~again])]
+        out_keys, labels, links = [], [], []
+        for mine in np.split(order, np.flatnonzero(np.diff(component[order])) + 1):
+            group, counts = similar_sets([sets[i] for i in mine], copies[mine], part[mine], across, alike)
+            first = {}
+            for i, g, n in zip(mine, group, counts):
+                if n:
+                    out_keys.append(keys[i])
+                    labels.append(first.setdefault(g, keys[i]))
+                    links.append(n)
+        keys, labels = pa.array(out_keys, pa.binary()), pa.array(labels, pa.binary())
+        splits = pa.array([split] * len(links), pa.bool_())
+        return pa.table([keys, labels, pa.array(links, pa.int64()), splits], ["set_key", "label", "links", "split"])
+
+    return members.groupBy("task").applyInArrow(join, "set_key binary, label binary, links long, split boolean")
+
+
+def _dealt(sets: DataFrame) -> DataFrame:
+    """The sets with ``parts``, into which their group is dealt, and ``bin``, which small groups share."""
+    weight = F.col("n_shingles") + 100
+    totals = sets.groupBy("component").agg(F.sum(weight).alias("total"))
+    bins = (sets.agg(F.sum(weight)).first()[0] or 0) * 4 // TASK_SHINGLES + 1
+    parts = F.when(F.col("total") <= TASK_SHINGLES, 1).otherwise(F.ceil(2 * F.col("total") / TASK_SHINGLES))
+    return (
+        sets.join(totals, "component")
+        .withColumn("parts", parts.cast("int"))
+        .withColumn("bin", F.pmod(F.xxhash64("component"), F.lit(bins)))
+        .drop("total", "n_shingles")
+    )
 
 
 def components(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, text_key, representative``.
+    """One row per document: ``doc_id, n_shingles, component_id, n_links, text_key, representative``.
 
-    ``component_id`` is the smallest id in the document's component; ``representative``
-    marks one text of each component (all rows with that id and text).
+    ``component_id`` is the smallest id in the document's component and ``n_links`` the
+    number of documents it links with; ``representative`` marks one text of each
+    component (all rows with that id and text).
     """
-    signed = materialize(signatures(docs, shingle_frequencies(docs, alike.words), alike), "signatures")
+    signed = materialize(signatures(docs, alike), "signatures")
+    groups = linkable_groups(signed)
+    rows = materialize(signed.drop("segments", "near"), "set-keys")
+    discard(signed)
     classes = materialize(
-        signed.where("n_shingles > 0")
+        rows.where("n_shingles > 0")
         .groupBy("set_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.min(F.struct("doc_id", "text_key")).alias("first"),
             F.first("n_shingles").alias("n_shingles"),
-            F.first("prefix").alias("prefix"),
+            F.first("set_id").alias("set_id"),
+            F.count("*").alias("copies"),
         ),
         "shingle-sets",
     )
-    places = join_tasks(shared_shingles(classes, alike))
-    listed = places.select("set_key").distinct()
-    sources = classes.join(listed, "set_key", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
-    chosen = docs.select("doc_id", "text").join(
-        broadcast_if_small(sources), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"
+    compared = classes.join(groups, F.col("set_id") == F.col("node")).select(
+        F.col("first.doc_id").alias("_id"),
+        F.col("first.text_key").alias("_key"),
+        "set_key",
+        "n_shingles",
+        "copies",
+        "component",
     )
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = [s for s in shingle_sets(batch["text"], alike.words) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["set_key", "shingles"],
-            )
-
-    sets = chosen.select("text").mapInArrow(whole_sets, "set_key binary, shingles binary")
-    links = materialize(_join_lists(places.join(sets, "set_key"), alike), "similar-sets")
-    grouped = connected_components(links.select("node"), links)
-    found = classes.join(grouped, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", "doc_id", "first", F.coalesce("component", "set_key").alias("component")
+    compared = materialize(_dealt(materialize(compared, "compared-sets")), "dealt-sets")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_key("text") == F.col("_key"))
+    part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
+    pair = F.concat_ws(":", "component", F.least("part", "other"), F.greatest("part", "other"))
+    members = (
+        docs.select("doc_id", "text")
+        .join(broadcast_if_small(compared), same)
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("split", F.col("parts") > 1)
+        .withColumn("across", F.col("part") != F.col("other"))
+        .withColumn("task", F.when(F.col("split"), pair).otherwise(F.col("bin").cast("string")))
+        .select("task", "split", "across", "part", "component", "set_key", "copies", "text")
+    )
+    joined = materialize(_joined(members, alike), "similar-sets")
+    whole = joined.where("not split").select(F.col("set_key").alias("node"), F.col("label").alias("component"))
+    halves = joined.where("split").select(F.col("set_key").alias("node"), "label")
+    grouped = whole.unionByName(connected_components(halves.select("node"), halves))
+    links = joined.groupBy(F.col("set_key").alias("node")).agg(F.sum("links").alias("links"))
+    found = classes.join(grouped.join(links, "node"), F.col("set_key") == F.col("node"), "left").select(
+        F.col("set_key").alias("_set"),
+        "doc_id",
+        "first",
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "set_key").alias("component"),
     )
     labels = found.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("first").alias("first"))
-    labelled = found.select(F.col("set_key").alias("_set"), "component").join(labels, "component")
+    labelled = found.select("_set", "component", "n_links").join(labels, "component")
     alone = F.col("set_key").isNull()
     me = F.struct("doc_id", "text_key")
-    return signed.join(labelled, F.col("set_key") == F.col("_set"), "left").select(
+    return rows.join(labelled, F.col("set_key") == F.col("_set"), "left").select(
         "doc_id",
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "text_key",
         (alone | me.eqNullSafe(F.col("first"))).alias("representative"),
     )
@@ -383,12 +410,14 @@ def one_of_each(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     kept = (
         components(docs, alike)
         .where("representative")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.count("*").alias("_rows"))
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.md5(whole_text()) == F.col("_key"))
-    found = materialize(docs.join(kept, same), "one-of-each")
-    repeated = found.where("_rows > 1").withColumn(
-        "_row", F.row_number().over(W.partitionBy("_id", "_key").orderBy(F.lit(1)))
+        .groupBy("doc_id", "text_key")
+        .agg(F.count("*").alias("rows"))
+        .alias("kept")
     )
-    return found.where("_rows = 1").select(docs.columns).unionByName(repeated.where("_row = 1").select(docs.columns))
+    # The documents' own columns stay in a struct, so none clashes with those added here.
+    boxed = docs.select(F.struct("*").alias("doc")).alias("all")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("kept.doc_id")) & (_text_key("doc.text") == F.col("kept.text_key"))
+    found = materialize(boxed.join(kept, same).select("doc", "kept.*"), "one-of-each")
+    number = F.row_number().over(W.partitionBy("doc_id", "text_key").orderBy(F.lit(1)))
+    repeated = found.where("rows > 1").withColumn("number", number).where("number = 1")
+    return found.where("rows = 1").select("doc.*").unionByName(repeated.select("doc.*"))
