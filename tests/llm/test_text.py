@@ -64,6 +64,17 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, length, percent, task
     assert near_copies.one_of_each(documents(spark, texts), alike).count() == len(set(label))
 
 
+def test_stages_keep_clashing_columns(spark):
+    names = ["_id", "_key", "_text_key", "text_key", "rows", "copies", "twin", "linked", "doc", "key"]
+    docs = documents(spark, ["one two", "one two", None, 'password: "0123456789abcdefg"']).withColumns(
+        {name: F.lit(name) for name in names}
+    )
+    for stage, count in ((secrets.redact, 4), (mixing.mixed_documents, 4), (quality.keep_good, 0)):
+        found = stage(docs)
+        assert found.columns == docs.columns and found.count() == count
+        assert all(r[name] == name for r in found.collect() for name in names)
+
+
 def test_near_copies_keep_clashing_columns(spark):
     names = ["_id", "_key", "text_key", "set_key", "rows", "doc"]
     docs = documents(spark, ["one two three four", "one two three four", None]).withColumns(

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verba.llm import bpe, language, licenses, mixing, near_copies, quality, secrets, top_vectors
+from verba.llm import (
+    bpe,
+    disclosure,
+    language,
+    licenses,
+    mixing,
+    near_copies,
+    quality,
+    secrets,
+    source_terms,
+    top_vectors,
+    vector_codes,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +65,18 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
     return top_vectors.nearest(_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document, and of the words that give it away."""
+    return disclosure.find_personal_data(_table(spark, folder, "documents"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code of every vector and what it loses."""
+    return vector_codes.encode(_table(spark, folder, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which words."""
+    return source_terms.divergence(_table(spark, folder, "documents"))

@@ -143,26 +143,24 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     taken = (
         mix(docs, weights)
         .groupBy("doc_id", "text_key", "source")
-        .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-        .where("_copies > 0")
-        .select(
-            F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_from"), "_copies", "_rows"
-        )
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+        .where("copies > 0")
+        .alias("taken")
     )
-    keyed = docs.withColumn("_text_key", F.md5(whole_text()))
+    # The documents' own columns stay in a struct, so none clashes with those added here.
+    boxed = docs.select(F.struct("*").alias("doc"), F.md5(whole_text()).alias("key"))
     same = (
-        (F.col("_text_key") == F.col("_key"))
-        & F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").cast("string").eqNullSafe(F.col("_from"))
+        (F.col("key") == F.col("taken.text_key"))
+        & F.col("doc.doc_id").eqNullSafe(F.col("taken.doc_id"))
+        & F.col("doc.source").cast("string").eqNullSafe(F.col("taken.source"))
     )
     # Equal rows share their copies: each row gives the whole part, and the first few one more.
-    twin = F.row_number().over(W.partitionBy("_text_key", "doc_id", "source").orderBy(F.lit(1)))
-    each = F.floor(F.col("_copies") / F.col("_rows")) + F.when(
-        F.col("_twin") <= F.col("_copies") % F.col("_rows"), 1
-    ).otherwise(0)
+    twin = F.row_number().over(W.partitionBy("text_key", "doc_id", "source").orderBy(F.lit(1)))
+    each = F.floor(F.col("copies") / F.col("rows")) + F.when(F.col("twin") <= F.col("copies") % F.col("rows"), 1).otherwise(0)
     return (
-        keyed.join(taken, same)
-        .withColumn("_twin", twin)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), each.cast("int"))))
-        .select(docs.columns)
+        boxed.join(taken, same)
+        .select("doc", "taken.*")
+        .withColumn("twin", twin)
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), each.cast("int"))))
+        .select("doc.*")
     )

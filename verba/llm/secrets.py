@@ -185,12 +185,12 @@ def _redacted(text: Column, spans: Column) -> Column:
 
 def redact(docs: DataFrame) -> DataFrame:
     """All documents with their columns, found secrets replaced in the text."""
-    text = whole_text()
-    certain = let(certain_spans(text), lambda c: F.concat(c["assign"], c["access"], c["hex"]))
-    keyed = docs.withColumn("_text_key", F.md5(text))
-    linked = linked_spans(docs).withColumnRenamed("text_key", "_text_key").withColumnRenamed("linked", "_linked")
-    spans = F.sort_array(F.concat(certain, F.coalesce("_linked", F.array().cast(Spans))))
-    cleaned = let(spans, lambda s: F.when(F.size(s) == 0, F.col("text")).otherwise(_redacted(text, s)))
-    return keyed.join(linked, "_text_key", "left").select(
-        *(cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns)
+    # The documents' own columns stay in a struct, so none clashes with those added here.
+    boxed = docs.select(F.struct("*").alias("doc"), F.md5(whole_text()).alias("text_key"))
+    certain = let(certain_spans(whole_text("doc.text")), lambda c: F.concat(c["assign"], c["access"], c["hex"]))
+    spans = F.sort_array(F.concat(certain, F.coalesce("linked", F.array().cast(Spans))))
+    text = F.col("doc.text")
+    cleaned = let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(_redacted(text, s)))
+    return boxed.join(linked_spans(docs), "text_key", "left").select(
+        *(cleaned.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns)
     )
