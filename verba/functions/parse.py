@@ -28,7 +28,7 @@ def parse_amount(c: Column | str) -> Column:
     '1.234,56', blanks and letters give null.
     """
     c = _col(c)
-    return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast("decimal(38,10)").try_cast("decimal(18,2)"))
+    return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast("decimal(18,2)"))
 
 
 def parse_brl_amount(c: Column | str) -> Column:

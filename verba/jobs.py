@@ -110,10 +110,10 @@ def missing_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
         landed = lake.landing(table)
         parsed = landed.select(
             "batch_id", "seq", "req_pagina", *req,
-            F.from_json("payload", payloads.ENVELOPE_SCHEMA).getField("dados").alias("_d"),
-            F.from_json("payload", payloads.ENVELOPE_LINKS_SCHEMA).getField("links").alias("links"),
+            payloads.parsed_whole(F.col("payload"), payloads.LINKED_ENVELOPE_SCHEMA).alias("page"),
         )
-        return parsed.where(F.col("_d").isNotNull()).drop("_d")
+        return parsed.where("page.dados is not null").select(
+            "batch_id", "seq", "req_pagina", *req, F.col("page.links").alias("links"))
 
     ceap = accepted("ceap_pages", ["req_deputado_id", "req_ano"]).select(
         "batch_id", "seq", "req_pagina", F.col("req_deputado_id").cast("bigint").alias("request_id"),

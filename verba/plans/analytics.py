@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from verba.operators import connected_components, first_by, last_by
 from verba.plans.rules import first_sanctions
 from verba.sources.landing import RECORD_ORDER
+from verba.sources.payloads import STRICT
 
 MONEY = "decimal(18,2)"
 
@@ -170,7 +171,7 @@ def missing_pages(pages: DataFrame, feed: str, request_cols: list[str]) -> DataF
     ``pagina=N`` in the instance's first accepted page 1; no link means one page.
     """
     inst = ["batch_id", *request_cols]
-    links = F.transform(F.col("links"), lambda e: F.from_json(e, "rel string, href string"))
+    links = F.transform(F.col("links"), lambda e: F.from_json(e, "rel string, href string", STRICT))
     last_links = F.filter(links, lambda l: (l["rel"] == "last") & l["href"].rlike(_LAST_PAGE))
     first_pages = pages.where(F.col("req_pagina") == 1).select(
         *inst, "seq",

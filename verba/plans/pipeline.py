@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from verba.plans import activity, gold, reports, rules
 from verba.operators.materialize import materialize
+from verba.operators.sizing import broadcast_if_small
 from verba.plans.lake import Lake
-from verba.sources import sinks
+from verba.sources import payloads, sinks
 from verba.sources.landing import LANDING_TABLES, distinct_files
 
 STATUS_SCHEMA = "table_name string, status string, row_count bigint"
@@ -48,17 +49,24 @@ def land(spark: SparkSession, landing_dir: str, lake_dir: str, tables=LANDING_TA
     rows = []
     lake = Lake(spark, landing_dir)
     for t in tables:
-        checks = lake.validation(t)
+        path = sinks.table_path(lake_dir, f"bronze/{t}")
+        rows.append((f"bronze_{t}", "written", sinks.append_new(lake.bronze_files(t), path)))
+        checks = _checked_without_records(lake, t, spark.read.parquet(path))
         rejects = checks.where(~F.col("valido")).select("path", "batch_id", "landed_at", "motivo")
         sinks.append_new(rejects, sinks.table_path(lake_dir, f"quarantine/{t}"))
-        records = lake.bronze_files(t)
-        added = sinks.append_new(records, sinks.table_path(lake_dir, f"bronze/{t}"))
-        rows.append((f"bronze_{t}", "written", added))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def _accepted_files(lake: Lake, table: str) -> int:
-    return lake.validation(table).where(F.col("valido")).limit(1).count()
+def _checked_without_records(lake: Lake, table: str, records: DataFrame) -> DataFrame:
+    """Shape check of the files that gave no record: the rejected ones, and empty pages.
+
+    All others are known to be accepted, so no payload is parsed twice.
+    """
+    landed = lake.landing(table)
+    silent = landed.select("path").distinct().join(records.select("path").distinct(), "path", "left_anti")
+    few = broadcast_if_small(materialize(silent, "files-without-records"))
+    files = landed.join(few, "path", "left_semi").dropDuplicates(["path"])
+    return materialize(payloads.validation(files, table), "checked-files")
 
 
 def build_silver(spark: SparkSession, landing_dir: str, silver_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -69,11 +77,14 @@ def build_silver(spark: SparkSession, landing_dir: str, silver_dir: str, lake: L
     written to ``<silver_dir>/_quarantine``.
     """
     lake = lake or Lake(spark, landing_dir)
-    rows = []
+    rows, has_files = [], {}
     for t in LANDING_TABLES:
-        rejects = lake.validation(t).where(~F.col("valido")).select("tabela", "path", "batch_id", "landed_at", "motivo")
+        records = materialize(lake.bronze_files(t), "records")
+        lake.with_tables(**{f"bronze:{t}": records, f"bronze_files:{t}": records})
+        checks = _checked_without_records(lake, t, records)
+        rejects = checks.where(~F.col("valido")).select("tabela", "path", "batch_id", "landed_at", "motivo")
         sinks.append_new(rejects, sinks.table_path(silver_dir, f"_quarantine/{t}"))
-    has_files = {t: _accepted_files(lake, t) > 0 for t in LANDING_TABLES}
+        has_files[t] = not (records.isEmpty() and checks.where("valido").isEmpty())
     for name, source in SILVER_SOURCES.items():
         if not has_files[source]:
             rows.append((name, "skipped", None))
@@ -152,11 +163,12 @@ def audit_overview(lake: Lake, alerts: DataFrame) -> DataFrame:
     )
 
 
-def rule_status(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Whether each rule could be checked: sanction rules need a landed register,
-    company rules a landed registry."""
-    has_sanctions = _accepted_files(lake, "sanction_pages") > 0
-    has_registry = _accepted_files(lake, "company_files") > 0
+def rule_status(spark: SparkSession, built: DataFrame) -> DataFrame:
+    """Whether each rule could be checked, by the status of the rebuilt silver tables:
+    sanction rules need a landed register, company rules a landed registry."""
+    written = {r.table_name for r in built.where("status = 'written'").collect()}
+    has_sanctions = "silver_sanctions" in written
+    has_registry = "silver_companies" in written
     rows = [
         ("SPD-001", "checked"),
         ("SPD-002", "checked"),
@@ -174,7 +186,7 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str, ano: int |
     ``out_dir``. Returns the per-legislator overview (read back from disk).
     """
     silver_dir = sinks.table_path(out_dir, "silver")
-    build_silver(spark, landing_dir, silver_dir)
+    built = build_silver(spark, landing_dir, silver_dir)
     lake = stored_lake(spark, landing_dir, silver_dir, ano=ano)
     build_gold(spark, lake, sinks.table_path(out_dir, "gold"))
     # Each rule runs once; alerts, summaries and risk read its stored rows.
@@ -187,7 +199,7 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str, ano: int |
         "partners": reports.supplier_partners(lake.rostered_expenses, lake.silver_partners, lake.silver_companies),
         "paid_amendments": reports.paid_amendments(lake.dim_legislator, lake.silver_amendments),
         "alert_details": rules.alert_details(found),
-        "rule_status": rule_status(spark, lake),
+        "rule_status": rule_status(spark, built),
     }
     for name, df in sections.items():
         sinks.overwrite(df, sinks.table_path(out_dir, f"reports/{name}"))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verba.operators.materialize import materialize
 from verba.operators.sizing import broadcast_if_small
 from verba.sources.sinks import read_table
 
@@ -84,7 +85,9 @@ def distinct_files(landed: DataFrame) -> DataFrame:
     Only paths are counted over all files; the payloads of the few repeated ones
     alone are shuffled.
     """
-    repeated = landed.groupBy("path").count().where("count > 1").select("path")
+    repeated = materialize(landed.groupBy("path").count().where("count > 1").select("path"), "repeated-files")
+    if repeated.isEmpty():
+        return landed
     repeated = broadcast_if_small(repeated)
     once = landed.join(repeated, "path", "left_anti")
     return once.unionByName(landed.join(repeated, "path", "left_semi").dropDuplicates(["path"]))

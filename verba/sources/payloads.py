@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 _TEXT = StringType()
 
 ENVELOPE_SCHEMA = StructType([StructField("dados", ArrayType(_TEXT))])
-ENVELOPE_LINKS_SCHEMA = StructType([StructField("links", ArrayType(_TEXT))])
+LINKED_ENVELOPE_SCHEMA = StructType([StructField("dados", ArrayType(_TEXT)), StructField("links", ArrayType(_TEXT))])
 LINK_SCHEMA = StructType([StructField("rel", _TEXT), StructField("href", _TEXT)])
 ARRAY_SCHEMA = ArrayType(_TEXT)
 
@@ -120,14 +120,20 @@ SERVANT_FIELDS = {
 
 FILE_COLS = ["path", "batch_id", "seq", "landed_at"]
 
+#: The reader would take text in single quotes for JSON.
+STRICT = {"allowSingleQuotes": "false"}
+# A number as JSON writes it, up to what may follow it.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[\x20\t\r\n]*[,}\]])"
+
 
 def quoted_numbers(payload: Column, keys: Iterable[str]) -> Column:
     """The payload with the numeric values of these keys put in quotes.
 
     Spark's JSON reader writes floating-point numbers anew (``690.40`` becomes
-    ``690.4``); as text, each value keeps the spelling it was sent with.
+    ``690.4``); as text, each value keeps the spelling it was sent with. Malformed
+    numbers stay as they are, so the payload is still rejected.
     """
-    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)(-?[0-9][0-9.eE+\-]*)'
+    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})'
     return F.regexp_replace(payload, pattern, '$1"$2"')
 
 
@@ -136,7 +142,7 @@ def parsed_whole(payload: Column, schema: DataType) -> Column:
 
     The reader stops after the first value; inside brackets, text after it is an error.
     """
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schema))
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schema), STRICT)
     return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))[0]
 
 
@@ -165,7 +171,7 @@ def array_items(landed: DataFrame, fields: Iterable[str], extra: Sequence[str] =
 def flatten_expenses(landed: DataFrame) -> DataFrame:
     """One text row per expense record of every accepted expense page."""
     items = envelope_items(landed, EXPENSE_FIELDS, ["req_deputado_id"])
-    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", F.from_json("_item", EXPENSE_SCHEMA).alias("r"))
+    rec = items.select(*FILE_COLS, "pos", "req_deputado_id", F.from_json("_item", EXPENSE_SCHEMA, STRICT).alias("r"))
     cols = [F.col(f"r.{src}").alias(dst) for src, dst in EXPENSE_FIELDS.items()]
     return rec.select(
         *FILE_COLS,
@@ -178,7 +184,7 @@ def flatten_expenses(landed: DataFrame) -> DataFrame:
 def flatten_roster(landed: DataFrame) -> DataFrame:
     """One text row per roster record of every accepted roster page."""
     items = envelope_items(landed, ROSTER_FIELDS)
-    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(ROSTER_FIELDS)).alias("r"))
+    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(ROSTER_FIELDS), STRICT).alias("r"))
     cols = [F.col(f"r.{src}").alias(dst) for src, dst in ROSTER_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
 
@@ -193,7 +199,7 @@ def flatten_companies(landed: DataFrame) -> DataFrame:
         F.json_object_keys("payload").alias("_keys"),
     )
     accepted = parsed.where(F.array_contains(F.col("_keys"), "cnpj") & F.col("r").isNotNull())
-    qsa = F.transform(F.col("r.qsa"), lambda e: F.from_json(e, PARTNER_SCHEMA))
+    qsa = F.transform(F.col("r.qsa"), lambda e: F.from_json(e, PARTNER_SCHEMA, STRICT))
     qsa = F.transform(qsa, lambda p: F.struct(*[p.getField(n).alias(n) for n in PARTNER_FIELDS]))
     cols = [F.col(f"r.{n}").alias(n) for n in COMPANY_FIELDS]
     return accepted.select(*keep, *cols, qsa.cast(PARTNER_TYPE).alias("qsa"))
@@ -202,7 +208,7 @@ def flatten_companies(landed: DataFrame) -> DataFrame:
 def flatten_amendments(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted amendment page."""
     items = array_items(landed, AMENDMENT_FIELDS)
-    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(AMENDMENT_FIELDS)).alias("r"))
+    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(AMENDMENT_FIELDS), STRICT).alias("r"))
     cols = [F.col(f"r.{src}").alias(dst) for src, dst in AMENDMENT_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
 
@@ -210,7 +216,7 @@ def flatten_amendments(landed: DataFrame) -> DataFrame:
 def flatten_sanctions(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted CEIS/CNEP page."""
     items = array_items(landed, ["id"], ["lista"])
-    rec = items.select(*FILE_COLS, "lista", "pos", F.from_json("_item", SANCTION_SCHEMA).alias("r"))
+    rec = items.select(*FILE_COLS, "lista", "pos", F.from_json("_item", SANCTION_SCHEMA, STRICT).alias("r"))
     return rec.select(
         *FILE_COLS,
         "lista",
@@ -228,7 +234,7 @@ def flatten_sanctions(landed: DataFrame) -> DataFrame:
 def flatten_contracts(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted contract page."""
     items = array_items(landed, ["id", "numero", "valorInicialCompra"], ["req_codigo_orgao"])
-    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", F.from_json("_item", CONTRACT_SCHEMA).alias("r"))
+    rec = items.select(*FILE_COLS, "req_codigo_orgao", "pos", F.from_json("_item", CONTRACT_SCHEMA, STRICT).alias("r"))
     return rec.select(
         *FILE_COLS,
         F.col("req_codigo_orgao").alias("codigo_orgao"),
@@ -246,7 +252,7 @@ def flatten_contracts(landed: DataFrame) -> DataFrame:
 def flatten_servants(landed: DataFrame) -> DataFrame:
     """One text row per object element of every accepted civil-servant page."""
     items = array_items(landed, SERVANT_FIELDS)
-    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(SERVANT_FIELDS)).alias("r"))
+    rec = items.select(*FILE_COLS, "pos", F.from_json("_item", _text_struct(SERVANT_FIELDS), STRICT).alias("r"))
     cols = [F.col(f"r.{src}").alias(dst) for src, dst in SERVANT_FIELDS.items()]
     return rec.select(*FILE_COLS, F.col("pos").cast("int").alias("pos"), *cols)
 
@@ -284,37 +290,29 @@ def validation(landed: DataFrame, table: str) -> DataFrame:
     shape = SHAPES[table]
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
-    as_array = parsed_whole(payload, ARRAY_SCHEMA)
     is_json = parsed_whole(payload, _TEXT).isNotNull() | (F.trim(payload) == "null")
+
+    def has(key: str) -> Column:
+        return F.coalesce(F.array_contains(keys, key), F.lit(False))
+
+    # An accepted page is parsed once; only the others are read again for the reason.
     if shape == "envelope":
-        dados = parsed_whole(payload, ENVELOPE_SCHEMA).getField("dados")
-        motivo = (
-            F.when(~is_json, "json_invalido")
-            .when(~F.coalesce(F.array_contains(keys, "dados"), F.lit(False)), "sem_dados")
-            .when(dados.isNull(), "dados_nao_lista")
-        )
-        count = F.size(dados)
+        count = F.size(parsed_whole(payload, ENVELOPE_SCHEMA).getField("dados"))
+        reason = F.when(~is_json, "json_invalido").when(~has("dados"), "sem_dados").otherwise("dados_nao_lista")
     elif shape == "company":
-        motivo = F.when(~is_json, "json_invalido").when(
-            ~F.coalesce(F.array_contains(keys, "cnpj"), F.lit(False)), "sem_cnpj"
-        )
-        count = F.lit(1)
+        count = F.when(is_json & has("cnpj"), 1)
+        reason = F.when(~is_json, "json_invalido").otherwise("sem_cnpj")
     else:
-        motivo = F.when(~is_json, "json_invalido").when(as_array.isNull(), "nao_lista")
-        count = F.size(as_array)
-    return landed.select(
+        count = F.size(parsed_whole(payload, ARRAY_SCHEMA))
+        reason = F.when(~is_json, "json_invalido").otherwise("nao_lista")
+    counted = landed.select("path", "batch_id", "landed_at", "payload", count.alias("n_registros"))
+    accepted = F.col("n_registros").isNotNull()
+    return counted.select(
         F.lit(table).alias("tabela"),
         "path",
         "batch_id",
         "landed_at",
-        motivo.alias("motivo"),
-        count.alias("_n"),
-    ).select(
-        "tabela",
-        "path",
-        "batch_id",
-        "landed_at",
-        F.col("motivo").isNull().alias("valido"),
-        "motivo",
-        F.when(F.col("motivo").isNull(), F.col("_n")).cast("int").alias("n_registros"),
+        accepted.alias("valido"),
+        F.when(~accepted, reason).alias("motivo"),
+        F.col("n_registros").cast("int").alias("n_registros"),
     )
