@@ -14,7 +14,22 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verba.plans import activity, analytics, clusters, custom, pipeline, reports, risk, rules
+from verba.plans import (
+    activity,
+    analytics,
+    changes,
+    clusters,
+    custom,
+    duplicates,
+    losses,
+    networks,
+    parties,
+    pipeline,
+    reports,
+    risk,
+    rules,
+)
+from verba.operators.materialize import materialize
 from verba.plans.lake import Lake
 from verba.session import new_work_dir
 from verba.sources import feeds, payloads, sinks
@@ -131,6 +146,14 @@ def expense_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.expense_revisions(Lake(spark, landing_dir).bronze_files("ceap_pages"))
 
 
+def cleaning_losses(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed values that each cleaned column loses because their text can't be read."""
+    lake = Lake(spark, landing_dir).with_records("company_files")
+    records = {name: lake.bronze_files(source) for name, source in pipeline.SILVER_SOURCES.items()}
+    records["silver_partners"] = records["silver_companies"].select(F.inline("qsa"))
+    return losses.cleaning_losses(records)
+
+
 # --- feeds: landed records as each source would answer a request -------------
 
 
@@ -278,6 +301,18 @@ def category_spending(spark: SparkSession, landing_dir: str) -> DataFrame:
     return activity.category_spending(Lake(spark, landing_dir).silver_expenses)
 
 
+def party_spending(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Net spending per party and year, each expense under its legislator's party of the time."""
+    lake = Lake(spark, landing_dir)
+    return parties.party_spending(lake.silver_expenses, lake.bronze("roster_pages"))
+
+
+def duplicate_invoices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Supplier invoices reimbursed more than once."""
+    lake = Lake(spark, landing_dir)
+    return duplicates.duplicate_invoices(lake.silver_expenses, lake.supplier_names)
+
+
 def supplier_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each supplier's share of a rostered legislator's spending."""
     return activity.supplier_share(Lake(spark, landing_dir).rostered_expenses)
@@ -379,6 +414,25 @@ def risk_score(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Lake(spark, landing_dir).risk_score
 
 
+def extended_risk_score(spark: SparkSession, landing_dir: str, regras=None, out_dir: str | None = None) -> DataFrame:
+    """Risk per legislator under the six rules and the user's own (default: invoices claimed twice).
+
+    ``regras`` are functions from a Lake to alerts; the merged ``alerts`` are stored beside the ``risk``.
+    """
+    found, scores = custom.extended_risk(
+        Lake(spark, landing_dir), [duplicates.repeated_claims] if regras is None else regras)
+    out_dir = out_dir or new_work_dir(spark, "extended-risk")
+    _stored(spark, found, "alerts", out_dir)
+    return _stored(spark, scores, "risk", out_dir)
+
+
+def alert_changes(spark: SparkSession, landing_dir: str, desde="2025-01-01T00:00:00Z") -> DataFrame:
+    """Alerts that are new, kept or gone with the files landed at ``desde`` or later."""
+    feeds_read = ["ceap_pages", "roster_pages", "company_files", "sanction_pages"]
+    lake = Lake(spark, landing_dir).with_records(*feeds_read)
+    return changes.alert_changes(lake.landed_until(desde, *feeds_read).all_alerts, lake.all_alerts)
+
+
 def risk_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All legislators ranked by risk."""
     lake = Lake(spark, landing_dir)
@@ -433,6 +487,21 @@ def amendment_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.amendment_totals(paid_amendments(spark, landing_dir))
 
 
+def legislator_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole report of every legislator, one row per section."""
+    lake = Lake(spark, landing_dir)
+    found = materialize(rules.alert_details(lake.rules, carry=["description"]), "alert-details")
+    return reports.legislator_report({
+        "perfil": reports.legislator_profile(lake.dim_legislator),
+        "resumo": reports.financial_summary(lake.silver_legislators, lake.rostered_expenses),
+        "fornecedores": reports.top_suppliers(lake.rostered_expenses, lake.supplier_names),
+        "socios": reports.supplier_partners(lake.rostered_expenses, lake.silver_partners, lake.silver_companies),
+        "emendas": reports.paid_amendments(lake.silver_legislators, lake.silver_amendments),
+        "risco": rules.risk_score(found, lake.silver_legislators),
+        "alertas": found,
+    })
+
+
 def partner_servant_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Partner and civil-servant name matches for manual review."""
     lake = Lake(spark, landing_dir)
@@ -505,6 +574,19 @@ def partner_company_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.partner_company_groups(Lake(spark, landing_dir).silver_partners)
 
 
+def supplier_network_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spending per group of companies linked by partners."""
+    lake = Lake(spark, landing_dir).with_records("company_files")
+    return networks.network_exposure(analytics.partner_company_groups(lake.silver_partners), lake.supplier_activity)
+
+
+def sanctioned_partner_links(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unlisted suppliers that share a partner's name with a sanctioned company."""
+    lake = Lake(spark, landing_dir)
+    return networks.sanctioned_partner_links(
+        lake.supplier_worklist, lake.silver_expenses, lake.silver_partners, lake.silver_sanctions)
+
+
 def enrich_suppliers(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Company suppliers and whether the landed registry holds them.
 
@@ -536,6 +618,21 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str | None = Non
     return pipeline.investigate(spark, landing_dir, out_dir or new_work_dir(spark, "investigate"), ano)
 
 
+def audit_stored(spark: SparkSession, landing_dir: str, lake_dir: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Reruns the rules on the tables stored under ``lake_dir`` (``silver`` and ``gold``), reading no landed file.
+
+    Without ``lake_dir`` the tables are first built in a fresh folder.
+    """
+    if lake_dir is None:
+        lake_dir = new_work_dir(spark, "audit")
+        silver_dir = sinks.table_path(lake_dir, "silver")
+        pipeline.build_silver(spark, landing_dir, silver_dir)
+        pipeline.build_gold(spark, pipeline.stored_lake(spark, landing_dir, silver_dir), sinks.table_path(lake_dir, "gold"))
+    return pipeline.audit_stored(spark, sinks.table_path(lake_dir, "silver"), sinks.table_path(lake_dir, "gold"),
+                                 out_dir or new_work_dir(spark, "stored-audit"))
+
+
 def merge_landings(spark: SparkSession, landing_dir: str, desde, lake_dir: str | None = None) -> DataFrame:
     """Merges files landed since ``desde`` into stored silver tables."""
     return pipeline.merge_landings(spark, landing_dir, lake_dir or new_work_dir(spark, "merge"), desde)

@@ -62,6 +62,28 @@ def audit_with_rules(lake, extra: Sequence[Callable]) -> tuple[DataFrame, DataFr
     return alerts, details, risk
 
 
+def extended_risk(lake, extra: Sequence[Callable]) -> tuple[DataFrame, DataFrame]:
+    """All alerts of the built-in and the ``extra`` rules, and every legislator's risk under both together.
+
+    The alerts of extra rules carry their further columns as JSON in ``detalhes``.
+    """
+    alerts = lake.all_alerts.select(*rules.ALERT_COLUMNS, F.lit(None).cast("string").alias("detalhes"),
+                                    F.lit(False).alias("usuario"))
+    for rule in extra:
+        found = rule(lake)
+        details = [c for c in found.columns if c not in ("deputado_id", "code", "description", "score")]
+        as_text = F.to_json(F.struct(*details)) if details else F.lit(None).cast("string")
+        own = rules.as_alerts(_as_rule(found.withColumn("detalhes", as_text)), carry=["detalhes"])
+        alerts = alerts.unionByName(own.withColumn("usuario", F.lit(True)))
+    alerts = materialize(alerts, "merged-alerts")
+    own_alerts = alerts.groupBy("deputado_id").agg(F.count_if("usuario").alias("qtd_usuario"))
+    risk = rules.risk_score(alerts, lake.silver_legislators)
+    own_alerts = own_alerts.withColumnRenamed("deputado_id", "_id")
+    counted = risk.join(own_alerts, F.col("deputado_id").eqNullSafe(F.col("_id")), "left")
+    return alerts.drop("usuario"), counted.select(
+        "deputado_id", "qtd_alertas", F.coalesce("qtd_usuario", F.lit(0)).alias("qtd_usuario"), "score_total", "nivel")
+
+
 def _as_rule(df: DataFrame) -> DataFrame:
     cols = set(df.columns)
     out = df

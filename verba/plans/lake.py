@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from verba.plans import activity, gold, rules, silver
 from verba.sources import payloads
 from verba.operators.materialize import materialize
-from verba.sources.landing import distinct_files, read_landing
+from verba.sources.landing import distinct_files, never_landed, read_landing
 
 
 class Lake:
     """Landing folder -> bronze -> silver -> gold -> rules, each built once."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, ano: int | None = None, landed_before=None,
+    def __init__(self, spark: SparkSession, landing_dir: str | None, ano: int | None = None, landed_before=None,
                  landed_from=None, exclude_paths: DataFrame | None = None):
         """``ano`` keeps one reference year of expenses before every later step.
 
         ``landed_before`` / ``landed_from`` restrict the landed files by
         ``landed_at``; ``exclude_paths`` (column ``path``) drops files
-        already processed.
+        already processed. Without a ``landing_dir`` there are only the tables
+        given to :meth:`with_tables`, and all others are empty.
         """
         self.spark = spark
         self.landing_dir = landing_dir
@@ -57,6 +58,8 @@ class Lake:
         return self._stored(f"landing:{table}", lambda: self._read_landing(table))
 
     def _read_landing(self, table: str) -> DataFrame:
+        if self.landing_dir is None:
+            return never_landed(self.spark, table)
         df = read_landing(self.spark, self.landing_dir, table)
         if self.landed_before is not None:
             df = df.where(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp"))
@@ -78,6 +81,21 @@ class Lake:
         return self._stored(
             f"bronze_files:{table}", lambda: payloads.FLATTENERS[table](distinct_files(self.landing(table))))
 
+    def with_records(self, *tables: str) -> "Lake":
+        """Flattens these feeds once and stores their records; all later tables read those."""
+        for table in tables:
+            records = materialize(self.bronze_files(table), "records")
+            self.with_tables(**{f"bronze:{table}": records, f"bronze_files:{table}": records})
+        return self
+
+    def landed_until(self, desde, *tables: str) -> "Lake":
+        """The same audit as if these feeds had no file landed at ``desde`` or later."""
+        earlier = Lake(self.spark, self.landing_dir, ano=self.ano, landed_before=desde)
+        for table in tables:
+            records = self.bronze_files(table).where(F.col("landed_at") < F.lit(desde).cast("timestamp"))
+            earlier.with_tables(**{f"bronze:{table}": records, f"bronze_files:{table}": records})
+        return earlier
+
     def validation(self, table: str) -> DataFrame:
         return payloads.validation(distinct_files(self.landing(table)), table)
 

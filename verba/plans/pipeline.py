@@ -7,7 +7,7 @@ data itself is written by executors and never passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verba.plans import activity, gold, reports, rules
@@ -79,8 +79,7 @@ def build_silver(spark: SparkSession, landing_dir: str, silver_dir: str, lake: L
     lake = lake or Lake(spark, landing_dir)
     rows, has_files = [], {}
     for t in LANDING_TABLES:
-        records = materialize(lake.bronze_files(t), "records")
-        lake.with_tables(**{f"bronze:{t}": records, f"bronze_files:{t}": records})
+        records = lake.with_records(t).bronze_files(t)
         checks = _checked_without_records(lake, t, records)
         rejects = checks.where(~F.col("valido")).select("tabela", "path", "batch_id", "landed_at", "motivo")
         sinks.append_new(rejects, sinks.table_path(silver_dir, f"_quarantine/{t}"))
@@ -208,6 +207,55 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str, ano: int |
     return spark.read.parquet(overview_path)
 
 
+# What each rule needs besides expenses, and rows of which register.
+RULE_NEEDS = {
+    "SPD-001": ("silver_legislators", None),
+    "SPD-002": ("silver_legislators", None),
+    "SUP-001": ("silver_companies", None),
+    "SUP-002": ("silver_companies", None),
+    "SUP-003": ("silver_sanctions", "CEIS"),
+    "SUP-004": ("silver_sanctions", "CNEP"),
+}
+
+
+def audit_stored(spark: SparkSession, silver_dir: str, gold_dir: str, out_dir: str) -> DataFrame:
+    """Reruns the six rules on stored tables alone; no landed file is read.
+
+    Writes ``alerts`` and ``risk`` under ``out_dir``. Returns one row per rule: what it
+    found, or that something it needs is absent or empty.
+    """
+    lake = Lake(spark, None)
+    for folder, names in ((silver_dir, SILVER_SOURCES), (gold_dir, gold.GOLD_TABLES)):
+        for name in names:
+            table = sinks.read_table(spark, sinks.table_path(folder, name))
+            if table is not None:
+                lake.with_tables(**{name: table})
+    alerts = sinks.store(lake.all_alerts, sinks.table_path(out_dir, "alerts"))
+    sinks.overwrite(rules.risk_score(alerts, lake.silver_legislators), sinks.table_path(out_dir, "risk"))
+    some_expenses = not lake.silver_expenses.isEmpty()
+    checked = []
+    for code, (needed, lista) in RULE_NEEDS.items():
+        rows = lake.silver(needed) if lista is None else lake.silver(needed).where(F.col("lista") == lista)
+        checked.append((code, some_expenses and not rows.isEmpty()))
+    found = alerts.groupBy("code").agg(
+        F.count(F.lit(1)).alias("alertas"),
+        F.count_distinct("deputado_id").alias("parlamentares"),
+        F.sum("score").alias("soma"),
+    )
+    status = spark.createDataFrame(checked, "code string, checked boolean").join(found, "code", "left")
+
+    def counted(name: str, alias: str) -> Column:
+        return F.when(F.col("checked"), F.coalesce(name, F.lit(0))).cast("bigint").alias(alias)
+
+    return status.select(
+        "code",
+        F.when(F.col("checked"), "checked").otherwise("not_checked").alias("status"),
+        counted("alertas", "qtd_alertas"),
+        counted("parlamentares", "qtd_parlamentares"),
+        counted("soma", "score_total"),
+    )
+
+
 def _null_safe_anti(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
     cond = [new[k].eqNullSafe(s[f"_s_{k}"]) for k in keys]

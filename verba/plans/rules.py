@@ -252,7 +252,7 @@ def rule_cnep(activity, sanctions, suppliers, by=()):
     return rule_sanctioned(activity, sanctions, suppliers, "CNEP", by)
 
 
-def as_alerts(rule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def as_alerts(rule: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Projects one rule's evidence onto the common alert schema."""
     cols = set(rule.columns)
     supplier = F.col("cnpj_cpf_fornecedor") if "cnpj_cpf_fornecedor" in cols else F.col("cnpj")
@@ -266,6 +266,7 @@ def as_alerts(rule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         supplier.alias("cnpj_cpf"),
         "nome_fornecedor",
         doc.alias("cod_documento"),
+        *carry,
     )
 
 
@@ -323,8 +324,8 @@ def _detail_line(rule: DataFrame) -> F.Column:
     return F.concat(name, F.lit(f" - {lista} ("), dash_if_null("tipo_sancao"), F.lit(")"))
 
 
-def alert_details(rules: Sequence[DataFrame]) -> DataFrame:
-    """One-line human summary of every alert, with a template per rule."""
+def alert_details(rules: Sequence[DataFrame], carry: Sequence[str] = ()) -> DataFrame:
+    """One-line human summary of every alert, with a template per rule; ``carry`` keeps more columns of it."""
     out = None
     for r in rules:
         supplier = F.col("cnpj_cpf_fornecedor") if "cnpj_cpf_fornecedor" in r.columns else F.col("cnpj")
@@ -336,6 +337,7 @@ def alert_details(rules: Sequence[DataFrame]) -> DataFrame:
             supplier.alias("cnpj_cpf"),
             doc.alias("cod_documento"),
             _detail_line(r).alias("detalhe"),
+            *carry,
         )
         out = line if out is None else out.unionByName(line)
     return out

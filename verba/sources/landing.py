@@ -61,11 +61,16 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     landed = read_table(spark, landing_path(landing_dir, table))
     if landed is None:
         log.warning("%s holds no %s; the feed counts as empty", landing_dir, table)
-        common = "path string, batch_id string, seq int, landed_at timestamp"
-        return spark.createDataFrame([], f"{common}, {REQUESTS[table]}, payload string")
+        return never_landed(spark, table)
     return spread_few_files(landed)
 
 
+def never_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The landing table of a feed without files."""
+    common = "path string, batch_id string, seq int, landed_at timestamp"
+    return spark.createDataFrame([], f"{common}, {REQUESTS[table]}, payload string")
+
+
 def spread_few_files(df: DataFrame) -> DataFrame:
     """Spreads a scan of fewer files than cores over all cores.
 
