@@ -1,9 +1,9 @@
 """Keep the cleaned expense table, monthly totals and the registry work list
 current while landed files stream in.
 
-Files may be delivered in any order, so every micro-batch compares its
-records with the stored first arrival of each document code and keeps only
-earlier ones. Each batch appends to three logs under the job folder, written
+Files may be delivered in any order. Spark's state store holds the first arrival of
+each document code, so a batch touches only the codes it brings, however much has
+landed before. Each batch appends to three logs under the job folder, written
 to a folder of its own epoch so that a replayed batch rewrites the same rows:
 
 * ``changes``: typed expense rows that became the first arrival of their code;
@@ -11,8 +11,11 @@ to a folder of its own epoch so that a replayed batch rewrites the same rows:
   adds, the row it displaced subtracts;
 * ``suppliers``: signed counts per company supplier id, the same way.
 
-The current tables are folds of these logs (:func:`current_expenses`,
-:func:`current_totals`, :func:`current_worklist`). Offsets and commits live
+Only a batch with files that arrived before others already processed looks up the
+rows they displace. At the end of a run the changes are merged into ``expenses``,
+the cleaned table; each version has a folder of its own, and readers take the newest
+(:func:`current_expenses`). Totals and the work list are folds of their small logs
+(:func:`current_totals`, :func:`current_worklist`). Offsets and commits live
 in the streaming checkpoint, so a restarted job resumes after the last
 committed batch and processes no file twice.
 """
@@ -56,43 +59,30 @@ def _deltas(rows: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
     return totals, sups
 
 
+def first_arrivals(pages: DataFrame) -> DataFrame:
+    """The first arrival of each document code in a stream of landed pages: ``cod_documento, row, first, last``.
+
+    ``row.seen`` is the time of the batch that brought it, ``first`` and ``last`` those of the code's batches.
+    """
+    typed = silver.typed_expenses(payloads.flatten_expenses(pages)).withColumn("seen", F.current_timestamp())
+    row = F.struct(*[c for c in typed.columns if c != "cod_documento"])
+    return typed.groupBy("cod_documento").agg(
+        F.min_by(row, F.struct(*_ARRIVAL)).alias("row"), F.min("seen").alias("first"), F.max("seen").alias("last"))
+
+
 def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
-    """Folds one micro-batch of landed expense files into the logs."""
+    """Adds the codes whose first arrival came with this batch to the logs."""
     spark = batch.sparkSession
-    batch = spread_few_files(batch)
-    rejects = payloads.validation(batch, "ceap_pages").where(~F.col("valido")).select(
-        "path", "batch_id", "landed_at", "motivo")
-    rejects.write.mode("overwrite").parquet(_epoch_path(out_dir, "quarantine", epoch))
-
-    typed = silver.typed_expenses(payloads.flatten_expenses(batch))
-    keep = [c for c in [*_ARRIVAL, *silver.EXPENSE_COLUMNS] if c != "cod_documento"]
-    # Payloads are parsed once more here, and the stored log is read once.
-    candidates = first_by(typed, ["cod_documento"], _ARRIVAL, keep).persist()
-    held = [candidates]
-
-    stored = _log(spark, out_dir, "changes", before_epoch=epoch)
-    if stored is None:
-        winners = candidates
-        displaced = None
-    else:
-        keys = candidates.select(F.col("cod_documento").alias("_k")).distinct()
-        relevant = stored.join(keys, stored["cod_documento"].eqNullSafe(keys["_k"]), "left_semi")
-        current = first_by(relevant.drop("epoch"), ["cod_documento"], _ARRIVAL, keep)
-        cur = current.select(
-            F.col("cod_documento").alias("_c_cod"), F.struct(*_ARRIVAL).alias("_c_arr"),
-            *[F.col(c).alias(f"_c_{c}") for c in silver.EXPENSE_COLUMNS if c != "cod_documento"])
-        joined = candidates.join(cur, candidates["cod_documento"].eqNullSafe(cur["_c_cod"]), "left")
-        better = F.col("_c_arr").isNull() | (F.struct(*_ARRIVAL) < F.col("_c_arr"))
-        joined = joined.where(better).persist()
-        held.append(joined)
-        winners = joined.select(*candidates.columns)
-        displaced = joined.where(F.col("_c_arr").isNotNull()).select(
-            *[F.col(f"_c_{c}").alias(c) for c in silver.EXPENSE_COLUMNS if c != "cod_documento"])
-    winners.write.mode("overwrite").parquet(_epoch_path(out_dir, "changes", epoch))
-    winners = spark.read.parquet(_epoch_path(out_dir, "changes", epoch))
-
+    path = _epoch_path(out_dir, "changes", epoch)
+    new = batch.where("row.seen = last").select("cod_documento", "row.*", (F.col("first") < F.col("last")).alias("late"))
+    new.drop("seen").write.mode("overwrite").parquet(path)
+    winners = spark.read.parquet(path)
     plus_t, plus_s = _deltas(winners, 1)
-    if displaced is not None:
+    late = winners.where("late").select(F.col("cod_documento").alias("_k"))
+    if not late.isEmpty():
+        stored = _log(spark, out_dir, "changes", before_epoch=epoch)
+        relevant = stored.join(late, stored["cod_documento"].eqNullSafe(late["_k"]), "left_semi")
+        displaced = first_by(relevant, ["cod_documento"], _ARRIVAL, [c for c in silver.EXPENSE_COLUMNS if c != "cod_documento"])
         minus_t, minus_s = _deltas(displaced, -1)
         plus_t, plus_s = plus_t.unionByName(minus_t), plus_s.unionByName(minus_s)
     plus_t.groupBy("deputado_id", "ano_referencia", "mes_referencia").agg(
@@ -101,8 +91,31 @@ def process_expense_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
     ).write.mode("overwrite").parquet(_epoch_path(out_dir, "totals", epoch))
     plus_s.groupBy("cnpj").agg(F.sum("d_n").alias("d_n")).write.mode("overwrite").parquet(
         _epoch_path(out_dir, "suppliers", epoch))
-    for df in held:
-        df.unpersist()
+
+
+def process_rejects(batch: DataFrame, epoch: int, out_dir: str) -> None:
+    """Stores the files of a batch that were not accepted, with a reason."""
+    rejects = payloads.validation(batch, "ceap_pages").where(~F.col("valido"))
+    rejects.select("path", "batch_id", "landed_at", "motivo").write.mode("overwrite").parquet(
+        _epoch_path(out_dir, "quarantine", epoch))
+
+
+def merge_changes(spark: SparkSession, out_dir: str) -> None:
+    """Upserts the changes since the last version of the ``expenses`` table into a new one."""
+    changes = _log(spark, out_dir, "changes")
+    if changes is None:
+        return
+    newest = changes.agg(F.max("epoch")).first()[0]
+    stored = _log(spark, out_dir, "expenses")
+    done = None if stored is None else stored.agg(F.max("epoch")).first()[0]
+    if newest is None or (done is not None and done >= newest):
+        return
+    columns = [*_ARRIVAL, *silver.EXPENSE_COLUMNS]
+    rows = changes.select(*columns) if done is None else (
+        changes.where(F.col("epoch") > done).select(*columns).unionByName(
+            stored.where(F.col("epoch") == done).select(*columns)))
+    merged = first_by(rows, ["cod_documento"], _ARRIVAL, [c for c in columns if c != "cod_documento"])
+    merged.write.mode("overwrite").parquet(_epoch_path(out_dir, "expenses", newest))
 
 
 def process_registry_batch(batch: DataFrame, epoch: int, out_dir: str) -> None:
@@ -126,55 +139,69 @@ def _handler(process, out_dir: str, publish: bool):
     return handle
 
 
-def _stream(spark: SparkSession, source: str, schema, checkpoint: str, handler, max_files: int | None):
-    reader = spark.readStream.schema(schema)
+def _pages(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """The landing table as a stream of its files."""
+    landed = spark.read.parquet(source)
+    reader = spark.readStream.schema(landed.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = spark.read.parquet(source).inputFiles()
+    files = landed.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + source.rstrip("/").split("/")[-1]):
         # A landing table held in a single file: watch its folder for that name.
         folder, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
+
+
+def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
+    """Processes everything not yet committed, then stops."""
+    writer = stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def run_expense_stream(
     spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None, publish: bool = False
-):
+) -> None:
     """Processes every expense landing file not yet committed, then stops.
 
     With ``publish``, the registry work list is stored after every batch.
 
     ``source`` is the landing folder (or file pattern) of expense pages.
     """
-    schema = spark.read.parquet(source).schema
-    return _stream(spark, source, schema, os.path.join(out_dir, "_checkpoints", "expenses"),
-                   _handler(process_expense_batch, out_dir, publish), max_files_per_batch)
+    pages = _pages(spark, source, max_files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    if len(spark.read.parquet(source).inputFiles()) < cores:
+        pages = pages.repartition(cores)
+    checkpoints = os.path.join(out_dir, "_checkpoints")
+    _run(pages, os.path.join(checkpoints, "rejects"), _handler(process_rejects, out_dir, False))
+    # Kept on disk: the codes seen so far may exceed the executors' memory.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(first_arrivals(pages), os.path.join(checkpoints, "first-arrivals"),
+             _handler(process_expense_batch, out_dir, publish), mode="update")
+    finally:
+        spark.conf.set(provider, before)
+    merge_changes(spark, out_dir)
 
 
 def run_registry_stream(
     spark: SparkSession, source: str, out_dir: str, max_files_per_batch: int | None = None, publish: bool = False
-):
+) -> None:
     """Processes every registry landing file not yet committed, then stops."""
-    schema = spark.read.parquet(source).schema
-    return _stream(spark, source, schema, os.path.join(out_dir, "_checkpoints", "registry"),
-                   _handler(process_registry_batch, out_dir, publish), max_files_per_batch)
+    _run(_pages(spark, source, max_files_per_batch), os.path.join(out_dir, "_checkpoints", "registry"),
+         _handler(process_registry_batch, out_dir, publish))
 
 
 def current_expenses(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cleaned expense table as of the last committed batch."""
-    changes = _log(spark, out_dir, "changes")
-    keep = [c for c in [*_ARRIVAL, *silver.EXPENSE_COLUMNS] if c != "cod_documento"]
-    return first_by(changes.drop("epoch"), ["cod_documento"], _ARRIVAL, keep).select(*silver.EXPENSE_COLUMNS)
+    """The cleaned expense table as of the last completed run."""
+    versions = _log(spark, out_dir, "expenses")
+    if versions is None:
+        # No accepted record so far: the changes are empty.
+        return _log(spark, out_dir, "changes").select(*silver.EXPENSE_COLUMNS)
+    newest = versions.agg(F.max("epoch")).first()[0]
+    return versions.where(F.col("epoch") == F.lit(newest)).select(*silver.EXPENSE_COLUMNS)
 
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
