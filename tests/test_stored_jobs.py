@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from verba import jobs
 from verba.operators.materialize import materialize, remove_materialized
+from verba.sources import sinks
 
 
 def test_ingest_stores_records_and_rejects_once(spark, sf001, workdir):
@@ -20,6 +23,31 @@ def test_ingest_stores_records_and_rejects_once(spark, sf001, workdir):
     assert stored.count() == checks.where("not valido").count()
 
 
+def test_only_new_data_files_are_listed(spark, workdir):
+    path = f"{workdir}/bronze"
+    table = spark.range(6).selectExpr("cast(id % 3 as string) as path", "id")
+    assert sinks.append_new(table.where("path < 2"), path) == 4
+    assert sinks.append_new(table, path) == 2 and sinks.append_new(table, path) == 0
+    assert spark.read.parquet(path).count() == 6
+    table.limit(1).write.mode("overwrite").parquet(path)
+    assert sinks.append_new(table, path) == 4
+
+
+def test_ordered_tables_touch_few_files(spark, sf001, workdir):
+    places = jobs.ordered_tables(spark, sf001, workdir)
+    for name in ("silver_legislators", "silver_expenses", "silver_companies", "silver_amendments", "fact_expenses"):
+        stored = spark.read.parquet(f"{workdir}/{name}")
+        spans = sorted(
+            tuple(r) for r in stored.groupBy(F.input_file_name()).agg(F.min("posicao"), F.max("posicao")).drop("input_file_name()").collect()
+        )
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:])) and spans[0][0] == 1 and spans[-1][1] == stored.count()
+        assert places.where(F.col("table_name") == name).count() == stored.count()
+    fact = spark.read.parquet(f"{workdir}/fact_expenses")
+    assert fact.where("posicao != despesa_key").isEmpty()
+    names = [r.nome_parlamentar for r in spark.read.parquet(f"{workdir}/silver_legislators").orderBy("posicao").collect()]
+    assert names == sorted(names, key=lambda n: (n is None, (n or "").encode()))
+
+
 def test_tables_are_replaced(spark, sf001, workdir):
     for _ in range(2):
         companies = jobs.silver_companies(spark, sf001, workdir)

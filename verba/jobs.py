@@ -28,6 +28,7 @@ from verba.plans import (
     reports,
     risk,
     rules,
+    silver,
 )
 from verba.operators.materialize import materialize
 from verba.plans.lake import Lake
@@ -51,9 +52,10 @@ def _landed(spark: SparkSession, landing_dir: str, table: str, lake_dir: str | N
     return spark.read.parquet(sinks.table_path(lake_dir, f"bronze/{table}"))
 
 
-def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None, order: Sequence[str] = ()) -> DataFrame:
-    """Replaces the table ``name`` under ``out_dir`` (a fresh folder when none is given) and reads it back."""
-    return sinks.store(table, sinks.table_path(out_dir or new_work_dir(spark, "tables"), name), order)
+def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Replaces the table ``name`` under ``out_dir`` (a fresh folder when none is given), in its reading order, and reads it back."""
+    path = sinks.table_path(out_dir or new_work_dir(spark, "tables"), name)
+    return sinks.store(table, path, silver.reading_order(name))
 
 
 def ingest_expenses(spark: SparkSession, landing_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -212,17 +214,19 @@ def feed_servants(spark: SparkSession, landing_dir: str, cpf: str | None = None,
 
 def silver_expenses(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed expenses, one per document code, first arrival wins."""
-    return _stored(spark, Lake(spark, landing_dir).silver_expenses, "silver_expenses", out_dir, ["ano_referencia", "mes_referencia"])
+    return _stored(spark, Lake(spark, landing_dir).silver_expenses, "silver_expenses", out_dir)
 
 
 def silver_legislators(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legislators, one per id, first arrival wins."""
-    return _stored(spark, Lake(spark, landing_dir).silver_legislators, "silver_legislators", out_dir)
+    lake = Lake(spark, landing_dir).with_records("roster_pages")
+    return _stored(spark, lake.silver_legislators, "silver_legislators", out_dir)
 
 
 def silver_companies(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Companies, one per CNPJ, oldest snapshot wins."""
-    return _stored(spark, Lake(spark, landing_dir).silver_companies, "silver_companies", out_dir)
+    lake = Lake(spark, landing_dir).with_records("company_files")
+    return _stored(spark, lake.silver_companies, "silver_companies", out_dir)
 
 
 def silver_partners(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -232,7 +236,8 @@ def silver_partners(spark: SparkSession, landing_dir: str, out_dir: str | None =
 
 def silver_amendments(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
     """Amendments, one per code, Brazilian amounts parsed."""
-    return _stored(spark, Lake(spark, landing_dir).silver_amendments, "silver_amendments", out_dir)
+    lake = Lake(spark, landing_dir).with_records("amendment_pages")
+    return _stored(spark, lake.silver_amendments, "silver_amendments", out_dir)
 
 
 def silver_sanctions(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -618,6 +623,12 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str | None = Non
     return pipeline.investigate(spark, landing_dir, out_dir or new_work_dir(spark, "investigate"), ano)
 
 
+def ordered_tables(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the cleaned tables and the expense fact in reading order; each row's place in it."""
+    lake = Lake(spark, landing_dir).with_records("roster_pages", "company_files", "amendment_pages")
+    return pipeline.ordered_tables(lake, out_dir or new_work_dir(spark, "ordered"))
+
+
 def audit_stored(spark: SparkSession, landing_dir: str, lake_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Reruns the rules on the tables stored under ``lake_dir`` (``silver`` and ``gold``), reading no landed file.

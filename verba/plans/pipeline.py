@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verba.plans import activity, gold, reports, rules
+from verba.plans import activity, gold, reports, rules, silver
+from verba.operators import dense_key
 from verba.operators.materialize import materialize
 from verba.operators.sizing import broadcast_if_small
 from verba.plans.lake import Lake
@@ -90,8 +91,7 @@ def build_silver(spark: SparkSession, landing_dir: str, silver_dir: str, lake: L
             continue
         df = lake.silver_expenses_all if name == "silver_expenses" else lake.silver(name)
         path = sinks.table_path(silver_dir, name)
-        order = ["ano_referencia", "mes_referencia"] if name == "silver_expenses" else []
-        sinks.overwrite(df, path, sort_within=order)
+        sinks.overwrite(df, path, order=silver.reading_order(name))
         rows.append((name, "written", spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
@@ -207,6 +207,31 @@ def investigate(spark: SparkSession, landing_dir: str, out_dir: str, ano: int |
     return spark.read.parquet(overview_path)
 
 
+# Tables read by range, and the column that names their rows.
+ORDERED = {
+    "silver_legislators": "deputado_id",
+    "silver_expenses": "cod_documento",
+    "silver_companies": "cnpj",
+    "silver_amendments": "codigo_emenda",
+    "fact_expenses": "despesa_key",
+}
+
+
+def ordered_tables(lake: Lake, out_dir: str) -> DataFrame:
+    """Writes five tables in their reading order across all files; returns each row's place.
+
+    Names or months that lie together are then in few files, whose statistics let a reader skip the rest.
+    """
+    out = None
+    for name, key in ORDERED.items():
+        placed = dense_key(getattr(lake, name), "posicao", silver.reading_order(name))
+        path = sinks.table_path(out_dir, name)
+        sinks.overwrite(placed, path, order=["posicao"])
+        rows = lake.spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("chave"), "posicao")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # What each rule needs besides expenses, and rows of which register.
 RULE_NEEDS = {
     "SPD-001": ("silver_legislators", None),

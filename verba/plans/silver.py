@@ -8,7 +8,7 @@ becomes null; nothing is trimmed or re-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verba.functions import (
@@ -36,6 +36,19 @@ SILVER_TABLES = (
     "silver_servants",
 )
 
+def reading_order(table: str) -> list[str | Column]:
+    """The order in which a stored table is read: by name or by month; empty where there is none."""
+    month = ["ano_referencia", "mes_referencia", "cod_documento"]
+    orders = {
+        "silver_legislators": ["nome_parlamentar", "deputado_id"],
+        "silver_expenses": month,
+        "silver_companies": ["nome_fantasia", "cnpj"],
+        "silver_amendments": ["ano", F.negative("valor_pago"), "codigo_emenda"],
+        "fact_expenses": month,
+    }
+    return orders.get(table, [])
+
+
 EXPENSE_COLUMNS = [
     "deputado_id", "ano_referencia", "mes_referencia", "tipo_despesa", "cod_documento", "tipo_documento",
     "cod_tipo_documento", "data_documento", "num_documento", "valor_documento", "url_documento",
