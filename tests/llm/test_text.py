@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 from collections import Counter
@@ -165,7 +166,10 @@ def test_examples_read_back(spark):
     assert (row.n_turns, row.loss_chars) == (4, 6) and row.loss_sha256 == hashlib.sha256(b"<s>yes").hexdigest()
 
 
-def test_nearest_equal_brute_force(spark):
+@pytest.mark.parametrize(("shard", "queries", "candidates"), [(4096, 2048, 262_144), (7, 2, 40)])
+def test_nearest_equal_brute_force(spark, monkeypatch, shard, queries, candidates):
+    for name, size in (("SHARD", shard), ("QUERIES", queries), ("CANDIDATES", candidates)):
+        monkeypatch.setattr(top_vectors, name, size)
     random = np.random.default_rng(1)
     vectors = np.round(random.normal(size=(300, 8)), 1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (950, [None] * 8), (1000, [float("nan")] * 8)]
@@ -179,6 +183,39 @@ def test_nearest_equal_brute_force(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got} == want
 
 
+def test_language_chances_equal_all_paths():
+    # Every way to label four words of three languages, by its weight.
+    random = np.random.default_rng(2)
+    scores, moves = random.normal(size=(4, 3)), random.normal(size=(3, 3))
+    single, double = np.zeros((4, 3)), np.zeros((3, 3, 3))
+    for path in itertools.product(range(3), repeat=4):
+        weight = np.exp(sum(scores[t, s] for t, s in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+        for t, s in enumerate(path):
+            single[t, s] += weight
+        for t, pair in enumerate(zip(path, path[1:])):
+            double[t][pair] += weight
+    likely, later = language.forward_backward(scores, np.array([4]), moves)
+    assert np.allclose(likely, single / single[0].sum())
+    pairs = language.move_chances(scores, likely, later, moves, np.arange(3))
+    assert np.allclose(pairs, double / single[0].sum())
+
+
+def test_runs_of_mixed_text(spark):
+    runs = [(["the", "with", "and"], 0), (["der", "mit", "und"], 1)] * 40
+    field = language.fit_runs(runs, ["en", "de"])
+    docs = documents(spark, [None, " \n", "the with and der mit und der", "und"])
+    found = [tuple(r)[:4] for r in language.language_runs(docs, field).orderBy("doc_id", "first_word").collect()]
+    assert found == [(2, 0, 3, "en"), (2, 3, 4, "de"), (3, 0, 1, "de")]
+
+
+def test_filter_keeps_what_the_verdicts_keep(spark):
+    prose = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(60))
+    texts = [*ODD, prose, prose + " #" * 20, (prose + "\n") * 3, prose.replace("word", "1 2 "), prose.replace(" ", "...\n"), prose[:200]]
+    docs = documents(spark, texts * 2)
+    kept = {r.doc_id for r in quality.judge(docs).where("kept").collect()}
+    assert kept == {r.doc_id for r in quality.keep_good(docs).collect()} and len(ODD) in kept and len(kept) < 8
+
+
 def test_language_of_mixed_text():
     runs = [(["the", "and", "with"] * 6, 0), (["der", "und", "mit"] * 6, 1)] * 40
     field = language.fit_runs(runs, ["de" if k else "en" for k in range(2)])

@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from verba.llm.batches import text_slices
-from verba.llm.expressions import split_words, whole_text
+from verba.llm.expressions import BLANKS, split_words, whole_text
 
 UNKNOWN = "und"
 
@@ -79,9 +79,11 @@ def _normal(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=axes, keepdims=True)
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability for every language, for texts that follow one another in ``scores``.
 
+    The second result is how likely each language makes the words after that word, up to a factor.
+
     Texts are cut into stretches of ``STRETCH`` words that advance together. What a
     stretch does to the state before it is one small matrix; a pass over those
     matrices gives every stretch its state at both ends, as if the text were whole.
@@ -111,15 +113,26 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
         leave[at - 1] = _normal((by_place[at] @ leave[at][:, :, None])[:, :, 0] @ change.T)
 
     ahead, state, behind = np.empty_like(out), entry[order], leave[order]
+    later = np.empty_like(out)
     for t, n in enumerate(active):
         at = begins[:n] + t
         state[:n] = _normal((state[:n] @ change if t else state[:n]) * out[at])
         ahead[at] = state[:n]
     for t in range(len(active) - 1, -1, -1):
         at = begins[: active[t]] + t
-        ahead[at] *= behind[: active[t]]
+        later[at] = behind[: active[t]]
+        ahead[at] *= later[at]
         behind[: active[t]] = _normal((behind[: active[t]] * out[at]) @ change.T)
-    return ahead / ahead.sum(axis=1, keepdims=True)
+    return ahead / ahead.sum(axis=1, keepdims=True), later
+
+
+def move_chances(
+    scores: np.ndarray, likely: np.ndarray, later: np.ndarray, moves: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """The probability of each two languages for each word ``at`` and the next one."""
+    follows = np.exp(scores[at + 1] - scores[at + 1].max(axis=1, keepdims=True)) * later[at + 1]
+    onwards = np.exp(moves - moves.max()) * follows[:, None, :]
+    return likely[at][:, :, None] * onwards / onwards.sum(axis=2, keepdims=True)
 
 
 def fit_runs(runs: list[tuple[list[str], int]], languages: list[str], rounds: int = 6, seed: int = 5) -> Field:
@@ -147,7 +160,7 @@ def fit_runs(runs: list[tuple[list[str], int]], languages: list[str], rounds: in
             rows = features[skip + np.arange(len(skip))]
             owner = np.repeat(np.arange(len(seen)), sizes[seen])
             scores = _scores(weights, rows, owner, len(seen))[own]
-            likely = forward_backward(scores, lengths, moves)
+            likely, later = forward_backward(scores, lengths, moves)
             error = np.eye(count)[truth] - likely
             per_word = np.stack([np.bincount(own, error[:, k], len(seen)) for k in range(count)], axis=1)
             slope = (per_word / np.sqrt(sizes[seen])[:, None])[owner]
@@ -156,11 +169,8 @@ def fit_runs(runs: list[tuple[list[str], int]], languages: list[str], rounds: in
             inner = np.ones(len(words), bool)
             inner[np.cumsum(lengths) - 1] = False
             a = np.flatnonzero(inner)
-            # Expected moves given both neighbours' probabilities, against the true ones.
-            change = np.exp(moves - moves.max())
-            pair = likely[a][:, :, None] * change * likely[a + 1][:, None, :]
-            pair /= pair.sum(axis=(1, 2), keepdims=True)
-            move_grad = -pair.sum(axis=0)
+            # Expected moves against the true ones.
+            move_grad = -move_chances(scores, likely, later, moves, a).sum(axis=0)
             np.add.at(move_grad, (truth[a], truth[a + 1]), 1)
             spread_w[used] += grad**2
             spread_m += move_grad**2
@@ -202,7 +212,41 @@ def word_languages(field: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     features, owners = word_features(coded.dictionary)
     own = _scores(field.weights, features, owners, len(coded.dictionary))[coded.indices.to_numpy()]
     lengths = np.diff(lists.offsets.to_numpy())
-    return forward_backward(own, lengths, field.moves), lengths
+    return forward_backward(own, lengths, field.moves)[0], lengths
+
+
+def language_runs(docs: DataFrame, field: Field) -> DataFrame:
+    """The stretches of one language in every text: ``doc_id, first_word, n_words, lang, score``.
+
+    Words count from 0; the score is the mean probability of the stretch's words. Texts without
+    words have no row.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(shared.value.languages, object)
+        for batch in text_slices(batches):
+            likely, lengths = word_languages(shared.value, batch["text"])
+            owner, best = np.repeat(np.arange(len(lengths)), lengths), likely.argmax(axis=1)
+            begins = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(best, prepend=-1) != 0))
+            sizes = np.diff(np.append(begins, len(owner)))
+            total = np.add.reduceat(likely.max(axis=1), begins) if len(begins) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(owner[begins])),
+                    pa.array(begins - (np.cumsum(lengths) - lengths)[owner[begins]]),
+                    pa.array(sizes),
+                    pa.array(names[best[begins]], pa.string()),
+                    pa.array(total / np.maximum(sizes, 1)),
+                ],
+                ["doc_id", "first_word", "n_words", "lang", "score"],
+            )
+
+    # Blanks alone would count as an empty word.
+    trimmed = F.trim(whole_text(), F.lit(BLANKS))
+    return docs.select(F.col("doc_id").cast("long"), trimmed.alias("text")).where("text != ''").mapInArrow(
+        split, "doc_id long, first_word long, n_words long, lang string, score double"
+    )
 
 
 def identify(docs: DataFrame, field: Field) -> DataFrame:

@@ -8,8 +8,9 @@ chooses others.
 
 **Who may link.** Hashes deal a set's shingles into segments, more than two linked
 sets can have differences. So they agree in at least one whole segment, and sets
-that agree in none are never compared. A segment holds several shingles: texts that
-share a phrase or a passage rarely agree in one, however large the corpus.
+that agree in none are never compared. Shingles that the corpus holds very often have
+segments of their own, which are only used where a set's others don't suffice. So texts
+that share a phrase or a common passage rarely agree in one, however large the corpus.
 
 **Who links.** Sets that may link, directly or through others, are joined in one
 task, from their texts. Two relations between sets keep that cheap:
@@ -34,6 +35,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -48,9 +50,13 @@ from verba.operators.components import connected_components
 from verba.operators.materialize import discard, materialize
 from verba.operators.sizing import broadcast_if_small
 
+#: Buckets in which shingles are counted to tell the common ones.
+BUCKET_BITS = 20
 #: Shingles that one task joins; each set counts for a hundred more.
 TASK_SHINGLES = 2_000_000
 
+# Sizes at which bands of sets end: each holds sizes up to about 1.4 times its smallest.
+_TOPS = np.unique(np.ceil(2 ** (np.arange(1, 81) / 2)).astype(np.int64))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -116,30 +122,54 @@ def set_key(values: np.ndarray) -> bytes:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
 
 
-def segments(sets: list[np.ndarray], alike: Likeness) -> tuple[np.ndarray, np.ndarray]:
+def common_buckets(docs: DataFrame, length: int) -> np.ndarray:
+    """Whether the corpus has far more shingles of a bucket than of most; of one size for any corpus."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in text_slices(batches):
+            found, _ = shingles(batch["text"], length)
+            total += np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+
+    counted = docs.select("text").mapInArrow(tally, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    usual = counted.agg(F.sum("n")).first()[0] or 0
+    usual /= 1 << BUCKET_BITS
+    # Chance alone hardly ever brings a bucket this far above the mean.
+    often = counted.where(F.col("n") > usual + 6 * usual**0.5 + 3).select("bucket").toPandas()
+    table = np.zeros(1 << BUCKET_BITS, bool)
+    table[often["bucket"]] = True
+    return table
+
+
+def segments(sets: list[np.ndarray], common: np.ndarray, alike: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of whole segments of the sets, and the set that each belongs to.
 
-    Two linked sets have one in common. Sizes fall into bands, each from a power of two
-    to the next, with a number of segments of its own. A set also takes part in the next
-    band if it may link with a set there.
+    Two linked sets have one in common. Sizes fall into bands, each with a number of
+    segments of its own. A set also takes part in further bands where it may link with a set.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     values = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    band = np.frexp(sizes)[1].astype(np.int64)
+    everyone = np.repeat(np.arange(len(sets)), sizes)
+    late = common[(values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+    order = np.argsort(2 * everyone + late, kind="stable")
+    values, late = values[order], late[order].astype(np.uint64)
+    band = np.searchsorted(_TOPS, sizes, "right")
     largest = 100 * sizes // alike.percent
     keys, owners = [], []
-    for up in (0, 1):
-        top = 1 << (band + up)
-        joins = (sizes > 0) & (largest >= top >> 1)
+    for up in count():
+        top = _TOPS[band + up]
+        joins = (sizes > 0) & ((largest >= _TOPS[band + up - 1]) if up else True)
+        if not joins.any():
+            break
         wanted = alike.differences(sizes + np.minimum(largest, top - 1)) + 1
         parts = alike.differences(2 * top) * 11 // 10 + 2
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        taken = joins[owner]
-        owner, held = owner[taken], values[taken]
-        if not len(held):
-            continue
-        # The values ascend, so each segment is a run of them.
-        part = ((held >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        taken = joins[everyone]
+        owner, held = everyone[taken], values[taken]
+        # The values ascend, the common ones after the others, so each segment is a run of them.
+        number = parts[owner].astype(np.uint64)
+        part = (((held >> np.uint64(32)) * number) >> np.uint64(32)) + late[taken] * number
         begins = np.flatnonzero(np.diff(part, prepend=part[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
         label = part + (top[owner].astype(np.uint64) << np.uint64(24))
         whole = _mixed(np.add.reduceat(_mixed(held), begins) + label[begins] * _FACTORS[0])
@@ -149,7 +179,7 @@ def segments(sets: list[np.ndarray], alike: Likeness) -> tuple[np.ndarray, np.nd
         keys.append(whole[first])
         owners.append(owner[begins][first])
         # Sets with too few filled segments could agree in empty ones alone. Then both have too few, and they
-        # share one of their smallest shingles.
+        # share one of their first shingles.
         place = np.arange(len(held)) - np.searchsorted(owner, owner)
         single = (filled < wanted)[owner] & (place < wanted[owner])
         keys.append(_mixed(held[single] + (top[owner[single]].astype(np.uint64)) * _FACTORS[0]))
@@ -165,13 +195,14 @@ def _lists(owners: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order], pa.int64()))
 
 
-def signatures(docs: DataFrame, alike: Likeness) -> DataFrame:
+def signatures(docs: DataFrame, common: np.ndarray, alike: Likeness) -> DataFrame:
     """Per document its set's size and key, and what shows which other sets it may link with.
 
     ``set_id`` is a short form of the key. Where texts read together agree in a segment,
     only the first keeps it in ``segments``; the others name that one in ``near``. So a
     segment that very many texts share is sent on few times.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -179,7 +210,7 @@ def signatures(docs: DataFrame, alike: Likeness) -> DataFrame:
             n = len(sets)
             keys = [set_key(s) if len(s) else None for s in sets]
             ids = np.array([int.from_bytes((k or b"")[:8], "little", signed=True) for k in keys], np.int64)
-            found, owner = segments(sets, alike)
+            found, owner = segments(sets, shared.value, alike)
             _, first, same = np.unique(found, return_index=True, return_inverse=True)
             kept = first[same] == np.arange(len(found))
             pairs = np.unique(np.stack([owner[~kept], ids[owner[first[same]]][~kept]], axis=1), axis=0)
@@ -341,7 +372,7 @@ def components(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     number of documents it links with; ``representative`` marks one text of each
     component (all rows with that id and text).
     """
-    signed = materialize(signatures(docs, alike), "signatures")
+    signed = materialize(signatures(docs, common_buckets(docs, alike.words), alike), "signatures")
     groups = linkable_groups(signed)
     rows = materialize(signed.drop("segments", "near"), "set-keys")
     discard(signed)

@@ -2,9 +2,10 @@
 
 A document passes when no rule rejects it, so the order of the rules changes
 only the time spent. ``ordered`` measures each rule on a sample: how many
-documents it rejects and how long it takes. The cascade then asks first the
-rules with the most rejections per second, and one ``CASE`` expression stops at
-the first that rejects.
+documents it rejects and how long it takes, with the counts it needs. The cascade
+then asks first the rules with the most rejections per second, and one ``CASE``
+expression stops at the first that rejects; what later rules would count is never
+counted. Only ``judge``, which reports all counts, takes them for every document.
 
 Rows without text count as having no words and are rejected. Repeated rows are
 judged alike; extra columns pass through untouched.
@@ -30,10 +31,10 @@ _LOW = (1 << 31) - 1
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` turns a struct of :func:`counts` into a condition that is never null."""
+    """``rejects`` turns the counts by name (see :func:`counts`) into a condition that is never null."""
 
     name: str
-    rejects: Callable[[Column], Column]
+    rejects: Callable[[Column | dict[str, Column]], Column]
 
 
 def word_chars(text: Column) -> Column:
@@ -131,9 +132,27 @@ def counts(text: Column) -> Column:
     )
 
 
+def separate_counts(text: Column, words: Column) -> dict[str, Column]:
+    """The same counts, each computed only where a condition uses it."""
+    lines = filled_lines(text)
+    return {
+        "n_words": F.size(words).cast("long"),
+        "word_chars": word_chars(text),
+        "n_symbols": symbol_count(text),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_repeat_words": repeated_words(words),
+    }
+
+
+def repeats_itself(c: Column | dict[str, Column]) -> Column:
+    """More than half of the words are in repeated three-word windows."""
+    return 100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"]
+
+
 def fails_basics(c: Column) -> Column:
     """Fewer than 50 words, or more than half of them in repeated three-word windows."""
-    return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
+    return (c["n_words"] < MIN_WORDS) | repeats_itself(c)
 
 
 def default_rules(text: Column) -> list[Rule]:
@@ -160,7 +179,7 @@ def ordered(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, longest
     usual = docs.select("text").where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
     rows = usual.sample(0.2, seed=1).take(sample_rows)
     sample = docs.sparkSession.createDataFrame(rows, usual.schema)
-    sample = sample.select("text", counts(whole_text()).alias("_counts")).cache()
+    sample = sample.select("text", split_words(whole_text()).alias("words")).cache()
     try:
         rows = sample.count()
         if rows == 0:
@@ -175,14 +194,14 @@ def ordered(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000, longest
         idle = seconds(F.lit(False))[0]
         gain = {}
         for rule in rules:
-            took, rejected = seconds(rule.rejects(F.col("_counts")))
+            took, rejected = seconds(rule.rejects(separate_counts(whole_text(), F.col("words"))))
             gain[rule.name] = (rejected / rows) / max(took - idle, 1e-3)
         return sorted(rules, key=lambda rule: -gain[rule.name])
     finally:
         sample.unpersist()
 
 
-def rejected_by(rules: list[Rule], c: Column) -> Column:
+def rejected_by(rules: list[Rule], c: Column | dict[str, Column]) -> Column:
     """True once a rule rejects; the later rules are then not evaluated."""
     verdict = F.lit(False)
     for rule in reversed(rules):
@@ -209,5 +228,9 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
 def keep_good(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """The documents that pass, with all their columns."""
     text = whole_text()
-    cascade = ordered(docs, rules or default_rules(text))
-    return docs.where(~let(counts(text), lambda c: F.when(fails_basics(c), True).otherwise(rejected_by(cascade, c))))
+    cascade = ordered(docs, [*(rules or default_rules(text)), Rule("repeated words", repeats_itself)])
+
+    def rejected(words: Column) -> Column:
+        return F.when(F.size(words) < MIN_WORDS, True).otherwise(rejected_by(cascade, separate_counts(text, words)))
+
+    return docs.where(~let(split_words(text), rejected))

@@ -9,7 +9,8 @@ non-essential: a candidate in none of the other terms' lists can be left out. Th
 rest are scored term by term, the largest bounds first, and dropped once they can't
 catch up. Shards report their k best, which are then merged.
 
-Queries and candidates meet in blocks of bounded size. Vectors that are null, or
+A task holds a block of queries and reads its share of the candidates past them, shard
+after shard; the best found so far raise the score that later shards must reach. Vectors that are null, or
 hold nulls or values that aren't finite, take no part; neither do null ids.
 Components beyond a vector's end count as 0. Repeated ids are separate candidates.
 """
@@ -17,16 +18,18 @@ Components beyond a vector's end count as 0. Repeated ids are separate candidate
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: Vectors of a shard and queries of a block.
+#: Vectors of a shard, queries of a block, and candidates that a task reads.
 SHARD = 4096
-QUERIES = 256
+QUERIES = 2048
+CANDIDATES = 262_144
 
 
 def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -41,11 +44,19 @@ def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def best_of_shard(
-    query: np.ndarray, own_id: int, ids: np.ndarray, shard: np.ndarray, high: np.ndarray, low: np.ndarray, k: int
+    query: np.ndarray,
+    own_id: int,
+    ids: np.ndarray,
+    shard: np.ndarray,
+    high: np.ndarray,
+    low: np.ndarray,
+    k: int,
+    reached: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places in the shard and scores of the query's k best candidates, ties to the smaller id.
 
     ``shard`` holds a row for each dimension; ``high`` and ``low`` are each dimension's extremes, 0 included.
+    ``reached`` is the score of the k-th best so far; candidates below it may be left out.
     """
     bounds = np.where(query > 0, query * high, query * low)
     order = np.argsort(-bounds, kind="stable")
@@ -57,7 +68,7 @@ def best_of_shard(
     if len(seeds) > 4 * k:
         seeds = seeds[np.argpartition(-strong[seeds], 4 * k)[: 4 * k]]
     seed_scores = query @ shard[:, seeds]
-    least = np.sort(seed_scores)[-k] if len(seeds) >= k else -np.inf
+    least = max(reached, np.sort(seed_scores)[-k] if len(seeds) >= k else -np.inf)
     # Essential terms: without any of them, a candidate stays below the k-th score.
     essential = int(np.argmax(rest < least)) if (rest < least).any() else len(order)
     listed = np.zeros(len(ids), bool)
@@ -87,44 +98,55 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """
     terms = quantized(vectors)
     rows = terms.count()
-    shards, blocks = rows // SHARD + 1, rows // every // QUERIES + 1
-
-    def packed(df: DataFrame, parts: int, name: str) -> DataFrame:
-        """Rows of at most a few thousand vectors each, dealt by a hash."""
-        deal = F.pmod(F.xxhash64("vec_id", "terms"), F.lit(parts))
-        return df.groupBy(deal.alias(name)).agg(F.collect_list(F.struct("vec_id", "terms")).alias(name + "_rows"))
-
-    queries = packed(terms.where(F.col("vec_id") % every == 0), blocks, "block")
-    candidates = packed(terms, shards, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    blocks = rows // every // QUERIES + 1
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    parts = max(rows // CANDIDATES + 1, min(2 * cores, rows // SHARD + 1))
+
+    def dealt(count: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "terms"), F.lit(count)).cast("int")
+
+    def every_one(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    queries = terms.where(F.col("vec_id") % every == 0).withColumn("block", dealt(blocks)).withColumn("part", every_one(parts))
+    candidates = terms.withColumn("part", dealt(parts)).withColumn("block", every_one(blocks))
+    met = (
+        queries.withColumn("candidate", F.lit(False))
+        .unionByName(candidates.withColumn("candidate", F.lit(True)))
+        .repartition(parts * blocks, "block", "part")
+        .sortWithinPartitions("block", "part", "candidate")
+    )
 
-    def matrix(cell: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, lists = cell.field("vec_id").to_numpy(), cell.field("terms")
+    def matrix(lists: pa.ListArray, width: int) -> np.ndarray:
         sizes = np.diff(lists.offsets.to_numpy())
-        out = np.zeros((len(ids), max(sizes, default=0)), np.int64)
+        out = np.zeros((len(lists), max(width, sizes.max(initial=1))), np.int64)
         out[np.arange(out.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
-        return ids, out
+        return out
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                query_ids, query_terms = matrix(batch["block_rows"][at].values)
-                ids, shard = matrix(batch["shard_rows"][at].values)
-                width = max(query_terms.shape[1], shard.shape[1], 1)
-                query_terms = np.pad(query_terms, ((0, 0), (0, width - query_terms.shape[1])))
-                shard = np.ascontiguousarray(np.pad(shard, ((0, 0), (0, width - shard.shape[1]))).T)
-                high, low = np.maximum(shard.max(axis=1), 0), np.minimum(shard.min(axis=1), 0)
-                found = [best_of_shard(q, i, ids, shard, high, low, k) for i, q in zip(query_ids, query_terms)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(query_ids, [len(places) for places, _ in found])),
-                        pa.array(ids[np.concatenate([places for places, _ in found])]),
-                        pa.array(np.concatenate([scores for _, scores in found])),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
-
-    # One row to a batch and task at a time bounds the memory, whatever the table's size.
-    met = candidates.join(queries, "block").repartition(shards * blocks, "block", "shard").select("block_rows", "shard_rows")
+        for queries, shards in _meetings(batches):
+            ids, own = queries["vec_id"].to_numpy(), matrix(queries["terms"], 0)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ids)
+            for shard in shards:
+                others, terms = shard["vec_id"].to_numpy(), matrix(shard["terms"], own.shape[1])
+                own = np.pad(own, ((0, 0), (0, terms.shape[1] - own.shape[1])))
+                terms = np.ascontiguousarray(terms.T)
+                high, low = np.maximum(terms.max(axis=1), 0), np.minimum(terms.min(axis=1), 0)
+                for q, (best, scores) in enumerate(found):
+                    reached = scores[-1] if len(scores) == k else -np.inf
+                    places, new = best_of_shard(own[q], ids[q], others, terms, high, low, k, reached)
+                    best, scores = np.append(best, others[places]), np.append(scores, new)
+                    kept = np.lexsort((best, -scores))[:k]
+                    found[q] = best[kept], scores[kept]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(ids, [len(best) for best, _ in found])),
+                    pa.array(np.concatenate([best for best, _ in found])),
+                    pa.array(np.concatenate([scores for _, scores in found])),
+                ],
+                ["query_id", "vec_id", "score"],
+            )
+
     found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -132,3 +154,35 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
+    """Each block of queries with the shards of candidates that follow it in a task's sorted rows."""
+
+    def runs() -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(int) for c in ("block", "part", "candidate")])
+            edges = [0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1), batch.num_rows]
+            for a, b in zip(edges[:-1], edges[1:]):
+                for at in range(a, b, SHARD):
+                    yield tuple(keys[:, a]), batch.slice(at, min(SHARD, b - at))
+
+    def joined(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+
+    def shards(group: Iterator[tuple[tuple, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for _, rows in group:
+            held.append(rows)
+            if sum(part.num_rows for part in held) >= SHARD:
+                yield joined(held)
+                held = []
+        if held:
+            yield joined(held)
+
+    queries, owner = None, None
+    for (block, part, candidate), group in groupby(runs(), key=lambda run: run[0]):
+        if not candidate:
+            queries, owner = joined([rows for _, rows in group]), (block, part)
+        elif owner == (block, part):
+            yield queries, shards(group)
