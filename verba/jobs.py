@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 
 from verba.plans import (
     activity,
+    amendments,
     analytics,
     changes,
     clusters,
     custom,
     duplicates,
+    evidence,
+    history,
     losses,
     networks,
     parties,
     pipeline,
     reports,
+    requests,
     risk,
     rules,
     silver,
+    suppliers,
 )
 from verba.operators.materialize import materialize
 from verba.plans.lake import Lake
@@ -143,6 +148,20 @@ def missing_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
     return a.unionByName(b).select("feed", "batch_id", "request_id", "req_ano", "pagina")
 
 
+def request_plan(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every request still to be sent so that rosters, expenses, companies and amendments are complete."""
+    lake = Lake(spark, landing_dir)
+    asked = {
+        "roster_pages": ["req_legislatura", "req_pagina"],
+        "ceap_pages": ["req_deputado_id", "req_ano", "req_pagina"],
+        "company_files": ["req_cnpj"],
+        "amendment_pages": ["req_nome_autor"],
+    }
+    files = {t: payloads.validation(lake.landing(t), t, carry=request) for t, request in asked.items()}
+    suppliers_known = analytics.enrich_suppliers(lake.supplier_worklist, lake.silver_companies)
+    return requests.request_plan(files, missing_pages(spark, landing_dir), lake.silver_legislators, suppliers_known)
+
+
 def expense_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Documents landed more than once with a different net amount."""
     return analytics.expense_revisions(Lake(spark, landing_dir).bronze_files("ceap_pages"))
@@ -318,6 +337,23 @@ def duplicate_invoices(spark: SparkSession, landing_dir: str) -> DataFrame:
     return duplicates.duplicate_invoices(lake.silver_expenses, lake.supplier_names)
 
 
+def inactive_supplier_payments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Expenses paid to companies that the registry already showed as not active."""
+    lake = Lake(spark, landing_dir)
+    return suppliers.inactive_supplier_payments(lake.silver_expenses, lake.bronze("company_files"))
+
+
+def unidentified_suppliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Tax ids proposed for suppliers landed without one."""
+    lake = Lake(spark, landing_dir).with_records("company_files")
+    return suppliers.unidentified_suppliers(lake.silver_expenses, lake.silver_companies)
+
+
+def amendment_execution(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Money committed, settled and paid for amendments per year and government function."""
+    return amendments.amendment_execution(Lake(spark, landing_dir).bronze("amendment_pages"))
+
+
 def supplier_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each supplier's share of a rostered legislator's spending."""
     return activity.supplier_share(Lake(spark, landing_dir).rostered_expenses)
@@ -414,6 +450,15 @@ def alert_details(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rules.alert_details(Lake(spark, landing_dir).rules)
 
 
+def alert_evidence(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed records behind every alert, with source file and invoice link."""
+    lake = Lake(spark, landing_dir).with_records("company_files", "sanction_pages")
+    traced = materialize(silver.silver_expenses(lake.bronze("ceap_pages"), carry=["path", "pos"]), "traced-expenses")
+    lake.with_tables(silver_expenses=traced.drop("path", "pos"))
+    alerts = materialize(lake.all_alerts, "alerts")
+    return evidence.alert_evidence(alerts, traced, lake.bronze("company_files"), lake.bronze("sanction_pages"))
+
+
 def risk_score(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Alert count, summed score and band per legislator."""
     return Lake(spark, landing_dir).risk_score
@@ -649,6 +694,13 @@ def merge_landings(spark: SparkSession, landing_dir: str, desde, lake_dir: str |
     return pipeline.merge_landings(spark, landing_dir, lake_dir or new_work_dir(spark, "merge"), desde)
 
 
+def build_history(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores every version of the cleaned records with its period of validity, and lists them."""
+    lake = Lake(spark, landing_dir)
+    records = {name: lake.bronze(pipeline.SILVER_SOURCES[name]) for name in history.HISTORIES}
+    return history.build_history(records, out_dir or new_work_dir(spark, "history"))
+
+
 def custom_rule(spark: SparkSession, landing_dir: str, extra=None, out_dir: str | None = None) -> DataFrame:
     """Summary lines of the six rules plus user rules (default: repeated invoices).
 

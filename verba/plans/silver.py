@@ -8,6 +8,8 @@ becomes null; nothing is trimmed or re-cased.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,11 @@ EXPENSE_COLUMNS = [
 ]
 
 
-def typed_expenses(bronze: DataFrame) -> DataFrame:
-    """Types every landed expense record, keeping its arrival columns."""
+def typed_expenses(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Types every landed expense record, keeping its arrival columns and those in ``carry``."""
     b = blank_strings_to_null(bronze)
     return b.select(
-        *RECORD_ORDER,
+        *dict.fromkeys([*RECORD_ORDER, *carry]),
         F.col("deputado_id").cast("bigint").alias("deputado_id"),
         parse_int("ano").alias("ano_referencia"),
         parse_int("mes").alias("mes_referencia"),
@@ -83,17 +85,25 @@ def typed_expenses(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_expenses(bronze: DataFrame) -> DataFrame:
-    """One typed row per ``cod_documento`` (null codes form one row), first arrival wins."""
-    typed = typed_expenses(bronze)
+def silver_expenses(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One typed row per ``cod_documento`` (null codes form one row), first arrival wins.
+
+    ``carry`` names more columns of the landed record to keep, such as where it was landed.
+    """
+    typed = typed_expenses(bronze, carry)
     keep = [c for c in EXPENSE_COLUMNS if c != "cod_documento"]
-    return first_by(typed, ["cod_documento"], RECORD_ORDER, keep).select(*EXPENSE_COLUMNS)
+    return first_by(typed, ["cod_documento"], RECORD_ORDER, [*keep, *carry]).select(*EXPENSE_COLUMNS, *carry)
 
 
-def silver_legislators(bronze: DataFrame) -> DataFrame:
-    """One row per legislator id (null ids form one row), first arrival wins."""
+LEGISLATOR_COLUMNS = [
+    "deputado_id", "nome_parlamentar", "sigla_partido", "sigla_uf", "id_legislatura", "url_foto", "email",
+]
+
+
+def typed_legislators(bronze: DataFrame) -> DataFrame:
+    """Types every landed roster record, keeping its arrival columns."""
     b = blank_strings_to_null(bronze)
-    typed = b.select(
+    return b.select(
         *RECORD_ORDER,
         parse_int("id", "bigint").alias("deputado_id"),
         F.col("nome").alias("nome_parlamentar"),
@@ -103,8 +113,11 @@ def silver_legislators(bronze: DataFrame) -> DataFrame:
         "url_foto",
         "email",
     )
-    keep = ["nome_parlamentar", "sigla_partido", "sigla_uf", "id_legislatura", "url_foto", "email"]
-    return first_by(typed, ["deputado_id"], RECORD_ORDER, keep)
+
+
+def silver_legislators(bronze: DataFrame) -> DataFrame:
+    """One row per legislator id (null ids form one row), first arrival wins."""
+    return first_by(typed_legislators(bronze), ["deputado_id"], RECORD_ORDER, LEGISLATOR_COLUMNS[1:])
 
 
 COMPANY_COLUMNS = [
@@ -113,11 +126,11 @@ COMPANY_COLUMNS = [
 ]
 
 
-def silver_companies(bronze: DataFrame) -> DataFrame:
-    """One row per normalised CNPJ from the oldest landed snapshot."""
+def typed_companies(bronze: DataFrame) -> DataFrame:
+    """Types every landed registry snapshot, keeping its arrival columns."""
     b = bronze.drop("qsa")
     b = blank_strings_to_null(b)
-    typed = b.select(
+    return b.select(
         *FILE_ORDER,
         strip_tax_punctuation("cnpj").alias("cnpj"),
         "razao_social",
@@ -129,7 +142,11 @@ def silver_companies(bronze: DataFrame) -> DataFrame:
         "uf",
         "municipio",
     )
-    return first_by(typed, ["cnpj"], FILE_ORDER, COMPANY_COLUMNS[1:]).select(*COMPANY_COLUMNS)
+
+
+def silver_companies(bronze: DataFrame) -> DataFrame:
+    """One row per normalised CNPJ from the oldest landed snapshot."""
+    return first_by(typed_companies(bronze), ["cnpj"], FILE_ORDER, COMPANY_COLUMNS[1:]).select(*COMPANY_COLUMNS)
 
 
 def silver_partners(bronze: DataFrame) -> DataFrame:
@@ -155,10 +172,10 @@ AMENDMENT_COLUMNS = [
 ]
 
 
-def silver_amendments(bronze: DataFrame) -> DataFrame:
-    """One row per amendment code, first arrival wins, Brazilian amounts parsed."""
+def typed_amendments(bronze: DataFrame) -> DataFrame:
+    """Types every landed amendment record, keeping its arrival columns."""
     b = blank_strings_to_null(bronze)
-    typed = b.select(
+    return b.select(
         *RECORD_ORDER,
         "codigo_emenda",
         parse_int("ano").alias("ano"),
@@ -171,6 +188,11 @@ def silver_amendments(bronze: DataFrame) -> DataFrame:
         "subfuncao",
         *[parse_brl_amount(c).alias(c) for c in AMENDMENT_AMOUNTS],
     )
+
+
+def silver_amendments(bronze: DataFrame) -> DataFrame:
+    """One row per amendment code, first arrival wins, Brazilian amounts parsed."""
+    typed = typed_amendments(bronze)
     return first_by(typed, ["codigo_emenda"], RECORD_ORDER, AMENDMENT_COLUMNS[1:]).select(*AMENDMENT_COLUMNS)
 
 
@@ -192,10 +214,10 @@ def silver_sanctions(bronze: DataFrame) -> DataFrame:
 CONTRACT_COLUMNS = ["codigo_orgao", "numero", "objeto", "fornecedor", "cnpj_fornecedor", "data_contrato", "valor"]
 
 
-def silver_contracts(bronze: DataFrame) -> DataFrame:
-    """One row per (agency, contract number), first arrival wins."""
+def typed_contracts(bronze: DataFrame) -> DataFrame:
+    """Types every landed contract record, keeping its arrival columns."""
     b = blank_strings_to_null(bronze)
-    typed = b.select(
+    return b.select(
         *RECORD_ORDER,
         "codigo_orgao",
         "numero",
@@ -205,6 +227,11 @@ def silver_contracts(bronze: DataFrame) -> DataFrame:
         parse_date("data_contrato").alias("data_contrato"),
         parse_amount("valor").alias("valor"),
     )
+
+
+def silver_contracts(bronze: DataFrame) -> DataFrame:
+    """One row per (agency, contract number), first arrival wins."""
+    typed = typed_contracts(bronze)
     return first_by(typed, ["codigo_orgao", "numero"], RECORD_ORDER, CONTRACT_COLUMNS[2:]).select(*CONTRACT_COLUMNS)
 
 

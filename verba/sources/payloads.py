@@ -280,8 +280,8 @@ SHAPES = {
 }
 
 
-def validation(landed: DataFrame, table: str) -> DataFrame:
-    """Shape check of each landed row: ``valido``, ``motivo`` and ``n_registros``.
+def validation(landed: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Shape check of each landed row: ``valido``, ``motivo`` and ``n_registros``, and its columns in ``carry``.
 
     Reasons, checked in order: ``json_invalido`` (not JSON); for envelopes
     ``sem_dados`` (no object with key dados) then ``dados_nao_lista``; for
@@ -305,7 +305,7 @@ def validation(landed: DataFrame, table: str) -> DataFrame:
     else:
         count = F.size(parsed_whole(payload, ARRAY_SCHEMA))
         reason = F.when(~is_json, "json_invalido").otherwise("nao_lista")
-    counted = landed.select("path", "batch_id", "landed_at", "payload", count.alias("n_registros"))
+    counted = landed.select("path", "batch_id", "landed_at", *carry, "payload", count.alias("n_registros"))
     accepted = F.col("n_registros").isNotNull()
     return counted.select(
         F.lit(table).alias("tabela"),
@@ -315,4 +315,5 @@ def validation(landed: DataFrame, table: str) -> DataFrame:
         accepted.alias("valido"),
         F.when(~accepted, reason).alias("motivo"),
         F.col("n_registros").cast("int").alias("n_registros"),
+        *carry,
     )
