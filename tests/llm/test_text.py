@@ -122,6 +122,59 @@ def test_reworded_notice_is_found_wherever_it_starts(spark):
     assert {(r.labels, r.score) for r in rows} == {("gpl", 28 / 32)} and len(rows) == len(texts)
 
 
+def test_licenses_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    notices = {label: re.findall(r"[a-z0-9]+", text.lower()) for label, text in licenses.NOTICES.items()}
+    texts = []
+    for k in range(60):
+        words = [f"w{i}" for i in random.integers(0, 40, random.integers(0, 150))]
+        for notice in random.choice(list(notices), 2):
+            kept = [w for w in notices[notice] if random.random() > k % 6 / 15]
+            at = random.integers(0, len(words) + 1)
+            words[at:at] = kept
+        texts.append(" ".join(words + ["cc", "by"] * (k % 3)))
+    for row in licenses.scan(documents(spark, texts)).collect():
+        words, shares = texts[row.doc_id].split(), {}
+        for label, notice in notices.items():
+            wanted, window = set(notice), 2 * len(notice)
+            share = max((len(wanted & set(words[i : i + window])) for i in range(len(words))), default=0) / len(wanted)
+            if share >= licenses.CONTAINMENT:
+                shares[label] = share
+        assert {q.label: q.share for q in row.quotes} == shares
+        for quote in row.quotes:
+            wanted, held = set(notices[quote.label]), words[quote.first_word : quote.last_word + 1]
+            assert len(wanted & set(held)) / len(wanted) == quote.share and {held[0], held[-1]} <= wanted
+        named = [
+            (i, label)
+            for phrase, label in licenses.PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        assert (row.n_words, row.n_base) == (len(words), len(named))
+        assert (row.first_word, row.last_word) == ((min(named)[0], max(named)[0]) if named else (None, None))
+        assert row.labels == ",".join(sorted({label for _, label in named} | set(shares)))
+
+
+def test_base_secrets_equal_brute_force(spark):
+    # Made-up credentials, whole and broken, in random order.
+    random = np.random.default_rng(9)
+    pieces = ["password", "API_key", "apikey", "Token", '"', "'", ":", "=", " ", "  ", "\n", "AKIA", "AKIA" + "Q7" * 7, "AKIA" + "Z" * 13]
+    pieces += ["0123456789abcdef", "deadbeef", "abcdefghijkl", "short", "é", "𝒳", "x+/_.=-", "Ab3xY7zQ9"]
+    texts = ["".join(random.choice(pieces, random.integers(1, 60))) for _ in range(400)]
+    assign = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for row in secrets.find_secrets(documents(spark, texts)).collect():
+        text, spans = texts[row.doc_id], []
+        for order, (kind, pattern, group, least) in enumerate(
+            [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+        ):
+            spans += [(m.start(), order, kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        base = [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest(), text
+        assert set(base) <= set(row.spans.split(","))
+        kinds = Counter(kind for _, _, kind, _ in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+
+
 def test_tokens_equal_the_library(spark, monkeypatch):
     monkeypatch.setattr(bpe, "PIECE", 700)
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -166,6 +219,28 @@ def test_examples_read_back(spark):
     assert (row.n_turns, row.loss_chars) == (4, 6) and row.loss_sha256 == hashlib.sha256(b"<s>yes").hexdigest()
 
 
+def test_examples_of_random_conversations_read_back(spark):
+    # Made-up turns of control strings and their escaped forms.
+    random = np.random.default_rng(10)
+    pieces = ["<s>", "</s>", "[INST]", "[/INST]", "<", "^", "<^", "m>", "\\", "\n", " ", "é", "𝒳", "word", ""]
+    talks = {
+        talk: [(str(random.choice(["user", "assistant", "system"])), "".join(random.choice(pieces, 8))) for _ in range(talk % 7 + 1)]
+        for talk in range(80)
+    }
+    rows = [(talk, turn, *said) for talk, turns in talks.items() for turn, said in enumerate(turns)]
+    random.shuffle(rows)
+    rows = [(int(talk), int(turn), str(role), str(text)) for talk, turn, role, text in rows]
+    examples = chat.training_examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = {r.conv_id: r for r in chat.read_back(examples).collect()}
+    assert found.keys() == talks.keys()
+    for talk, turns in talks.items():
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        replies = "".join(text for role, text in turns if role == "assistant")
+        row = found[talk]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), hashlib.sha256(said.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(replies), hashlib.sha256(replies.encode()).hexdigest())
+
+
 @pytest.mark.parametrize(("shard", "queries", "candidates"), [(4096, 2048, 262_144), (7, 2, 40)])
 def test_nearest_equal_brute_force(spark, monkeypatch, shard, queries, candidates):
     for name, size in (("SHARD", shard), ("QUERIES", queries), ("CANDIDATES", candidates)):

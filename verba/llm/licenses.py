@@ -8,9 +8,10 @@ has. They are counted only inside blocks that hold enough of the template's word
 blocks overlap so far that every window lies wholly in one.
 
 The template's words are ordered by how many documents hold them, the rarest
-first. A match must then hold one of the first few (prefix filter), leave enough
-words after the first one it holds (positional filter) and hold enough of them in
-all (length filter). No matching window is lost; the rest are never formed.
+first. A text with a match must then hold one of the first few (prefix filter), so
+many up to a later position that those after it can make up the rest (positional
+filter), and enough of them in all (length filter). No matching window is lost; the
+rest are never formed.
 
 A null text is an empty one without words. Repeated rows give equal rows.
 """
@@ -84,8 +85,12 @@ def rarest_first(docs: DataFrame, notices: dict[str, str]) -> dict[str, list[str
     }
 
 
-def _containment(words: Column, notice: list[str], window: int) -> Column:
-    """The largest share of the notice's words that one window holds; 0 below the threshold."""
+def _quote(words: Column, label: str, notice: list[str], window: int) -> Column:
+    """Where one window holds the largest share of the notice's words; null below the threshold.
+
+    Struct ``label, share, first_word, last_word``. Of several such windows it is the last,
+    without the words after those that count.
+    """
     size = len(notice)
     need = math.ceil(CONTAINMENT * size)
     wanted = F.array(*map(F.lit, notice))
@@ -98,20 +103,23 @@ def _containment(words: Column, notice: list[str], window: int) -> Column:
         F.sequence(F.lit(0), F.floor((F.size(words) - 1) / window).cast("int")),
         lambda k: held_from(k * window, 2 * window - 1) >= need,
     )
-    in_block = F.sequence(F.lit(0), F.lit(window - 1))
-    best = F.array_max(
-        F.transform(
-            blocks, lambda k: F.array_max(F.transform(in_block, lambda i: held_from(k * window + i, window)))
-        )
-    )
 
-    def filtered(held: Column) -> Column:
-        after_first = size - F.array_position(wanted, F.get(held, F.lit(0))) + 1
-        return F.when((F.size(held) >= need) & (after_first >= need), best).otherwise(0)
+    def best_of(block: Column) -> Column:
+        starts = F.sequence(block * window, (block + 1) * window - 1)
+        return F.array_max(F.transform(starts, lambda at: F.struct(held_from(at, window).alias("held"), at.alias("at"))))
 
-    return let(
-        let(F.array_intersect(wanted, words), filtered), lambda n: F.when(n >= need, n / size).otherwise(F.lit(0.0))
-    )
+    def placed(best: Column) -> Column:
+        inside = F.slice(words, best["at"] + 1, F.lit(window))
+        reach = F.array_max(F.transform(wanted, lambda word: F.array_position(inside, word)))
+        first = best["at"].cast("long")
+        share = (best["held"] / size).alias("share")
+        found = F.struct(F.lit(label).alias("label"), share, first.alias("first_word"), (first + reach - 1).alias("last_word"))
+        return F.when(best["held"] >= need, found)
+
+    position = 2 * (size - need) + 1
+    early = F.size(F.array_intersect(F.array(*map(F.lit, notice[:position])), words))
+    enough = (early + size - position >= need) & (F.size(F.array_intersect(wanted, words)) >= need)
+    return F.when(enough, let(F.array_max(F.transform(blocks, best_of)), placed))
 
 
 def _phrase_places(words: Column) -> Column:
@@ -151,6 +159,7 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """Each document's id with the licenses its text names or quotes.
 
     ``score`` is 1 for a phrase, else the best share of a notice found in one window.
+    ``quotes`` has each notice found, with that share and the places of its first and last word.
     """
     notices = NOTICES if notices is None else notices
     order = rarest_first(docs, notices)
@@ -161,15 +170,10 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     may_name = F.regexp_like(whole_text(), F.lit("(?i:license|cc)"))
 
     def matches(words: Column) -> Column:
-        each = F.array(
-            *(
-                F.struct(_containment(words, ws, windows[label]).alias("share"), F.lit(label).alias("label"))
-                for label, ws in order.items()
-            )
-        )
-        return F.filter(each, lambda m: m["share"] > 0)
+        each = F.array(*(_quote(words, label, ws, windows[label]) for label, ws in order.items()))
+        return F.filter(each, lambda quote: quote.isNotNull())
 
-    no_match = F.array().cast("array<struct<share:double,label:string>>")
+    no_match = F.array().cast("array<struct<label:string,share:double,first_word:bigint,last_word:bigint>>")
     found = let(
         words_of(whole_text()),
         lambda words: F.struct(
@@ -196,4 +200,5 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
         F.when(F.col("_found.named.n") > 0, F.lit(1.0))
         .otherwise(F.coalesce(F.array_max(F.transform("_found.quoted", lambda m: m["share"])), F.lit(0.0)))
         .alias("score"),
+        F.col("_found.quoted").alias("quotes"),
     )
