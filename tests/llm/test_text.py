@@ -199,6 +199,35 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(row.copies for row in rows)
 
 
+def test_mix_equals_brute_force_targets(spark):
+    random = np.random.default_rng(12)
+    counts = {"a": 300, "b": 12, "c": 3, "d": 150, "é": 40, "": 5, "none": 4, None: 20}
+    rows = [("word " * int(random.integers(1, 9) if s != "none" else 0), s) for s, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, text, s, None) for i, (text, s) in enumerate(rows)], TEXT)
+    sizes = Counter()
+    for text, source in rows:
+        sizes[source] += len(text.split())
+    ordered = sorted(counts, key=lambda s: (s is None, s or ""))
+    weights, left, targets = {s: i % 3 + 1 for i, s in enumerate(ordered)}, sum(sizes.values()), {}
+    while True:
+        total = sum(w for s, w in weights.items() if s not in targets)
+        shares = {s: left * w / total for s, w in weights.items() if s not in targets}
+        above = {s: 3 * sizes[s] for s, share in shares.items() if share > 3 * sizes[s]}
+        if not above:
+            break
+        targets |= above
+        left -= sum(above.values())
+    targets |= shares
+    found, taken = mixing.mix(docs).collect(), Counter()
+    for row in found:
+        assert row.size == len(rows[row.doc_id][0].split()) and 0 <= row.taken <= 3 * row.size
+        assert row.source_size == sizes[row.source] and row.target == pytest.approx(targets[row.source])
+        taken[row.source] += row.taken
+    assert len(found) == len(rows) and all(abs(taken[s] - targets[s]) <= 8 for s in counts)
+    again = {r.doc_id: r.taken for r in mixing.mix(docs.repartition(7)).collect()}
+    assert again == {r.doc_id: r.taken for r in found}
+
+
 @pytest.mark.parametrize("weight", [0.1, 0.4, 1.0])
 def test_mix_strips_are_bounded_for_any_weight(spark, monkeypatch, weight):
     monkeypatch.setattr(mixing, "STRIP_ROWS", 500)
