@@ -65,6 +65,19 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, length, percent, task
     assert near_copies.one_of_each(documents(spark, texts), alike).count() == len(set(label))
 
 
+def test_large_groups_split_where_only_chance_joins_them(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TASK_SHINGLES", 5000)
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in random.integers(0, 10000, 300)) for _ in range(40)]
+    texts.append(texts[0].replace(" ", " changed ", 1))
+    docs, alike, common = documents(spark, texts), near_copies.Likeness(), np.zeros(1 << near_copies.BUCKET_BITS, bool)
+    chained = near_copies.signatures(docs, common, alike).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_shingles", "set_id", F.lit(1).alias("component")
+    )
+    kept = near_copies.without_chance(docs, chained, common, alike).collect()
+    assert {r._id for r in kept} == {0, 40} and len({r.component for r in kept}) == 1
+
+
 def test_stages_keep_clashing_columns(spark):
     names = ["_id", "_key", "_text_key", "text_key", "rows", "copies", "twin", "linked", "doc", "key"]
     docs = documents(spark, ["one two", "one two", None, 'password: "0123456789abcdefg"']).withColumns(

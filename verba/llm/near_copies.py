@@ -10,7 +10,9 @@ chooses others.
 sets can have differences. So they agree in at least one whole segment, and sets
 that agree in none are never compared. Shingles that the corpus holds very often have
 segments of their own, which are only used where a set's others don't suffice. So texts
-that share a phrase or a common passage rarely agree in one, however large the corpus.
+that share a phrase or a common passage rarely agree in one. In a large corpus, chance still
+chains unlike sets into large groups. There the sets that agree in a segment are compared by how
+their shingles spread over a few bins, and only those that may be similar enough stay together.
 
 **Who links.** Sets that may link, directly or through others, are joined in one
 task, from their texts. Two relations between sets keep that cheap:
@@ -54,6 +56,10 @@ from verba.operators.sizing import broadcast_if_small
 BUCKET_BITS = 20
 #: Shingles that one task joins; each set counts for a hundred more.
 TASK_SHINGLES = 2_000_000
+#: Most sets with a common segment that are compared each with each.
+FEW_SETS = 20
+#: Most bins over which a set's shingles are counted.
+MOST_BINS = 4096
 
 # Sizes at which bands of sets end: each holds sizes up to about 1.4 times its smallest.
 _TOPS = np.unique(np.ceil(2 ** (np.arange(1, 81) / 2)).astype(np.int64))
@@ -239,6 +245,16 @@ def _text_key(text: str) -> Column:
     return F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def _weight() -> Column:
+    """What a set counts for in a task."""
+    return F.col("n_shingles") + 100
+
+
+def _is_first() -> Column:
+    """Whether a document is the one that stands for its set."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_key("text") == F.col("_key"))
+
+
 def linkable_groups(signed: DataFrame) -> DataFrame:
     """Sets that may link, directly or through others: ``node`` (a set's id), ``component``."""
     same = W.partitionBy("segment")
@@ -257,6 +273,87 @@ def linkable_groups(signed: DataFrame) -> DataFrame:
     return groups
 
 
+def spread(values: np.ndarray) -> bytes:
+    """How many of a set's shingles fall into each bin; a power of two of bins, at most a quarter of its size."""
+    bins = min(MOST_BINS, 1 << max(0, len(values).bit_length() - 3))
+    counts = np.bincount((values & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return counts.astype(np.uint16).tobytes()
+
+
+def may_link(spread_a: bytes, spread_b: bytes, size_a: int, size_b: int, alike: Likeness) -> bool:
+    """False only for sets that don't link: counts differ by no more than the shingles in only one of the sets."""
+    a, b = (np.frombuffer(s, np.uint16).astype(np.int64) for s in (spread_a, spread_b))
+    bins = min(len(a), len(b))
+    apart = np.abs(a.reshape(-1, bins).sum(axis=0) - b.reshape(-1, bins).sum(axis=0)).sum()
+    return bool(apart <= alike.differences(size_a + size_b))
+
+
+def _spread_sets(docs: DataFrame, sets: DataFrame, common: np.ndarray, alike: Likeness) -> DataFrame:
+    """All segments of the given sets, and how their shingles spread over bins."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = shingle_sets(batch["text"], alike.words)
+            keys, owner = segments(found, shared.value, alike)
+            sizes, spreads = pa.array([len(s) for s in found], pa.int64()), pa.array([spread(s) for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch["set_id"], sizes, spreads, _lists(owner, keys, len(found))], ["set_id", "size", "spread", "segments"]
+            )
+
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(sets.select("_id", "_key", "set_id")), _is_first())
+    return texts.select("set_id", "text").mapInArrow(sign, "set_id long, size long, spread binary, segments array<long>")
+
+
+def without_chance(docs: DataFrame, sets: DataFrame, common: np.ndarray, alike: Likeness) -> DataFrame:
+    """The sets with groups too large for one task split where only chance holds them together.
+
+    Sets that are left alone link with nothing and are dropped. Where many sets agree in a segment,
+    they stay together unseen.
+    """
+    large = sets.groupBy("component").agg(F.sum(_weight()).alias("total")).where(F.col("total") > TASK_SHINGLES)
+    large = materialize(large.select("component"), "large-groups")
+    if large.isEmpty():
+        return sets
+    chained = sets.join(large, "component", "left_semi").drop("component")
+    signed = materialize(_spread_sets(docs, chained, common, alike), "spread-sets")
+    same = W.partitionBy("segment")
+    agreeing = (
+        signed.select("set_id", F.explode("segments").alias("segment"))
+        .select("set_id", "segment", F.count("*").over(same).alias("n"), F.min("set_id").over(same).alias("label"))
+        .where("n > 1")
+    )
+    agreeing = materialize(agreeing, "agreeing-sets")
+    many = agreeing.where(F.col("n") > FEW_SETS).select(F.col("set_id").alias("node"), "label")
+    few = agreeing.where(F.col("n") <= FEW_SETS).groupBy("segment").agg(F.collect_set("set_id").alias("ids"))
+    pairs = (
+        few.select("ids", F.explode("ids").alias("a"))
+        .select("a", F.explode("ids").alias("b"))
+        .where("a < b")
+        .distinct()
+    )
+    spreads = signed.select("set_id", "size", "spread").dropDuplicates(["set_id"])
+    for side in "ab":
+        pairs = pairs.join(spreads.select(*[F.col(c).alias(n) for c, n in _named(side)]), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_pylist() for c in ("spread_a", "spread_b", "size_a", "size_b")]
+            near = pa.array([may_link(*row, alike) for row in zip(*columns)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
+
+    near = pairs.mapInArrow(compare, "a long, b long").select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("label"))
+    edges = materialize(near.unionByName(many).distinct(), "near-sets")
+    discard(agreeing, signed)
+    groups = connected_components(edges.select("node"), edges)
+    split = chained.join(groups, F.col("set_id") == F.col("node")).drop("node")
+    return sets.join(large, "component", "left_anti").unionByName(split)
+
+
+def _named(side: str) -> list[tuple[str, str]]:
+    return [("set_id", side), ("size", f"size_{side}"), ("spread", f"spread_{side}")]
+
+
 def similar_sets(
     sets: list[np.ndarray], copies: np.ndarray, part: np.ndarray, across: bool, alike: Likeness
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -353,9 +450,8 @@ def _joined(members: DataFrame, alike: Likeness) -> DataFrame:
 
 def _dealt(sets: DataFrame) -> DataFrame:
     """The sets with ``parts``, into which their group is dealt, and ``bin``, which small groups share."""
-    weight = F.col("n_shingles") + 100
-    totals = sets.groupBy("component").agg(F.sum(weight).alias("total"))
-    bins = (sets.agg(F.sum(weight)).first()[0] or 0) * 4 // TASK_SHINGLES + 1
+    totals = sets.groupBy("component").agg(F.sum(_weight()).alias("total"))
+    bins = (sets.agg(F.sum(_weight())).first()[0] or 0) * 4 // TASK_SHINGLES + 1
     parts = F.when(F.col("total") <= TASK_SHINGLES, 1).otherwise(F.ceil(2 * F.col("total") / TASK_SHINGLES))
     return (
         sets.join(totals, "component")
@@ -372,7 +468,8 @@ def components(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     number of documents it links with; ``representative`` marks one text of each
     component (all rows with that id and text).
     """
-    signed = materialize(signatures(docs, common_buckets(docs, alike.words), alike), "signatures")
+    common = common_buckets(docs, alike.words)
+    signed = materialize(signatures(docs, common, alike), "signatures")
     groups = linkable_groups(signed)
     rows = materialize(signed.drop("segments", "near"), "set-keys")
     discard(signed)
@@ -394,15 +491,16 @@ def components(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
         "set_key",
         "n_shingles",
         "copies",
+        "set_id",
         "component",
     )
-    compared = materialize(_dealt(materialize(compared, "compared-sets")), "dealt-sets")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_key("text") == F.col("_key"))
+    compared = without_chance(docs, materialize(compared, "compared-sets"), common, alike)
+    compared = materialize(_dealt(compared).drop("set_id"), "dealt-sets")
     part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
     pair = F.concat_ws(":", "component", F.least("part", "other"), F.greatest("part", "other"))
     members = (
         docs.select("doc_id", "text")
-        .join(broadcast_if_small(compared), same)
+        .join(broadcast_if_small(compared), _is_first())
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("split", F.col("parts") > 1)
