@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from verba import jobs
-from verba.plans import changes, duplicates, losses, networks, parties, reports
+from verba.plans import analytics, changes, duplicates, losses, networks, parties, reports
 
 EXPENSES = (
     "deputado_id long, ano_referencia int, data_documento date, cnpj_cpf_fornecedor string, num_documento string,"
@@ -176,3 +176,16 @@ def test_risk_without_user_rules_is_the_risk_score(spark, sf001, workdir):
     want = jobs.risk_score(spark, sf001)
     assert {r.qtd_usuario for r in got.collect()} == {0}
     assert rows(got.drop("qtd_usuario")) == rows(want)
+
+
+def test_revisions_read_the_landed_records_once(spark, workdir, capsys):
+    schema = "cod_documento string, valor_liquido string, landed_at timestamp, batch_id string, seq int, pos int"
+    day = datetime(2021, 5, 2, 12)
+    landed = [("a", "2", day, "b", 2, 0), ("a", "1", day, "b", 1, 0), ("a", None, day, "b", 3, 0), ("a", "2", day, "b", 1, 5),
+              ("b", "1", day, "b", 1, 1), ("b", "1", day, "b", 1, 2), (None, "1", day, "b", 1, 3), (None, "2", day, "b", 1, 4)]
+    spark.createDataFrame(landed, schema).write.parquet(f"{workdir}/records")
+    found = analytics.expense_revisions(spark.read.parquet(f"{workdir}/records"))
+    assert rows(found) == [("a", 4, 3, "1", None)]
+    capsys.readouterr()
+    analytics.expense_revisions(spark.read.parquet(f"{workdir}/records")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verba.operators import connected_components, first_by, last_by
+from verba.operators import connected_components, first_by
 from verba.plans.rules import first_sanctions
-from verba.sources.landing import RECORD_ORDER
+from verba.sources.landing import RECORD_ORDER, arrival
 from verba.sources.payloads import STRICT
 
 MONEY = "decimal(18,2)"
@@ -110,19 +110,17 @@ def approx_amount_quantiles(expenses: DataFrame, accuracy: int = 10000) -> DataF
 
 def expense_revisions(bronze: DataFrame) -> DataFrame:
     """Documents landed more than once with different net amounts (null counting as a value)."""
-    rows = bronze.where(F.col("cod_documento").isNotNull()).select(
-        "cod_documento", "valor_liquido", *RECORD_ORDER
-    ).withColumn("_v", F.coalesce(F.concat(F.lit("v"), F.col("valor_liquido")), F.lit("null")))
-    counts = rows.groupBy("cod_documento").agg(
-        F.count(F.lit(1)).alias("n_registros"), F.count_distinct("_v").alias("n_versoes")
+    arrived = arrival(*RECORD_ORDER)
+    # Both steps read the landed records once: first each amount of a document, then the document.
+    amounts = bronze.where(F.col("cod_documento").isNotNull()).groupBy("cod_documento", "valor_liquido").agg(
+        F.count(F.lit(1)).alias("n"), F.min(arrived).alias("first"), F.max(arrived).alias("last")
+    )
+    return amounts.groupBy("cod_documento").agg(
+        F.sum("n").alias("n_registros"),
+        F.count(F.lit(1)).alias("n_versoes"),
+        F.min_by("valor_liquido", "first").alias("valor_primeiro"),
+        F.max_by("valor_liquido", "last").alias("valor_ultimo"),
     ).where(F.col("n_versoes") >= 2)
-    first = first_by(rows, ["cod_documento"], RECORD_ORDER, ["valor_liquido"]).withColumnRenamed(
-        "valor_liquido", "valor_primeiro")
-    last = last_by(rows, ["cod_documento"], RECORD_ORDER, ["valor_liquido"]).withColumnRenamed(
-        "valor_liquido", "valor_ultimo")
-    return counts.join(first, "cod_documento").join(last, "cod_documento").select(
-        "cod_documento", "n_registros", "n_versoes", "valor_primeiro", "valor_ultimo"
-    )
 
 
 def enrich_suppliers(worklist: DataFrame, companies: DataFrame) -> DataFrame:
