@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from verba import jobs
-from verba.plans import analytics, changes, duplicates, losses, networks, parties, reports
+from verba.plans import analytics, changes, duplicates, gold, losses, networks, parties, reports
 
 EXPENSES = (
     "deputado_id long, ano_referencia int, data_documento date, cnpj_cpf_fornecedor string, num_documento string,"
@@ -189,3 +189,17 @@ def test_revisions_read_the_landed_records_once(spark, workdir, capsys):
     capsys.readouterr()
     analytics.expense_revisions(spark.read.parquet(f"{workdir}/records")).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_fact_keeps_the_numbers_of_numbered_expenses(spark):
+    columns = [c for c in gold.FACT_COLUMNS if c not in ("despesa_key", "parlamentar_key", "fornecedor_key", "categoria_key")]
+    numbered = spark.createDataFrame([(7, 1, "s", "c"), (3, 2, None, None)],
+                                     "despesa_key long, deputado_id long, cnpj_cpf_fornecedor string, tipo_despesa string")
+    numbered = numbered.select("*", *[F.lit(None).cast("string").alias(c) for c in columns])
+    fact = gold.fact_expenses(
+        numbered,
+        spark.createDataFrame([(1, 1)], "parlamentar_key long, deputado_id long"),
+        spark.createDataFrame([(1, "s"), (2, None)], "fornecedor_key long, cnpj_cpf_fornecedor string"),
+        spark.createDataFrame([(1, "c"), (2, None)], "categoria_key long, descricao_despesa string"),
+    )
+    assert rows(fact.select(*gold.FACT_COLUMNS[:4])) == [(3, None, 2, 2), (7, 1, 1, 1)]
