@@ -10,7 +10,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from verba import jobs
-from verba.plans import analytics, changes, duplicates, gold, losses, networks, parties, reports
+from verba.operators import stored_key
+from verba.plans import activity, analytics, changes, duplicates, gold, losses, networks, parties, reports
+from verba.sources import sinks
 
 EXPENSES = (
     "deputado_id long, ano_referencia int, data_documento date, cnpj_cpf_fornecedor string, num_documento string,"
@@ -203,3 +205,46 @@ def test_fact_keeps_the_numbers_of_numbered_expenses(spark):
         spark.createDataFrame([(1, "c"), (2, None)], "categoria_key long, descricao_despesa string"),
     )
     assert rows(fact.select(*gold.FACT_COLUMNS[:4])) == [(3, None, 2, 2), (7, 1, 1, 1)]
+
+
+def test_totals_of_supplier_sums_are_those_of_the_expenses(spark):
+    day = date(2021, 5, 2)
+    found = expenses(
+        spark,
+        (1, 2021, day, "A", "1", 0, "10.00"),
+        (1, 2021, date(2020, 1, 1), "A", "2", 0, "0.01"),
+        (1, 2021, None, "A", "3", 0, None),
+        (1, 2021, day, None, "4", 0, "5.00"),
+        (1, 2021, day, None, "4", 0, "5.00"),
+        (2, 2021, None, "B", "5", 0, None),
+        (None, 2021, day, "A", "6", 0, "-7.00"),
+    )
+    sums = activity.supplier_sums(found)
+    assert sums.count() == 4
+    roster = spark.createDataFrame([(1,), (2,), (3,)], "deputado_id long")
+    names = spark.createDataFrame([("A", "a"), (None, "none")], "cnpj_cpf_fornecedor string, nome_fornecedor string")
+    for total in (
+        activity.supplier_activity,
+        activity.legislator_totals,
+        lambda table: reports.financial_summary(roster, table),
+        lambda table: reports.top_suppliers(table, names),
+    ):
+        assert rows(total(sums)) == rows(total(found)) and total(sums).dtypes == total(found).dtypes
+
+
+def test_stored_rows_are_numbered_in_their_order(spark, workdir):
+    table = spark.range(1000).selectExpr("if(id = 7, null, id * 7919 % 1000) as id").repartition(5)
+    stored = sinks.store(table.repartitionByRange(6, F.col("id").asc_nulls_last()).sortWithinPartitions(
+        F.col("id").asc_nulls_last()), f"{workdir}/table")
+    assert len(stored.inputFiles()) == 6
+    numbered = stored_key(stored, "n").orderBy("n").collect()
+    ids = sorted((r.id for r in table.collect()), key=lambda i: (i is None, i or 0))
+    assert [r.n for r in numbered] == list(range(1, 1001)) and [r.id for r in numbered] == ids
+
+
+def test_audit_stores_the_same_fact_and_summary_as_their_own_jobs(spark, sf001, workdir):
+    jobs.investigate(spark, sf001, workdir)
+    for path, alone in (("gold/fact_expenses", jobs.fact_expenses), ("reports/summary", jobs.financial_summary)):
+        wanted = alone(spark, sf001)
+        stored = spark.read.parquet(f"{workdir}/{path}").select(wanted.columns)
+        assert stored.exceptAll(wanted).isEmpty() and stored.count() == wanted.count() > 0
